@@ -1,0 +1,28 @@
+"""Joins to dimension tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have to be shipped whole to every task. The product catalog
+# and the return policy stay far below this at any scale; customers do not.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows (``limit`` stops the scan early), so
+    its cost is bounded whatever the size of the table.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its size is proven small, else unchanged.
+
+    Beyond the limit the join falls back to a shuffle join, where adaptive query
+    execution splits skewed partitions of the fact side.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
