@@ -1,11 +1,15 @@
 """Metric views: named dimensions and measures over one source, grouped on request.
 
-A view is the declarative equivalent of a semantic-layer definition. A query picks
+A view is the DataFrame form of a semantic-layer definition. A query picks
 dimensions and measures by name and gets ``filter -> groupBy -> agg``; measures are
 always computed from the source rows at the requested grain, because distinct
 counts and ratios cannot be re-aggregated. No dimensions gives a grand total.
-Only the requested measures are computed, so unneeded distinct counts do not
-multiply rows through an expand.
+
+Plan shape: when every requested distinct count is over the same key (say
+``return_id``), the view aggregates in two levels, first by dimensions plus key
+and then by dimensions, instead of letting Spark expand each row once per
+distinct measure. Both levels combine partially before their shuffle, so a hot
+dimension value is reduced map-side.
 """
 
 from __future__ import annotations
@@ -17,12 +21,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Measure:
+    """``kind`` is ``sum``, ``mean``, ``count_if`` or ``distinct``.
+
+    ``value`` is the summed / averaged column or the distinct key; ``where`` is the
+    filter of a conditional distinct count or the predicate of ``count_if``.
+    """
+    kind: str
+    value: Callable[[], Column] | None = None
+    where: Callable[[], Column] | None = None
+    key: str | None = None
+
+
+def sum_of(col: str) -> Measure:
+    return Measure("sum", lambda: F.col(col))
+
+
+def mean_of(col: str) -> Measure:
+    return Measure("mean", lambda: F.col(col))
+
+
+def distinct(key: str, where: Callable[[], Column] | None = None) -> Measure:
+    return Measure("distinct", lambda: F.col(key), where, key)
+
+
+def count_if(where: Callable[[], Column]) -> Measure:
+    return Measure("count_if", None, where)
+
+
+def _mean(total: Column, count: Column) -> Column:
+    """Exact mean as DOUBLE: decimal sums are divided in decimal before the cast."""
+    return (total / F.nullif(count, F.lit(0))).cast("double")
+
+
 @dataclass
 class MetricView:
     name: str
     dimensions: dict[str, Callable[[], Column]]
-    measures: dict[str, Callable[[], Column]]
-    # Measures defined on other measures: name -> function of the aggregated columns.
+    measures: dict[str, Measure]
+    # Measures computed from other measures: name -> (input measure names, function).
     derived: dict[str, tuple[tuple[str, ...], Callable[..., Column]]] = field(default_factory=dict)
     comment: str = ""
 
@@ -40,8 +78,11 @@ class MetricView:
                 base += [d for d in self.derived[m][0] if d not in base]
         df = source if where is None else source.filter(where)
         dims = [self.dimensions[d]().alias(d) for d in dimensions]
-        aggs = [self.measures[m]().alias(m) for m in base]
-        grouped = df.groupBy(*dims).agg(*aggs) if dims else df.agg(*aggs)
+        keys = {self.measures[m].key for m in base if self.measures[m].kind == "distinct"}
+        if len(keys) == 1:
+            grouped = self._two_level(df, dims, dimensions, base, keys.pop())
+        else:
+            grouped = self._one_level(df, dims, base)
         out = [F.col(d) for d in dimensions]
         for m in measures:
             if m in self.derived:
@@ -51,7 +92,38 @@ class MetricView:
                 out.append(F.col(m))
         return grouped.select(*out)
 
+    def _one_level(self, df: DataFrame, dims: list[Column], names: list[str]) -> DataFrame:
+        aggs = []
+        for n in names:
+            m = self.measures[n]
+            if m.kind == "sum":
+                aggs.append(F.sum(m.value()).alias(n))
+            elif m.kind == "mean":
+                aggs.append(_mean(F.sum(m.value()), F.count(m.value())).alias(n))
+            elif m.kind == "count_if":
+                aggs.append(F.count_if(m.where()).alias(n))
+            else:
+                v = m.value() if m.where is None else F.when(m.where(), m.value())
+                aggs.append(F.count_distinct(v).alias(n))
+        return df.groupBy(*dims).agg(*aggs) if dims else df.agg(*aggs)
 
-def distinct_if(cond: Column, value: Column) -> Column:
-    """``count(DISTINCT value) FILTER (WHERE cond)``."""
-    return F.count_distinct(F.when(cond, value))
+    def _two_level(self, df: DataFrame, dims: list[Column], dim_names: list[str], names: list[str],
+                   key: str) -> DataFrame:
+        first, second = [], []
+        for i, n in enumerate(names):
+            m = self.measures[n]
+            if m.kind == "sum":
+                first.append(F.sum(m.value()).alias(f"_s{i}"))
+                second.append(F.sum(f"_s{i}").alias(n))
+            elif m.kind == "mean":
+                first += [F.sum(m.value()).alias(f"_s{i}"), F.count(m.value()).alias(f"_n{i}")]
+                second.append(_mean(F.sum(f"_s{i}"), F.sum(f"_n{i}")).alias(n))
+            elif m.kind == "count_if":
+                first.append(F.count_if(m.where()).alias(f"_c{i}"))
+                second.append(F.sum(f"_c{i}").alias(n))
+            else:
+                flag = F.lit(True) if m.where is None else F.coalesce(m.where(), F.lit(False))
+                first.append(F.max(flag).alias(f"_f{i}"))
+                second.append(F.count_if(F.col(f"_f{i}") & F.col("_key").isNotNull()).alias(n))
+        per_key = df.groupBy(*dims, F.col(key).alias("_key")).agg(*first)
+        return per_key.groupBy(*dim_names).agg(*second) if dim_names else per_key.agg(*second)

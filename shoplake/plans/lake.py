@@ -25,13 +25,29 @@ class ShopLake:
     zone is repeatable.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str | None, as_of: dt.datetime | None = None):
         ensure_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
         self.as_of = as_of or landing_close(spark, tables_dir)
         self._memo: dict[tuple, DataFrame] = {}
 
+    @classmethod
+    def from_bronze(cls, spark: SparkSession, bronze: dict[str, DataFrame], as_of: dt.datetime) -> "ShopLake":
+        """A lake whose bronze layer is given (e.g. tables written by the file streams)."""
+        lake = cls(spark, None, as_of)
+        for feed, df in bronze.items():
+            lake._memo[("bronze", feed)] = df
+        return lake
+
+    @classmethod
+    def from_silver(cls, spark: SparkSession, silver: dict[str, DataFrame], as_of: dt.datetime) -> "ShopLake":
+        """A lake whose silver tables are given (e.g. read back after a refresh)."""
+        lake = cls(spark, None, as_of)
+        for name, df in silver.items():
+            lake._memo[("silver", name)] = df
+        return lake
+
     def _get(self, key, build):
         if key not in self._memo:
             self._memo[key] = build()
