@@ -1,0 +1,44 @@
+"""Metric-view queries restated in DuckDB SQL over the feed tables."""
+
+from shoplake.plans.gold_sql import GOLD_CTES
+
+ORDER_METRICS_SQL = GOLD_CTES + """
+SELECT date_trunc('month', order_date) AS order_month, order_channel, order_status,
+       count(DISTINCT order_id) AS total_orders, sum(order_total) AS total_revenue,
+       CAST(avg(order_total) AS DOUBLE) AS avg_order_value, sum(item_count) AS total_items_sold,
+       count(DISTINCT customer_id) AS unique_customers,
+       CAST(sum(order_total) AS DOUBLE) / nullif(count(DISTINCT customer_id), 0) AS revenue_per_customer,
+       count(DISTINCT order_id) FILTER (WHERE is_overdue) AS overdue_invoices
+FROM g_customer_orders GROUP BY ALL"""
+
+RETURN_METRICS_SQL = GOLD_CTES + """
+SELECT date_trunc('month', requested_at) AS return_month, product_category, return_reason,
+       count(DISTINCT return_id) AS total_returns, sum(refund_amount) AS total_refund_amount,
+       CAST(avg(refund_amount) AS DOUBLE) AS avg_refund_amount, avg(days_in_process) AS avg_days_to_process,
+       count(DISTINCT return_id) FILTER (WHERE return_status = 'shipped_back') AS returns_in_transit,
+       count(DISTINCT return_id) FILTER (WHERE return_status IN ('received', 'shipped_back', 'approved'))
+         AS pending_refunds,
+       count(DISTINCT return_id) FILTER (WHERE return_status = 'refund_processed') AS completed_refunds,
+       count(DISTINCT return_id) FILTER (WHERE return_status = 'rejected') AS rejected_returns,
+       count(DISTINCT return_id) FILTER (WHERE return_status = 'rejected') * 100.0
+         / nullif(count(DISTINCT return_id), 0) AS rejection_rate
+FROM g_customer_returns GROUP BY ALL"""
+
+INVOICE_METRICS_SQL = GOLD_CTES + """
+SELECT date_trunc('month', invoice_date) AS invoice_month, product_category,
+       CAST(is_overdue AS VARCHAR) AS is_overdue,
+       count(DISTINCT invoice_id) AS total_invoices, sum(invoice_total) AS total_invoiced_amount,
+       sum(tax) AS total_tax_collected, sum(shipping) AS total_shipping_revenue,
+       CAST(avg(invoice_total) AS DOUBLE) AS avg_invoice_value,
+       count(DISTINCT invoice_id) FILTER (WHERE is_overdue) AS overdue_invoice_count,
+       count(DISTINCT order_item_id) AS total_line_items
+FROM g_invoice_details GROUP BY ALL"""
+
+POLICY_METRICS_SQL = GOLD_CTES + """
+SELECT product_category, return_month, sum(total_returns) AS total_returns,
+       sum(total_refund_cost) AS total_refund_cost, avg(return_rate_pct) AS avg_return_rate,
+       avg(avg_processing_days) AS avg_processing_days, sum(defective_returns) AS defective_returns,
+       sum(changed_mind_returns) AS changed_mind_returns, sum(wrong_item_returns) AS wrong_item_returns,
+       sum(size_fit_returns) AS size_fit_returns, avg(rejection_rate_pct) AS avg_rejection_rate,
+       sum(defective_returns) * 100.0 / nullif(sum(total_returns), 0) AS defective_rate
+FROM g_return_analysis GROUP BY ALL"""

@@ -1,0 +1,60 @@
+"""Customer-support lookups restated in DuckDB SQL (parameters as in the jobs:
+run date 2026-07-02, term ``kettle``, status ``rejected``, June 2026, January 2026)."""
+
+from shoplake.plans.gold_sql import GOLD_CTES
+
+RECENT_ORDERS_SQL = GOLD_CTES + """
+SELECT DISTINCT customer_id, order_id, order_date, order_status, order_total, payment_status
+FROM g_customer_orders
+WHERE order_date >= TIMESTAMP '2026-01-02 00:00:00' AND order_date < TIMESTAMP '2026-07-02 00:00:00'"""
+
+LAST_ORDER_RETURN_CHECK_SQL = GOLD_CTES + """,
+latest AS (
+  SELECT customer_id, order_id FROM (
+    SELECT customer_id, order_id,
+           row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, order_id DESC) AS rn
+    FROM s_orders WHERE order_date IS NOT NULL AND customer_id IS NOT NULL) t WHERE rn = 1)
+SELECT DISTINCT e.customer_id, e.order_id, e.order_item_id, e.product_name, e.is_eligible_for_return,
+       e.eligibility_reason, e.days_remaining_to_return, e.estimated_refund_amount
+FROM g_return_eligibility e JOIN latest l ON e.customer_id = l.customer_id AND e.order_id = l.order_id
+WHERE contains(lower(e.product_name), 'kettle')"""
+
+RETURN_STATUS_LOOKUP_SQL = GOLD_CTES + """
+SELECT DISTINCT return_id, customer_id, return_status, return_status_description, reason_label, return_carrier,
+       return_tracking_number, return_shipment_status
+FROM g_customer_returns WHERE return_status = 'rejected'"""
+
+REFUND_LOOKUP_SQL = GOLD_CTES + """
+SELECT DISTINCT customer_id, return_id, refund_amount, refund_method, return_status, refund_payment_status,
+       refund_processed_at, refund_timeline_message
+FROM g_refund_status"""
+
+INVOICE_LOOKUP_SQL = GOLD_CTES + r"""
+SELECT DISTINCT upper(regexp_replace(invoice_number, '^\s+|\s+$', '', 'g')) AS invoice_key, invoice_id,
+       order_item_id, product_name, quantity, line_total, invoice_total, payment_status, is_overdue, pdf_url
+FROM g_invoice_details WHERE invoice_number IS NOT NULL"""
+
+PAYMENT_LOOKUP_SQL = GOLD_CTES + """
+SELECT DISTINCT order_id, invoice_id, payment_id, payment_status, payment_method, transaction_ref, paid_at
+FROM g_customer_orders"""
+
+ELIGIBLE_ITEMS_SQL = GOLD_CTES + """
+SELECT DISTINCT customer_id, order_id, order_item_id, product_name, days_remaining_to_return,
+       estimated_refund_amount
+FROM g_return_eligibility WHERE is_eligible_for_return"""
+
+MONTHLY_SPEND_SQL = GOLD_CTES + """
+SELECT customer_id, max(customer_name) AS customer_name, count(DISTINCT order_id) AS total_orders,
+       sum(order_total) AS total_spend
+FROM g_customer_orders
+WHERE order_date >= TIMESTAMP '2026-06-01 00:00:00' AND order_date < TIMESTAMP '2026-07-01 00:00:00'
+GROUP BY customer_id"""
+
+INVOICES_IN_RANGE_SQL = GOLD_CTES + """
+SELECT DISTINCT customer_id, invoice_id, invoice_number, invoice_date, invoice_total, is_overdue, payment_status
+FROM g_customer_orders
+WHERE invoice_date >= TIMESTAMP '2026-01-01 00:00:00' AND invoice_date < TIMESTAMP '2026-02-01 00:00:00'"""
+
+RETURNED_PRODUCTS_SQL = GOLD_CTES + """
+SELECT customer_id, product_id, product_name, count(DISTINCT return_id) AS returns
+FROM g_customer_returns GROUP BY ALL"""

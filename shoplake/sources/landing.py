@@ -9,7 +9,10 @@ supports it).
 
 from __future__ import annotations
 
+import os
+import shutil
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,39 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
 
 
+def _local_path(path: str) -> bool:
+    return path.startswith("/") or path.startswith("file:")
+
+
+def _strip_scheme(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def _place_local(placements: list[tuple], staging: str) -> None:
+    """Move each written part file to its landing name on a local file system."""
+    for folder, target, mtime in placements:
+        folder, target = _strip_scheme(folder), _strip_scheme(target)
+        part = next(n for n in sorted(os.listdir(folder)) if n.startswith("part-"))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        os.replace(os.path.join(folder, part), target)
+        if mtime is not None:
+            os.utime(target, (mtime, mtime))
+    shutil.rmtree(_strip_scheme(staging))
+
+
+def _place_hadoop(spark: SparkSession, placements: list[tuple], staging: str) -> None:
+    """The same through the Hadoop FileSystem API (HDFS, object stores, ...)."""
+    fs, Path = _fs(spark, staging)
+    for folder, target, mtime in placements:
+        part = [s.getPath() for s in fs.listStatus(Path(folder)) if s.getPath().getName().startswith("part-")][0]
+        dest = Path(target)
+        fs.mkdirs(dest.getParent())
+        fs.rename(part, dest)
+        if mtime is not None:
+            fs.setTimes(dest, int(mtime * 1000), -1)
+    fs.delete(Path(staging), True)
+
+
 def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = True) -> DataFrame:
     """Write one feed table as landing files under ``root``.
 
@@ -43,23 +79,22 @@ def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = Tru
     root = root.rstrip("/")
     staging = f"{root}/_staging/{feed.name}-{uuid.uuid4().hex[:8]}"
     named = table.withColumn("_name", F.sha2(F.col("source_file"), 256))
-    rows = named.select(*feed.column_names, "_name").repartition("_name")
-    writer = rows.write.mode("error").partitionBy("_name")
+    # An explicit count keeps adaptive execution from merging the write into one task.
+    parts = max(1, spark.sparkContext.defaultParallelism * 2)
+    rows = named.select(*feed.column_names, "_name").repartition(parts, "_name")
+    writer = rows.write.mode("error").partitionBy("_name").option(
+        "mapreduce.fileoutputcommitter.algorithm.version", "2")
     if feed.fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(staging)
     else:
         writer.option("ignoreNullFields", "true").json(staging)
     files = named.groupBy("_name", "source_file").agg(F.max("file_mod_time").alias("mtime")).collect()
-    fs, Path = _fs(spark, staging)
-    for f in files:
-        parts = [s.getPath() for s in fs.listStatus(Path(f"{staging}/_name={f['_name']}"))
-                 if s.getPath().getName().startswith("part-")]
-        target = Path(f"{root}/{f['source_file']}")
-        fs.mkdirs(target.getParent())
-        fs.rename(parts[0], target)
-        if stamp_times and f["mtime"] is not None:
-            fs.setTimes(target, int(f["mtime"].timestamp() * 1000), -1)
-    fs.delete(Path(staging), True)
+    placements = [(f"{staging}/_name={f['_name']}", f"{root}/{f['source_file']}",
+                   None if f["mtime"] is None or not stamp_times else f["mtime"].timestamp()) for f in files]
+    if _local_path(root):
+        _place_local(placements, staging)
+    else:
+        _place_hadoop(spark, placements, staging)
     return table.agg(F.count_distinct("source_file").alias("files"), F.count(F.lit(1)).alias("lines")) \
         .select(F.lit(feed.name).alias("feed"), "files", "lines")
 
@@ -67,11 +102,14 @@ def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = Tru
 def export_landing(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write every given feed table (by feed name) as landing files under ``root``.
 
-    Returns one row per feed: ``feed, files, lines``."""
-    out = None
-    for name, table in tables.items():
-        part = export_feed(table, FEEDS[name], root)
-        out = part if out is None else out.unionByName(part)
+    Feeds are written concurrently (one Spark job each). Returns one row per feed:
+    ``feed, files, lines``."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = [pool.submit(export_feed, table, FEEDS[name], root) for name, table in tables.items()]
+        parts = [f.result() for f in futures]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 

@@ -29,7 +29,7 @@ def norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6)
+        return f
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -39,12 +39,32 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        return tuple(norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     return v
 
 
+def _key(row):
+    return tuple((0, "") if v is None else (1, f"{v:.3f}") if isinstance(v, float) else (2, repr(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(a: Counter, b: Counter) -> bool:
+    """Multiset equality with a relative tolerance of 1e-9 on numbers."""
+    if a == b:
+        return True
+    left, right = sorted(a.elements(), key=_key), sorted(b.elements(), key=_key)
+    return len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right))
+
+
 def spark_rows(df) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
 
