@@ -86,13 +86,19 @@ GOLD_COMMENTS = {
 }
 
 
+# Order that picks the newest payment: latest paid_at (NULL last), greatest payment_id,
+# then greatest values of the remaining columns so repeated ids still resolve the same way.
+PAYMENT_ORDER = ["paid_at", "payment_id", "amount", "payment_method", "payment_status", "transaction_ref",
+                 "invoice_id", "order_id"]
+
+
 def latest_payment(payments: DataFrame, key: str, statuses: list[str], columns: list[str]) -> DataFrame:
     """Per ``key``: the payment in ``statuses`` with the latest ``paid_at`` (NULL last),
-    ties by greatest ``payment_id``. Rows with a NULL key can never match and are skipped."""
+    ties by greatest ``payment_id`` (then :data:`PAYMENT_ORDER`). Rows with a NULL key
+    can never match and are skipped."""
     rows = payments.filter(_c("payment_status").isin(*statuses) & _c(key).isNotNull())
     payload = ["paid_at", "payment_id"] + [c for c in columns if c not in ("paid_at", "payment_id")]
-    rest = [c for c in rows.columns if c not in payload and c != key]
-    return latest_per_key(rows, [key], ["paid_at", "payment_id", *rest], payload=payload)
+    return latest_per_key(rows, [key], [c for c in PAYMENT_ORDER if c != key], payload=payload)
 
 
 def order_line_totals(items: DataFrame) -> DataFrame:
