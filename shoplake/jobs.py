@@ -54,7 +54,7 @@ SILVER_COLUMNS = {
 
 def _silver(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return conform(ShopLake(spark, tables_dir).silver(name), SILVER_COLUMNS[name])
+        return conform(ShopLake.shared(spark, tables_dir).silver(name), SILVER_COLUMNS[name])
     job.__name__ = f"silver_{name}_job"
     job.__doc__ = f"Silver {name}: the cleaned feed under its drop-row rules."
     return job
@@ -62,7 +62,7 @@ def _silver(name: str):
 
 def _gold(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return ShopLake(spark, tables_dir).gold(name)
+        return ShopLake.shared(spark, tables_dir).gold(name)
     job.__name__ = f"{name}_job"
     job.__doc__ = f"Gold {name} built from silver."
     return job
@@ -90,83 +90,83 @@ abuse_signals_job = _gold("abuse_signals")
 
 def order_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order metric view by order month, channel and status."""
-    return M.order_metrics(ShopLake(spark, tables_dir).gold("customer_orders"))
+    return M.order_metrics(ShopLake.shared(spark, tables_dir).gold("customer_orders"))
 
 
 def return_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return metric view by request month, category and reason."""
-    return M.return_metrics(ShopLake(spark, tables_dir).gold("customer_returns"))
+    return M.return_metrics(ShopLake.shared(spark, tables_dir).gold("customer_returns"))
 
 
 def invoice_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice metric view by invoice month, category and overdue flag."""
-    return M.invoice_metrics(ShopLake(spark, tables_dir).gold("invoice_details"))
+    return M.invoice_metrics(ShopLake.shared(spark, tables_dir).gold("invoice_details"))
 
 
 def policy_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Policy metric view by category and request month."""
-    return M.policy_metrics(ShopLake(spark, tables_dir).gold("return_analysis"))
+    return M.policy_metrics(ShopLake.shared(spark, tables_dir).gold("return_analysis"))
 
 
 def order_metrics_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly approximate distinct orders and customers with exact revenue."""
-    return M.order_metrics_approx(ShopLake(spark, tables_dir).gold("customer_orders"))
+    return M.order_metrics_approx(ShopLake.shared(spark, tables_dir).gold("customer_orders"))
 
 
 # --- customer support ------------------------------------------------------------------
 
 def recent_orders_job(spark: SparkSession, tables_dir: str, months: int = 6) -> DataFrame:
     """Every customer's orders of the last ``months`` months before the run date."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return C.recent_orders(lake.gold("customer_orders"), lake.as_of, months)
 
 
 def last_order_return_check_job(spark: SparkSession, tables_dir: str, term: str = "kettle") -> DataFrame:
     """"Can I return the <term> from my last order?" answered for every customer."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return C.last_order_return_check(lake.silver("orders"), lake.gold("return_eligibility"), term)
 
 
 def return_status_lookup_job(spark: SparkSession, tables_dir: str, status: str | None = "rejected") -> DataFrame:
     """Status text, reason and return-parcel tracking of every return in ``status``."""
-    return C.return_status_lookup(ShopLake(spark, tables_dir).gold("customer_returns"), status=status)
+    return C.return_status_lookup(ShopLake.shared(spark, tables_dir).gold("customer_returns"), status=status)
 
 
 def refund_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refund amount, method, status and timeline message of every return."""
-    return C.refund_lookup(ShopLake(spark, tables_dir).gold("refund_status"))
+    return C.refund_lookup(ShopLake.shared(spark, tables_dir).gold("refund_status"))
 
 
 def invoice_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice lines by normalised invoice number, for every invoice."""
-    return C.invoice_lookup(ShopLake(spark, tables_dir).gold("invoice_details"))
+    return C.invoice_lookup(ShopLake.shared(spark, tables_dir).gold("invoice_details"))
 
 
 def payment_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment state of every order."""
-    return C.payment_lookup(ShopLake(spark, tables_dir).gold("customer_orders"))
+    return C.payment_lookup(ShopLake.shared(spark, tables_dir).gold("customer_orders"))
 
 
 def eligible_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """"Which of my items are still eligible for return?" for every customer."""
-    return C.eligible_items(ShopLake(spark, tables_dir).gold("return_eligibility"))
+    return C.eligible_items(ShopLake.shared(spark, tables_dir).gold("return_eligibility"))
 
 
 def monthly_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per customer in the last complete month before the run date."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return C.monthly_spend(lake.gold("customer_orders"), add_months(month_start(lake.as_of), -1))
 
 
 def invoices_in_range_job(spark: SparkSession, tables_dir: str, start: dt.datetime = dt.datetime(2026, 1, 1),
                           end: dt.datetime = dt.datetime(2026, 2, 1)) -> DataFrame:
     """Every customer's invoices dated in ``[start, end)`` (by default January 2026)."""
-    return C.invoices_in_range(ShopLake(spark, tables_dir).gold("customer_orders"), start, end)
+    return C.invoices_in_range(ShopLake.shared(spark, tables_dir).gold("customer_orders"), start, end)
 
 
 def returned_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products each customer returned, with return counts."""
-    return C.returned_products(ShopLake(spark, tables_dir).gold("customer_returns"))
+    return C.returned_products(ShopLake.shared(spark, tables_dir).gold("customer_returns"))
 
 
 # --- return-policy analytics -------------------------------------------------------------
@@ -177,66 +177,66 @@ def _rate_inputs(lake: ShopLake):
 
 def return_rate_by_category_job(spark: SparkSession, tables_dir: str, months: int = 6) -> DataFrame:
     """True return rate per category over the ``months`` complete months before the run month."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     end = month_start(lake.as_of)
     return P.return_rate_by_category(*_rate_inputs(lake), add_months(end, -months), end)
 
 
 def refund_cost_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories ranked by refund cost."""
-    return P.refund_cost_ranking(ShopLake(spark, tables_dir).gold("return_analysis"))
+    return P.refund_cost_ranking(ShopLake.shared(spark, tables_dir).gold("return_analysis"))
 
 
 def defect_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defective and all returns per month."""
-    return P.defect_trend(ShopLake(spark, tables_dir).gold("return_analysis"))
+    return P.defect_trend(ShopLake.shared(spark, tables_dir).gold("return_analysis"))
 
 
 def reason_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each return reason's share of all returns."""
-    return P.reason_share(ShopLake(spark, tables_dir).gold("customer_returns"))
+    return P.reason_share(ShopLake.shared(spark, tables_dir).gold("customer_returns"))
 
 
 def brand_return_rate_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` brands by true return rate."""
-    return P.brand_return_rate(*_rate_inputs(ShopLake(spark, tables_dir)), k)
+    return P.brand_return_rate(*_rate_inputs(ShopLake.shared(spark, tables_dir)), k)
 
 
 def risk_level_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged customers per risk tier."""
-    return P.risk_level_counts(ShopLake(spark, tables_dir).gold("abuse_signals"))
+    return P.risk_level_counts(ShopLake.shared(spark, tables_dir).gold("abuse_signals"))
 
 
 def processing_time_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean processing days per category."""
-    return P.processing_time_by_category(ShopLake(spark, tables_dir).gold("customer_returns"))
+    return P.processing_time_by_category(ShopLake.shared(spark, tables_dir).gold("customer_returns"))
 
 
 def rejection_trend_job(spark: SparkSession, tables_dir: str, months: int = 6) -> DataFrame:
     """Monthly rejection rate over the ``months`` complete months before the run month."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return P.rejection_trend(lake.gold("customer_returns"), lake.as_of, months)
 
 
 def window_tightening_candidates_job(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
     """What a ``days``-day return window would have excluded, per category."""
-    return P.window_tightening_candidates(*_rate_inputs(ShopLake(spark, tables_dir)), days)
+    return P.window_tightening_candidates(*_rate_inputs(ShopLake.shared(spark, tables_dir)), days)
 
 
 def reason_comparison_job(spark: SparkSession, tables_dir: str,
                           categories: tuple[str, ...] = ("Electronics", "Apparel")) -> DataFrame:
     """Return reasons side by side for the chosen categories."""
-    return P.reason_comparison(ShopLake(spark, tables_dir).gold("customer_returns"), list(categories))
+    return P.reason_comparison(ShopLake.shared(spark, tables_dir).gold("customer_returns"), list(categories))
 
 
 def top_refund_customers_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest refunds."""
-    return P.top_refund_customers(ShopLake(spark, tables_dir).gold("customer_returns"), k)
+    return P.top_refund_customers(ShopLake.shared(spark, tables_dir).gold("customer_returns"), k)
 
 
 def defect_rate_by_brand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defective share per brand with an overall row."""
-    return P.defect_rate_by_brand(ShopLake(spark, tables_dir).gold("return_analysis"))
+    return P.defect_rate_by_brand(ShopLake.shared(spark, tables_dir).gold("return_analysis"))
 
 
 # --- analyst lookups and report ----------------------------------------------------------
@@ -247,7 +247,7 @@ def _policy(lake: ShopLake) -> DataFrame:
 
 def get_return_analysis_job(spark: SparkSession, tables_dir: str, category: str = "Apparel") -> DataFrame:
     """One category's return analysis, newest month first."""
-    return A.get_return_analysis(ShopLake(spark, tables_dir).gold("return_analysis"), category)
+    return A.get_return_analysis(ShopLake.shared(spark, tables_dir).gold("return_analysis"), category)
 
 
 def get_abuse_signals_job(spark: SparkSession, tables_dir: str, category: str = "Apparel") -> DataFrame:
@@ -257,14 +257,14 @@ def get_abuse_signals_job(spark: SparkSession, tables_dir: str, category: str =
 
 def get_current_policy_job(spark: SparkSession, tables_dir: str, category: str = "Garden") -> DataFrame:
     """The policy rows of one category."""
-    return A.get_current_policy(_policy(ShopLake(spark, tables_dir)), category)
+    return A.get_current_policy(_policy(ShopLake.shared(spark, tables_dir)), category)
 
 
 def log_policy_proposals_job(spark: SparkSession, tables_dir: str, proposed_window: int = 14) -> DataFrame:
     """Propose a ``proposed_window``-day window for every category returned more than
     overall, append the proposals to a new history table in the shared work folder and
     return the history."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     candidates = P.window_tightening_candidates(*_rate_inputs(lake), proposed_window)
     drafts = A.window_proposals(candidates, proposed_window, "return-policy analytics")
     return A.log_policy_proposals(drafts, _policy(lake), new_run_dir(spark, "policy-history"), lake.as_of)
@@ -272,41 +272,41 @@ def log_policy_proposals_job(spark: SparkSession, tables_dir: str, proposed_wind
 
 def category_return_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly true return rate per category for the six months before the run month."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return I.category_return_trend(*_rate_inputs(lake), lake.as_of)
 
 
 def top_reasons_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Top ``k`` reasons per category."""
-    return I.top_reasons(ShopLake(spark, tables_dir).gold("customer_returns"), k)
+    return I.top_reasons(ShopLake.shared(spark, tables_dir).gold("customer_returns"), k)
 
 
 def refund_cost_qoq_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refund cost per category, last complete quarter against the one before."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return I.refund_cost_qoq(lake.gold("customer_returns"), lake.as_of)
 
 
 def abuse_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """High-risk customers' share of refund cost per category."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return I.abuse_exposure(lake.gold("customer_returns"), lake.gold("abuse_signals"))
 
 
 def deadline_clustering_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days to request and requests in the window's last three days, per category."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return I.deadline_clustering(lake.silver("returns"), lake.silver("orders"), lake.silver("products"))
 
 
 def category_vs_overall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category true return rate against the overall rate."""
-    return P.category_vs_overall(*_rate_inputs(ShopLake(spark, tables_dir)))
+    return P.category_vs_overall(*_rate_inputs(ShopLake.shared(spark, tables_dir)))
 
 
 def category_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numeric part of the analyst's report, one row per category."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return I.category_report(*_rate_inputs(lake), lake.gold("customer_returns"), lake.gold("abuse_signals"),
                              _policy(lake), lake.as_of)
 
@@ -315,75 +315,75 @@ def category_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_line_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders with their lines as a nested list."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return X.order_line_items(lake.silver("orders"), lake.silver("order_items"), lake.bronze("products"))
 
 
 def policy_eligibility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return eligibility under the return policy."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return X.policy_eligibility(lake.silver("customers"), lake.silver("orders"), lake.silver("order_items"),
                                 lake.products(), lake.silver("returns"), _policy(lake))
 
 
 def policy_return_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return analysis keyed by the category policy."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return X.policy_return_analysis(lake.silver("returns"), lake.silver("orders"), lake.silver("order_items"),
                                     lake.products(), _policy(lake))
 
 
 def abuse_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Abuse signals with fast-request counters and returned categories."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return X.abuse_profile(lake.silver("customers"), lake.silver("orders"), lake.silver("returns"),
                            lake.bronze("products"))
 
 
 def label_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reason labels from the policy feed's default rows."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return X.label_lookup(lake.silver("returns"), _policy(lake))
 
 
 def format_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Email and invoice-number format violations."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return X.format_checks(lake.silver("customers"), lake.silver("invoices"))
 
 
 def payment_timing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from invoice to payment and since payment."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return X.payment_timing(lake.silver("payments"), lake.silver("invoices"), lake.as_of)
 
 
 def transit_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days each parcel has been under way."""
-    lake = ShopLake(spark, tables_dir)
+    lake = ShopLake.shared(spark, tables_dir)
     return X.transit_days(lake.silver("shipping"), lake.silver("orders"), lake.silver("returns"))
 
 
 def format_for_display_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order history formatted for people."""
-    return X.format_for_display(ShopLake(spark, tables_dir).gold("customer_orders"))
+    return X.format_for_display(ShopLake.shared(spark, tables_dir).gold("customer_orders"))
 
 
 # --- refresh and quality ----------------------------------------------------------------
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per layer and violations per named silver rule."""
-    return R.quality_report(ShopLake(spark, tables_dir))
+    return R.quality_report(ShopLake.shared(spark, tables_dir))
 
 
 def silver_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the eight silver tables (in a new folder of the shared work folder)."""
-    return R.silver_refresh(ShopLake(spark, tables_dir), new_run_dir(spark, "silver"))
+    return R.silver_refresh(ShopLake.shared(spark, tables_dir), new_run_dir(spark, "silver"))
 
 
 def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the seven gold tables (in a new folder of the shared work folder)."""
-    return R.gold_refresh(ShopLake(spark, tables_dir), new_run_dir(spark, "gold"))
+    return R.gold_refresh(ShopLake.shared(spark, tables_dir), new_run_dir(spark, "gold"))
 
 
 def export_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,19 +10,30 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Results of size checks in this process, by the checked plan's semantic hash.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows (``limit`` stops the scan early), so
-    its cost is bounded whatever the size of the table.
+    its cost is bounded whatever the size of the table. The answer is remembered for
+    the same plan within the process.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
-def dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bounded_by: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcast when its size is proven small, else unchanged.
 
+    ``bounded_by`` is a DataFrame known to have at least as many rows as ``df`` (the
+    table ``df`` filters, projects or de-duplicates); its check proves ``df``'s bound.
     Beyond the limit the join falls back to a shuffle join, where adaptive query
     execution splits skewed partitions of the fact side.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    probe = df if bounded_by is None else bounded_by
+    return F.broadcast(df) if fits_broadcast(probe, max_rows) else df

@@ -40,7 +40,7 @@ def order_line_items(orders: DataFrame, items: DataFrame, bronze_products: DataF
     sorted list with product facts from the newest product row.
 
     Lines are collected per order (an order has a bounded number of lines)."""
-    prod = dimension(newest_products(bronze_products))
+    prod = dimension(newest_products(bronze_products), bounded_by=bronze_products)
     lines = items.join(prod, "product_id", "left").select(
         "order_id", "line_total",
         F.struct("order_item_id", "product_name", "category", "quantity", "unit_price", "discount_amount",
@@ -70,7 +70,7 @@ def category_policy(policy: DataFrame) -> DataFrame:
                             payload=["return_window_days", "restocking_fee_pct", "is_final_sale", "conditions_text"])
     return dimension(chosen.select(_c("product_category").alias("category"),
                                    _c("return_window_days").alias("policy_window"), "restocking_fee_pct",
-                                   "is_final_sale", "conditions_text"))
+                                   "is_final_sale", "conditions_text"), bounded_by=policy)
 
 
 def policy_eligibility(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame,
@@ -135,7 +135,8 @@ def abuse_profile(customers: DataFrame, orders: DataFrame, returns: DataFrame, b
     the most returned category. Rows are orders with their returns, each joined to
     every landed product row of the returned product; all measures are taken over
     those rows and combined per customer before the customer join."""
-    prod = dimension(bronze_products.filter(_c("product_id").isNotNull()).select("product_id", "category"))
+    prod = dimension(bronze_products.filter(_c("product_id").isNotNull()).select("product_id", "category"),
+                     bounded_by=bronze_products)
     rows = orders.select("order_id", "customer_id", "days_since_order").join(
         returns.select("order_id", "return_id", "refund_amount", "return_reason", "return_status", "product_id",
                        "days_in_process"), "order_id", "left").join(prod, "product_id", "left")
@@ -165,7 +166,7 @@ def label_lookup(returns: DataFrame, policy: DataFrame) -> DataFrame:
     Category rows are ignored because they reuse codes with unrelated labels; one
     label per code keeps every return row single."""
     labels = dimension(policy.filter((_c("product_category") == "ALL") & _c("reason_code").isNotNull())
-                       .groupBy("reason_code").agg(F.max("reason_label").alias("_label")))
+                       .groupBy("reason_code").agg(F.max("reason_label").alias("_label")), bounded_by=policy)
     j = returns.join(labels, returns["return_reason"] == labels["reason_code"], "left")
     return j.select("return_id", "return_reason", F.coalesce(_c("_label"), _c("return_reason")).alias("reason_label"))
 

@@ -17,6 +17,9 @@ from shoplake.session import ensure_utc
 from shoplake.sources.tables import landing_close, read_bronze
 
 
+_SHARED: dict[tuple, "ShopLake"] = {}
+
+
 class ShopLake:
     """Lazily built bronze, silver and gold DataFrames over one tables folder.
 
@@ -32,6 +35,18 @@ class ShopLake:
         self.as_of = as_of or landing_close(spark, tables_dir)
         self._memo: dict[tuple, DataFrame] = {}
 
+    @classmethod
+    def shared(cls, spark: SparkSession, tables_dir: str) -> "ShopLake":
+        """The process-wide lake of ``tables_dir`` for this session.
+
+        Jobs use it so that the plans of shared silver and gold tables are built once
+        per process; no data is cached, every query still reads the tables.
+        """
+        key = (id(spark), tables_dir.rstrip("/"))
+        if key not in _SHARED:
+            _SHARED[key] = cls(spark, tables_dir)
+        return _SHARED[key]
+
     @classmethod
     def from_bronze(cls, spark: SparkSession, bronze: dict[str, DataFrame], as_of: dt.datetime) -> "ShopLake":
         """A lake whose bronze layer is given (e.g. tables written by the file streams)."""

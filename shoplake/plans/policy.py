@@ -34,7 +34,7 @@ def product_groups(products: DataFrame, group: str | None) -> DataFrame:
         rows = products.filter(_c("category").isNotNull()).select("product_id", F.lit("*").alias("grp"))
     else:
         rows = products.filter(_c(group).isNotNull()).select("product_id", _c(group).alias("grp"))
-    return dimension(rows.filter(_c("product_id").isNotNull()).distinct())
+    return dimension(rows.filter(_c("product_id").isNotNull()).distinct(), bounded_by=products)
 
 
 def order_group_flags(orders: DataFrame, items: DataFrame, products: DataFrame, returns: DataFrame,

@@ -36,6 +36,21 @@ class Feed:
         """Every feed column as text: how a CSV landing file is read before typing."""
         return T.StructType([T.StructField(c, T.StringType(), True) for c, _ in self.columns])
 
+    @property
+    def table_schema(self) -> T.StructType:
+        """Columns of a feed table of landed lines: the feed's text (CSV) or JSON types,
+        then the landing file name and time."""
+        base = self.text_schema if self.fmt == "csv" else self.schema
+        return T.StructType(base.fields + [T.StructField("source_file", T.StringType()),
+                                           T.StructField("file_mod_time", T.TimestampType())])
+
+    @property
+    def bronze_schema(self) -> T.StructType:
+        """Columns of the feed's bronze table: declared fields, rescued data and lineage."""
+        return T.StructType(self.schema.fields + [
+            T.StructField("_rescued_data", T.StringType()), T.StructField("source_file", T.StringType()),
+            T.StructField("file_mod_time", T.TimestampType()), T.StructField("ingested_at", T.TimestampType())])
+
     @property
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]

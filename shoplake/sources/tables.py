@@ -15,8 +15,11 @@ _CLOSE_CACHE: dict[str, dt.datetime] = {}
 
 
 def read_feed_table(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    """The raw feed table ``shop_<feed>`` of ``tables_dir`` (one row per landed line)."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{FEEDS[feed].table}.parquet")
+    """The raw feed table ``shop_<feed>`` of ``tables_dir`` (one row per landed line).
+
+    The schema is given, so no job is spent inferring it from the files."""
+    f = FEEDS[feed]
+    return spark.read.schema(f.table_schema).parquet(f"{tables_dir.rstrip('/')}/{f.table}.parquet")
 
 
 def read_bronze(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:

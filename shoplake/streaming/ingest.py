@@ -80,6 +80,7 @@ def ingest_feeds(spark: SparkSession, landing_root: str, bronze_root: str, check
     return runs
 
 
-def read_bronze_table(spark: SparkSession, path: str) -> DataFrame:
-    """A bronze table written by the file sink (only committed files are visible)."""
-    return spark.read.parquet(path)
+def read_bronze_table(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """A bronze table written by the file sink (only committed files are visible); a
+    feed that has not delivered any file yet reads as an empty table."""
+    return spark.read.schema(FEEDS[feed].bronze_schema).parquet(path)
