@@ -201,18 +201,20 @@ def payment_timing(payments: DataFrame, invoices: DataFrame, as_of: dt.datetime)
 
 def transit_days(shipping: DataFrame, orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Days each tracking event's parcel has been under way: from the order for
-    outbound parcels, from the return request for return parcels."""
+    outbound parcels, from the return request for return parcels.
+
+    Outbound events (most of them) have no return id; each kind is joined on its own
+    key, so the NULL return ids never meet in one shuffle partition."""
     order_start = orders.filter(_c("order_id").isNotNull()).groupBy("order_id").agg(
-        F.min("order_date").alias("_order_start"))
+        F.min("order_date").alias("start_at"))
     return_start = returns.filter(_c("return_id").isNotNull()).groupBy("return_id").agg(
-        F.min("requested_at").alias("_return_start"))
-    j = shipping.join(order_start, "order_id", "left").join(return_start, "return_id", "left")
-    outbound = _c("return_id").isNull()
-    start = F.when(outbound, _c("_order_start")).otherwise(_c("_return_start"))
-    out = j.select("tracking_id", "order_id", "return_id", "status",
-                   F.when(outbound, F.lit("outbound")).otherwise(F.lit("return")).alias("parcel_kind"),
-                   start.alias("start_at"), "last_update",
-                   F.datediff(F.to_date("last_update"), F.to_date(start)).alias("transit_days"))
+        F.min("requested_at").alias("start_at"))
+    outbound = shipping.filter(_c("return_id").isNull()).join(order_start, "order_id", "left") \
+        .withColumn("parcel_kind", F.lit("outbound"))
+    back = shipping.filter(_c("return_id").isNotNull()).join(return_start, "return_id", "left") \
+        .withColumn("parcel_kind", F.lit("return"))
+    out = outbound.unionByName(back).withColumn(
+        "transit_days", F.datediff(F.to_date("last_update"), F.to_date("start_at")))
     return conform(out, "tracking_id STRING, order_id STRING, return_id STRING, status STRING, parcel_kind STRING, "
                         "start_at TIMESTAMP, last_update TIMESTAMP, transit_days INT")
 

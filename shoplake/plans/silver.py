@@ -37,16 +37,18 @@ CUSTOMER_TUPLE = ["customer_name", "email", "phone", "shipping_address", "billin
                   "signup_date", "loyalty_tier", "region"]
 
 
-def checked_customers(bronze: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Newest profile per customer id, cleaned; NULL-id rows are kept one by one.
+def checked_customers(bronze: DataFrame, as_of: dt.datetime | None = None,
+                      include_unkeyed: bool = True) -> DataFrame:
+    """Newest profile per customer id, cleaned; NULL-id rows are kept one by one
+    (``include_unkeyed``) so the rules can count them.
 
     Newest means latest ``file_mod_time``, then greatest ``source_file``, then the
     greatest profile tuple, so re-sent profiles resolve the same way on every run.
     """
-    latest = latest_per_key(bronze.filter(_c("customer_id").isNotNull()), ["customer_id"],
-                            ["file_mod_time", "source_file", *CUSTOMER_TUPLE], payload=CUSTOMER_TUPLE)
-    no_id = bronze.filter(_c("customer_id").isNull()).select("customer_id", *CUSTOMER_TUPLE)
-    rows = latest.unionByName(no_id)
+    rows = latest_per_key(bronze.filter(_c("customer_id").isNotNull()), ["customer_id"],
+                          ["file_mod_time", "source_file", *CUSTOMER_TUPLE], payload=CUSTOMER_TUPLE)
+    if include_unkeyed:
+        rows = rows.unionByName(bronze.filter(_c("customer_id").isNull()).select("customer_id", *CUSTOMER_TUPLE))
     return rows.select("customer_id", "customer_name", normalise_email(_c("email")).alias("email"),
                        mask_phone(_c("phone")).alias("phone_masked"), "shipping_address",
                        "billing_address", "signup_date", "loyalty_tier", "region")
@@ -168,9 +170,14 @@ SILVER_TABLES: dict[str, SilverTable] = {t.name: t for t in [
 
 
 def silver(name: str, bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The published silver table ``name`` built from its bronze feed."""
+    """The published silver table ``name`` built from its bronze feed.
+
+    Customers skip the NULL-id rows up front: the id rule would drop them anyway, and
+    leaving them out keeps the output hash-partitioned by ``customer_id`` for joins."""
     t = SILVER_TABLES[name]
-    return expect_or_drop(t.checked(bronze, as_of), t.rules())
+    checked = checked_customers(bronze, as_of, include_unkeyed=False) if name == "customers" \
+        else t.checked(bronze, as_of)
+    return expect_or_drop(checked, t.rules())
 
 
 def silver_customers(bronze: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
