@@ -18,6 +18,7 @@ from shoplake.plans import analyst as A
 from shoplake.plans import extended as X
 from shoplake.plans import insights as I
 from shoplake.plans import metrics as M
+from shoplake.plans import operations as O
 from shoplake.plans import policy as P
 from shoplake.plans import refresh as R
 from shoplake.plans import support as C
@@ -390,3 +391,16 @@ def export_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every feed table out as landing files (in a new folder of the shared work folder)."""
     tables = {name: read_feed_table(spark, tables_dir, name) for name in FEEDS}
     return export_landing(tables, new_run_dir(spark, "landing"))
+
+
+# --- operations --------------------------------------------------------------------------
+
+def carrier_delay_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delayed share of parcels per carrier and parcel kind (by each parcel's newest event)."""
+    return O.carrier_delay_rates(ShopLake.shared(spark, tables_dir).silver("shipping"))
+
+
+def late_landing_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows landing more than a day after their event, per timed feed and landing month."""
+    lake = ShopLake.shared(spark, tables_dir)
+    return O.late_landing_report({f: lake.bronze(f) for f in O.EVENT_TIME})
