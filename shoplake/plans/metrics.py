@@ -150,9 +150,31 @@ def return_metrics(customer_returns: DataFrame) -> DataFrame:
     return conform(out, RETURN_METRICS_COLUMNS)
 
 
-def invoice_metrics(invoice_details: DataFrame) -> DataFrame:
-    """Invoice metrics per invoice month, product category and overdue flag (as text)."""
-    out = INVOICE_METRICS.query(invoice_details, ["invoice_month", "product_category", "is_overdue"])
+HEADER_AMOUNTS = {"total_invoiced_amount": "invoice_total", "total_tax_collected": "tax",
+                  "total_shipping_revenue": "shipping", "avg_invoice_value": "invoice_total"}
+
+
+def invoice_metrics(invoice_details: DataFrame, invoice_grain: bool = False) -> DataFrame:
+    """Invoice metrics per invoice month, product category and overdue flag (as text).
+
+    By default header amounts are summed over line rows, as the view defines them. With
+    ``invoice_grain`` each invoice's amounts count once per group: the header measures
+    are taken over one row per (group, invoice) and joined back on the group."""
+    dims = ["invoice_month", "product_category", "is_overdue"]
+    out = INVOICE_METRICS.query(invoice_details, dims)
+    if invoice_grain:
+        keyed = invoice_details.select("invoice_date", "product_category", "is_overdue", "invoice_id",
+                                       "invoice_total", "tax", "shipping",
+                                       F.date_trunc("month", "invoice_date").alias("_month")).dropDuplicates(
+            ["_month", "product_category", "is_overdue", "invoice_id", "invoice_total", "tax", "shipping"])
+        headers = INVOICE_METRICS.query(keyed, dims, list(HEADER_AMOUNTS))
+        cond = None
+        for d in dims:
+            c = out[d].eqNullSafe(headers[d])
+            cond = c if cond is None else cond & c
+        out = out.drop(*HEADER_AMOUNTS).join(headers, cond).select(
+            *[out[d] for d in dims], *[c for c in out.columns if c not in dims and c not in HEADER_AMOUNTS],
+            *[headers[m] for m in HEADER_AMOUNTS])
     return conform(out, INVOICE_METRICS_COLUMNS)
 
 

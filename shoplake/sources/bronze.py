@@ -101,3 +101,13 @@ def bronze_from_table(table: DataFrame, feed: Feed) -> DataFrame:
         return type_csv_columns(text, feed)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in feed.schema.fields]
     return table.select(*cols, F.lit(None).cast("string").alias("_rescued_data"), *lineage)
+
+
+# The lineage and rescue steps under the names the ingestion API uses.
+ingest_lineage = with_file_lineage
+
+
+def ingest_rescued(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Type raw feed rows, keeping values that do not fit in ``_rescued_data``: text
+    columns for CSV feeds, a ``value`` line for JSON feeds."""
+    return type_csv_columns(raw, feed) if feed.fmt == "csv" else type_json_lines(raw, feed)

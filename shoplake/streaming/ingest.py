@@ -84,3 +84,30 @@ def read_bronze_table(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A bronze table written by the file sink (only committed files are visible); a
     feed that has not delivered any file yet reads as an empty table."""
     return spark.read.schema(FEEDS[feed].bronze_schema).parquet(path)
+
+
+def ingest_csv(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Stream a folder of CSV files with a header row as bronze rows of ``feed``."""
+    assert FEEDS[feed].fmt == "csv", f"{feed} is not a CSV feed"
+    return feed_stream(spark, folder, FEEDS[feed])
+
+
+def ingest_json(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Stream a folder of JSON-lines files as bronze rows of ``feed``."""
+    assert FEEDS[feed].fmt == "json", f"{feed} is not a JSON feed"
+    return feed_stream(spark, folder, FEEDS[feed])
+
+
+def ingest_incremental(spark: SparkSession, folder: str, feed: str, output: str, checkpoint: str) -> int:
+    """One triggered run: append the files of ``folder`` the checkpoint has not seen to
+    the bronze table at ``output``; returns the number of rows appended."""
+    before = read_bronze_table(spark, output, feed).count() if _has_table(spark, output) else 0
+    run = start_feed(spark, folder, feed, output, checkpoint)
+    run.query.awaitTermination()
+    return read_bronze_table(spark, output, feed).count() - before
+
+
+def _has_table(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
