@@ -21,6 +21,9 @@ def test_silver_refresh_is_repeatable(spark, small_dir, scratch):
     lake = ShopLake(spark, small_dir)
     first = spark_rows(silver_refresh(lake, f"{scratch}/silver"))
     tables = {n: spark_rows(spark.read.parquet(f"{scratch}/silver/{n}")) for n in ("customers", "returns")}
+    assert spark.catalog.getTable("shop_silver.orders").description.startswith("Orders")
+    email = [f for f in spark.table("shop_silver.customers").schema.fields if f.name == "email"][0]
+    assert "lower-cased" in email.metadata.get("comment", "")
     assert spark_rows(silver_refresh(lake, f"{scratch}/silver")) == first
     for n, rows in tables.items():
         assert spark_rows(spark.read.parquet(f"{scratch}/silver/{n}")) == rows
