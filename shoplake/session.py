@@ -39,8 +39,9 @@ def build_session(app_name: str = "shoplake", master: str | None = None,
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session has none (a laptop or a test), a fresh local folder is created
-    and registered as the checkpoint dir, so later calls agree.
+    When a local-mode session has none (a laptop or a test), a fresh local folder is
+    created and registered as the checkpoint dir, so later calls agree; on a cluster a
+    missing setting is an error, because a machine-local folder is not shared.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -48,6 +49,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="shoplake-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
