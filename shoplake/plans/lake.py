@@ -79,6 +79,18 @@ class ShopLake:
         """Silver products, broadcast when the catalog's size check allows it."""
         return self._get(("dim", "products"), lambda: dimension(self.silver("products")))
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose every silver and gold table as a temporary view (``silver_orders``,
+        ``gold_customer_orders``, ...) so SQL written against the tables runs as is."""
+        names = []
+        for name in SILVER_TABLES:
+            self.silver(name).createOrReplaceTempView(f"{prefix}silver_{name}")
+            names.append(f"{prefix}silver_{name}")
+        for name in G.GOLD_COMMENTS:
+            self.gold(name).createOrReplaceTempView(f"{prefix}gold_{name}")
+            names.append(f"{prefix}gold_{name}")
+        return names
+
     def gold(self, name: str) -> DataFrame:
         s = self.silver
         builders = {

@@ -27,3 +27,11 @@ def test_silver_refresh_is_repeatable(spark, small_dir, scratch):
     assert spark_rows(silver_refresh(lake, f"{scratch}/silver")) == first
     for n, rows in tables.items():
         assert spark_rows(spark.read.parquet(f"{scratch}/silver/{n}")) == rows
+
+
+def test_views_answer_sql(spark, small_dir):
+    lake = ShopLake(spark, small_dir)
+    names = lake.register_views("t_")
+    assert "t_gold_return_eligibility" in names and len(names) == 15
+    n = spark.sql("SELECT count(*) AS n FROM t_gold_return_eligibility WHERE is_eligible_for_return").first().n
+    assert n == lake.gold("return_eligibility").filter("is_eligible_for_return").count()
