@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.conform import conform, schema_of
-from shoplake.operators.joins import dimension
 from shoplake.operators.latest import latest_per_key
 from shoplake.plans.extended import category_policy
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import add_months, month_start, quarter_start, ts_literal
 from shoplake.functions.numeric import mean_of_ints, percent, ratio_percent
 from shoplake.operators.conform import conform
-from shoplake.plans.policy import first_order_dates, order_group_flags, product_groups, rates_with_overall
+from shoplake.plans.policy import first_order_dates, order_group_flags, rates_with_overall
 
 _c = F.col
 

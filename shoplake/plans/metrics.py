@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.numeric import percent
 from shoplake.operators.conform import conform
-from shoplake.operators.metric_view import MetricView, count_if, distinct, mean_of, sum_of
+from shoplake.operators.metric_view import MetricView, distinct, mean_of, sum_of
 
 _c = F.col
 

@@ -1,6 +1,6 @@
-"""Exact half-up rounding expressions for DuckDB, used by the reference SQL.
+"""Exact half-up rounding expressions for DuckDB, used by the SQL restatements.
 
-DuckDB divides decimals through DOUBLE, so the reference SQL rounds ratios of
+DuckDB divides decimals through DOUBLE, so the SQL restatements round ratios of
 integers (counts, cents) with integer arithmetic instead; rounding is half away
 from zero, like Spark's HALF_UP.
 """

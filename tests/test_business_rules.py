@@ -1,6 +1,5 @@
 """Gold-table rules on hand-made rows with hand-computed answers."""
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Window
