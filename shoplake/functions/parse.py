@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Shapes accepted by the parsers.
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
@@ -34,7 +34,7 @@ def utc_timestamp(text: Column) -> Column:
 
 
 def plain_int(text: Column) -> Column:
-    """INT from plain digits with an optional sign; padding, decimals and overflow are NULL."""
+    """INT from plain digits; a sign, padding, decimals and overflow are NULL."""
     return F.when(text.rlike(INT_TEXT), text.try_cast("int"))
 
 

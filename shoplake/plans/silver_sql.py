@@ -26,7 +26,7 @@ def _date(col: str) -> str:
 
 
 def _int(col: str) -> str:
-    return f"CASE WHEN regexp_full_match({col}, '[+-]?[0-9]+') THEN TRY_CAST({col} AS INTEGER) END"
+    return f"CASE WHEN regexp_full_match({col}, '[0-9]+') THEN TRY_CAST({col} AS INTEGER) END"
 
 
 def _bool(col: str) -> str:

@@ -17,6 +17,7 @@ def test_csv_fields_parse_strictly_and_failures_are_rescued(spark):
         {"product_id": "P2", "price": "$12.99", "return_window_days": " 30 ", "is_returnable": "yes"},
         {"product_id": "P3", "price": "N/A", "return_window_days": None, "is_returnable": "False"},
         {"product_id": "P4", "price": "", "return_window_days": "7", "is_returnable": None},
+        {"product_id": "P5", "price": "7", "return_window_days": "+7", "is_returnable": "false"},
     ]
     got = {r.product_id: r for r in bronze(spark, "products", rows).collect()}
     assert got["P1"].price == 12.99 and got["P1"].return_window_days == 30 and got["P1"].is_returnable is True
@@ -27,6 +28,7 @@ def test_csv_fields_parse_strictly_and_failures_are_rescued(spark):
     assert got["P3"].is_returnable is False and json.loads(got["P3"]._rescued_data) == {"price": "N/A"}
     # An empty field is NULL, not a failure.
     assert got["P4"].price is None and got["P4"]._rescued_data is None
+    assert got["P5"].price == 7.0 and got["P5"].return_window_days is None
 
 
 def test_signup_date_only_from_exact_iso_text(spark):
