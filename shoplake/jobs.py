@@ -404,3 +404,8 @@ def late_landing_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows landing more than a day after their event, per timed feed and landing month."""
     lake = ShopLake.shared(spark, tables_dir)
     return O.late_landing_report({f: lake.bronze(f) for f in O.EVENT_TIME})
+
+
+def invoice_total_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices whose total disagrees with subtotal + tax + shipping."""
+    return X.invoice_total_check(ShopLake.shared(spark, tables_dir).silver("invoices"))

@@ -235,3 +235,15 @@ def format_for_display(customer_orders: DataFrame) -> DataFrame:
     return customer_orders.select("order_id", "customer_id", money_display(_c("order_total")).alias("order_total_display"),
                                   date_display(_c("order_date")).alias("order_date_display"),
                                   date_display(_c("paid_at")).alias("paid_display"))
+
+
+def invoice_total_check(invoices: DataFrame) -> DataFrame:
+    """Cleaned invoice rows whose total differs from subtotal + tax + shipping (all
+    present), with the expected total and the difference."""
+    expected = _c("subtotal") + _c("tax") + _c("shipping")
+    rows = invoices.filter(_c("total").isNotNull() & expected.isNotNull() & (_c("total") != expected))
+    out = rows.select("invoice_id", "invoice_number", "order_id", "subtotal", "tax", "shipping", "total",
+                      expected.alias("expected_total"), (_c("total") - expected).alias("difference"))
+    return conform(out, "invoice_id STRING, invoice_number STRING, order_id STRING, subtotal DECIMAL(12,2), "
+                        "tax DECIMAL(10,2), shipping DECIMAL(10,2), total DECIMAL(12,2), "
+                        "expected_total DECIMAL(14,2), difference DECIMAL(15,2)")

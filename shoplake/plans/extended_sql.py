@@ -150,3 +150,8 @@ SELECT order_id, customer_id,
          AS order_total_display,
        strftime(order_date, '%B %-d, %Y') AS order_date_display, strftime(paid_at, '%B %-d, %Y') AS paid_display
 FROM g_customer_orders"""
+
+INVOICE_TOTAL_CHECK_SQL = GOLD_CTES + """
+SELECT invoice_id, invoice_number, order_id, subtotal, tax, shipping, total, subtotal + tax + shipping AS expected_total,
+       total - (subtotal + tax + shipping) AS difference
+FROM s_invoices WHERE total IS NOT NULL AND subtotal + tax + shipping IS NOT NULL AND total <> subtotal + tax + shipping"""
