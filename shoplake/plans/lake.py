@@ -42,7 +42,7 @@ class ShopLake:
         Jobs use it so that the plans of shared silver and gold tables are built once
         per process; no data is cached, every query still reads the tables.
         """
-        key = (id(spark), tables_dir.rstrip("/"))
+        key = (id(spark), spark.sparkContext.applicationId, tables_dir.rstrip("/"))
         if key not in _SHARED:
             _SHARED[key] = cls(spark, tables_dir)
         return _SHARED[key]
