@@ -37,29 +37,50 @@ def product_groups(products: DataFrame, group: str | None) -> DataFrame:
     return dimension(rows.filter(_c("product_id").isNotNull()).distinct(), bounded_by=products)
 
 
+# Group name standing for "all groups together"; it cannot clash with feed text.
+OVERALL = "\u0000overall"
+
+
 def order_group_flags(orders: DataFrame, items: DataFrame, products: DataFrame, returns: DataFrame,
                       group: str | None, start: dt.datetime | None = None, end: dt.datetime | None = None,
-                      by_month: bool = False) -> DataFrame:
+                      by_month: bool = False, with_overall: bool = False) -> DataFrame:
     """One row per counted order and group it contains: ``order_id, grp, returned``
     (plus ``month`` of the order date when ``by_month``).
 
     An order counts when some row of it is shipped or delivered (and, with a period,
     dated in ``[start, end)``). It is returned for a group when a return on it names
     a product of that group. The product lookup is a checked broadcast, so the best
-    seller's lines do not gather in one shuffle partition.
+    seller's lines do not gather in one shuffle partition. The groups an order
+    contains and the groups it was returned for are collected per order (bounded by
+    the order's lines), so all three inputs meet on ``order_id`` alone and share one
+    hash partitioning. With ``with_overall`` every order also counts for the
+    :data:`OVERALL` group (it contains a product of some group, and is returned for it
+    when a return names a product of some group), so overall rates come from the same
+    pass.
     """
     counted = orders.filter(_c("status").isin(*SOLD_STATUSES) & _c("order_id").isNotNull())
     if start is not None:
         counted = counted.filter((_c("order_date") >= _ts(start)) & (_c("order_date") < _ts(end)))
-    keys = ["order_id"] + (["month"] if by_month else [])
-    counted = counted.select("order_id", *([F.to_date(F.date_trunc("month", "order_date")).alias("month")]
-                                           if by_month else [])).distinct()
+    if by_month:
+        counted = counted.groupBy("order_id").agg(
+            F.collect_set(F.to_date(F.date_trunc("month", "order_date"))).alias("_months"))
+    else:
+        counted = counted.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
     groups = product_groups(products, group)
-    contains = items.select("order_id", "product_id").join(groups, "product_id").select("order_id", "grp").distinct()
+    contains = items.select("order_id", "product_id").join(groups, "product_id") \
+        .groupBy("order_id").agg(F.collect_set("grp").alias("_contains"))
     returned = returns.select("order_id", "product_id").join(groups, "product_id") \
-        .select("order_id", "grp").distinct().withColumn("returned", F.lit(True))
-    flags = contains.join(counted, "order_id").join(returned, ["order_id", "grp"], "left")
-    return flags.select(*keys, "grp", F.coalesce(_c("returned"), F.lit(False)).alias("returned"))
+        .groupBy("order_id").agg(F.collect_set("grp").alias("_returned"))
+    per_order = counted.join(contains, "order_id").join(returned, "order_id", "left")
+    if with_overall:
+        mark = F.array(F.lit(OVERALL))
+        per_order = per_order.withColumn("_contains", F.array_union("_contains", mark)).withColumn(
+            "_returned", F.when(F.size("_returned") > 0, F.array_union("_returned", mark)))
+    if by_month:
+        per_order = per_order.select("*", F.explode("_months").alias("month"))
+    keys = ["order_id"] + (["month"] if by_month else [])
+    return per_order.select(*keys, F.explode("_contains").alias("grp"), "_returned").select(
+        *keys, "grp", F.coalesce(F.array_contains("_returned", _c("grp")), F.lit(False)).alias("returned"))
 
 
 def true_return_rates(orders: DataFrame, items: DataFrame, products: DataFrame, returns: DataFrame,
@@ -74,17 +95,18 @@ def true_return_rates(orders: DataFrame, items: DataFrame, products: DataFrame,
 def rates_with_overall(orders: DataFrame, items: DataFrame, products: DataFrame, returns: DataFrame,
                        group: str) -> DataFrame:
     """Per group: ``grp, orders, returned_orders, all_orders, all_returned`` where the
-    last two are the rate's inputs over all groups together. The overall row is
-    computed as one more group and spread with a window over the small aggregate."""
-    per_group = true_return_rates(orders, items, products, returns, group).withColumn("_overall", F.lit(False))
-    overall = true_return_rates(orders, items, products, returns, None).withColumn("_overall", F.lit(True))
-    both = per_group.unionByName(overall)
+    last two are the rate's inputs over all groups together. Both come from one pass
+    (the :data:`OVERALL` group); its counts are spread to every row with a window over
+    the small per-group aggregate."""
+    flags = order_group_flags(orders, items, products, returns, group, with_overall=True)
+    counts = flags.groupBy("grp").agg(F.count(F.lit(1)).alias("orders"),
+                                      F.count_if("returned").alias("returned_orders"))
     whole = Window.partitionBy()
-    return both.select(
-        "grp", "orders", "returned_orders", "_overall",
-        F.max(F.when(_c("_overall"), _c("orders"))).over(whole).alias("all_orders"),
-        F.max(F.when(_c("_overall"), _c("returned_orders"))).over(whole).alias("all_returned")) \
-        .filter(~_c("_overall")).drop("_overall")
+    is_all = _c("grp") == OVERALL
+    return counts.select(
+        "grp", "orders", "returned_orders",
+        F.max(F.when(is_all, _c("orders"))).over(whole).alias("all_orders"),
+        F.max(F.when(is_all, _c("returned_orders"))).over(whole).alias("all_returned")).filter(~is_all)
 
 
 def return_rate_by_category(orders: DataFrame, items: DataFrame, products: DataFrame, returns: DataFrame,
