@@ -57,14 +57,20 @@ def category_return_trend(orders: DataFrame, items: DataFrame, products: DataFra
 
 def top_reasons(customer_returns: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most frequent return reasons per category with their share of the
-    category's distinct returns (ties by reason text)."""
+    category's distinct returns (ties by reason text).
+
+    One rollup gives the per-reason and per-category distinct counts in a single pass;
+    ranking runs on that small aggregate."""
     rows = customer_returns.filter(_c("product_category").isNotNull())
-    per_cat = rows.groupBy("product_category").agg(F.count_distinct("return_id").alias("_cat_returns"))
-    per_reason = rows.filter(_c("return_reason").isNotNull()).groupBy("product_category", "return_reason") \
-        .agg(F.count_distinct("return_id").alias("returns"))
+    g = rows.rollup("product_category", "return_reason").agg(
+        F.count_distinct("return_id").alias("returns"), F.grouping("return_reason").alias("_cat_row"),
+        F.grouping("product_category").alias("_all_row")).filter(_c("_all_row") == 0)
+    per_cat = Window.partitionBy("product_category")
+    with_total = g.withColumn("_cat_returns", F.max(F.when(_c("_cat_row") == 1, _c("returns"))).over(per_cat))
+    reasons = with_total.filter((_c("_cat_row") == 0) & _c("return_reason").isNotNull())
     w = Window.partitionBy("product_category").orderBy(_c("returns").desc(), _c("return_reason").asc())
-    ranked = per_reason.withColumn("rank_no", F.row_number().over(w)).filter(_c("rank_no") <= k)
-    out = ranked.join(per_cat, "product_category").withColumn("pct", percent(_c("returns"), _c("_cat_returns")))
+    ranked = reasons.withColumn("rank_no", F.row_number().over(w)).filter(_c("rank_no") <= k)
+    out = ranked.withColumn("pct", percent(_c("returns"), _c("_cat_returns")))
     return conform(out, "product_category STRING, rank_no INT, return_reason STRING, returns BIGINT, pct DOUBLE")
 
 
@@ -88,20 +94,18 @@ def refund_cost_qoq(customer_returns: DataFrame, as_of: dt.datetime) -> DataFram
 
 def abuse_exposure(customer_returns: DataFrame, abuse_signals: DataFrame) -> DataFrame:
     """Per category: high-risk customers returning it, their refunds and their share of
-    the category's refund cost (each return's refund once)."""
+    the category's refund cost (each return's refund once). One aggregate over the
+    de-duplicated (category, customer, return, refund) rows gives all three figures."""
     pairs = customer_returns.filter(_c("product_category").isNotNull()).select(
         "product_category", "customer_id", "return_id", "refund_amount").distinct()
-    tier = abuse_signals.select("customer_id", (_c("abuse_risk_level") == "high_risk").alias("_high"))
+    tier = abuse_signals.filter(_c("abuse_risk_level") == "high_risk").select("customer_id", F.lit(True).alias("_high"))
     j = pairs.join(tier, "customer_id", "left")
     high = F.coalesce(_c("_high"), F.lit(False))
-    refund_pairs = j.select("product_category", "return_id", "refund_amount", high.alias("_high"))
-    g_refund = refund_pairs.groupBy("product_category").agg(
-        F.coalesce(F.sum(F.when(_c("_high"), _c("refund_amount"))), F.lit(0)).alias("high_risk_refund"),
+    out = j.groupBy("product_category").agg(
+        F.count_distinct(F.when(high, _c("customer_id"))).alias("high_risk_customers"),
+        F.coalesce(F.sum(F.when(high, _c("refund_amount"))), F.lit(0)).alias("high_risk_refund"),
         F.coalesce(F.sum("refund_amount"), F.lit(0)).alias("category_refund"))
-    g_cust = j.groupBy("product_category").agg(
-        F.count_distinct(F.when(high, _c("customer_id"))).alias("high_risk_customers"))
-    out = g_cust.join(g_refund, "product_category").withColumn(
-        "share_pct", ratio_percent(_c("high_risk_refund"), _c("category_refund")))
+    out = out.withColumn("share_pct", ratio_percent(_c("high_risk_refund"), _c("category_refund")))
     return conform(out, "product_category STRING, high_risk_customers BIGINT, high_risk_refund DECIMAL(22,2), "
                         "category_refund DECIMAL(22,2), share_pct DOUBLE")
 
