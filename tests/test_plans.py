@@ -31,3 +31,13 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_product_catalog_is_broadcast_after_its_size_check(spark, small_dir):
     plan = _plan(jobs.return_eligibility_job(spark, small_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+FACT_LEVEL = ["silver_customers", "customer_orders", "customer_returns", "return_eligibility", "invoice_details",
+              "refund_status", "return_analysis", "abuse_signals", "last_order_return_check", "order_line_items"]
+
+
+@pytest.mark.parametrize("name", FACT_LEVEL)
+def test_fact_level_queries_use_aggregates_not_windows(spark, small_dir, name):
+    plan = _plan(getattr(jobs, f"{name}_job")(spark, small_dir))
+    assert "Window" not in plan, f"{name} ranks fact rows with a window"
