@@ -35,3 +35,20 @@ def test_views_answer_sql(spark, small_dir):
     assert "t_gold_return_eligibility" in names and len(names) == 15
     n = spark.sql("SELECT count(*) AS n FROM t_gold_return_eligibility WHERE is_eligible_for_return").first().n
     assert n == lake.gold("return_eligibility").filter("is_eligible_for_return").count()
+
+
+def test_gold_over_bucketed_silver_skips_order_level_shuffles(spark, small_dir, scratch):
+    from shoplake.plans.silver import SILVER_TABLES
+    lake = ShopLake(spark, small_dir)
+    silver_refresh(lake, f"{scratch}/silver", buckets=4).collect()
+    bucketed = ShopLake.from_silver(spark, {n: spark.table(f"shop_silver.{n}") for n in SILVER_TABLES}, lake.as_of)
+    assert spark_rows(bucketed.gold("customer_orders")) == spark_rows(lake.gold("customer_orders"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = bucketed.gold("customer_orders")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Only the payment (by invoice) and customer joins move rows.
+    assert plan.count("Exchange hashpartitioning") <= 2
