@@ -34,12 +34,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
 
 
-def _local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
+def _local_path(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` resolves to the local file system (a path without a scheme
+    resolves against the cluster's default file system, which may not be local)."""
+    fs, _ = _fs(spark, path)
+    return fs.getScheme() == "file"
 
 
 def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    return path[len("file://"):] if path.startswith("file://") else path[len("file:"):] \
+        if path.startswith("file:") else path
 
 
 def _place_local(placements: list[tuple], staging: str) -> None:
@@ -91,7 +95,7 @@ def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = Tru
     files = named.groupBy("_name", "source_file").agg(F.max("file_mod_time").alias("mtime")).collect()
     placements = [(f"{staging}/_name={f['_name']}", f"{root}/{f['source_file']}",
                    None if f["mtime"] is None or not stamp_times else f["mtime"].timestamp()) for f in files]
-    if _local_path(root):
+    if _local_path(spark, root):
         _place_local(placements, staging)
     else:
         _place_hadoop(spark, placements, staging)
