@@ -35,7 +35,9 @@ def feed_stream(spark: SparkSession, folder: str, feed: Feed, max_files_per_trig
                .csv(folder))
         typed = type_csv_columns(with_file_lineage(raw), feed, corrupt=F.col(CORRUPT_COLUMN))
     else:
-        typed = type_json_lines(with_file_lineage(reader.text(folder)), feed)
+        # A blank line is not a record (as for Spark's JSON reader).
+        lines = reader.text(folder).filter(F.trim(F.col("value")) != "")
+        typed = type_json_lines(with_file_lineage(lines), feed)
     return with_comments(typed, feed)
 
 

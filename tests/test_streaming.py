@@ -119,3 +119,19 @@ def test_full_refresh_rebuilds_every_layer(spark, scratch):
     assert len(got) == 24
     assert got[("bronze", "orders")] == 12 and got[("silver", "orders")] == 8
     assert got[("silver", "customers")] == 2 and got[("gold", "customer_orders")] == 0
+
+
+def test_blank_json_lines_are_not_records(spark, scratch):
+    import os
+    from shoplake.streaming.ingest import ingest_json
+    folder = os.path.join(scratch, "landing", "orders")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "orders_2026-01-01_s00.json"), "w", encoding="utf-8") as f:
+        f.write('{"order_id": "O1", "total_amount": 5}\n\n   \n{"order_id": "O2", "total_amount": "five"}\n')
+    q = ingest_json(spark, folder, "orders").writeStream.format("memory").queryName("blank_lines_orders") \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+    rows = {r.order_id: r for r in spark.table("blank_lines_orders").collect()}
+    assert set(rows) == {"O1", "O2"}
+    assert rows["O1"].total_amount == 5.0 and rows["O2"].total_amount is None
+    assert rows["O2"]._rescued_data == '{"total_amount":"five"}'
