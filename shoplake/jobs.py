@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.functions.dates import add_months, month_start
 from shoplake.operators.conform import conform
 from shoplake.plans import analyst as A
+from shoplake.plans import gold as G
+from shoplake.plans import silver as S
 from shoplake.plans import extended as X
 from shoplake.plans import insights as I
 from shoplake.plans import metrics as M
@@ -57,7 +59,7 @@ def _silver(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return conform(ShopLake.shared(spark, tables_dir).silver(name), SILVER_COLUMNS[name])
     job.__name__ = f"silver_{name}_job"
-    job.__doc__ = f"Silver {name}: the cleaned feed under its drop-row rules."
+    job.__doc__ = f"Silver {name}: {getattr(S, f'silver_{name}').__doc__.strip().splitlines()[0]}"
     return job
 
 
@@ -65,7 +67,7 @@ def _gold(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return ShopLake.shared(spark, tables_dir).gold(name)
     job.__name__ = f"{name}_job"
-    job.__doc__ = f"Gold {name} built from silver."
+    job.__doc__ = f"Gold {name}: {' '.join(getattr(G, name).__doc__.strip().split())}"
     return job
 
 
