@@ -119,6 +119,8 @@ def test_full_refresh_rebuilds_every_layer(spark, scratch):
     assert len(got) == 24
     assert got[("bronze", "orders")] == 12 and got[("silver", "orders")] == 8
     assert got[("silver", "customers")] == 2 and got[("gold", "customer_orders")] == 0
+    assert spark.catalog.getTable("shop_bronze.orders").description == FEEDS["orders"].comment
+    assert spark.table("shop_silver.rule_violations").filter("rule = 'valid_status'").first().violations == 4
 
 
 def test_blank_json_lines_are_not_records(spark, scratch):
