@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from shoplake.sources.bronze import with_file_lineage
 from shoplake.sources.feeds import FEEDS
-from shoplake.streaming.ingest import MAX_FILE_AGE
+from shoplake.streaming.ingest import MAX_FILE_AGE, MAX_FILES_PER_TRIGGER
 
 
 def infer_schema(spark: SparkSession, folder: str, fmt: str, sampling_ratio: float = 1.0) -> T.StructType:
@@ -26,7 +26,8 @@ def infer_schema(spark: SparkSession, folder: str, fmt: str, sampling_ratio: flo
 
 
 def inferred_stream(spark: SparkSession, folder: str, fmt: str, schema: T.StructType) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE) \
+        .option("maxFilesPerTrigger", str(MAX_FILES_PER_TRIGGER))
     raw = reader.option("header", "true").csv(folder) if fmt == "csv" else reader.json(folder)
     return with_file_lineage(raw)
 

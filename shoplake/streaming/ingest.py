@@ -21,9 +21,14 @@ from shoplake.sources.feeds import FEEDS, LINEAGE_COMMENTS, Feed
 # Files older than this relative to the newest seen file are still read: late
 # files land with old names but must not be skipped.
 MAX_FILE_AGE = "36500d"
+# Files per micro-batch. A triggered run still reads everything available, but in
+# batches that each commit on their own, so a lost executor or a failed task only
+# redoes one bounded batch of a large backfill.
+MAX_FILES_PER_TRIGGER = 1000
 
 
-def feed_stream(spark: SparkSession, folder: str, feed: Feed, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, folder: str, feed: Feed,
+                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Streaming bronze rows of one feed folder (declared schema, rescued data, lineage)."""
     reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
@@ -55,7 +60,7 @@ class FeedRun:
 
 
 def start_feed(spark: SparkSession, folder: str, feed: str, output: str, checkpoint: str,
-               max_files_per_trigger: int | None = None) -> FeedRun:
+               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> FeedRun:
     """Start a triggered (``availableNow``) append of one feed folder to its bronze table."""
     stream = feed_stream(spark, folder, FEEDS[feed], max_files_per_trigger)
     q = (stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
@@ -64,7 +69,8 @@ def start_feed(spark: SparkSession, folder: str, feed: str, output: str, checkpo
 
 
 def ingest_feeds(spark: SparkSession, landing_root: str, bronze_root: str, checkpoint_root: str,
-                 feeds: list[str] | None = None, max_files_per_trigger: int | None = None) -> dict[str, FeedRun]:
+                 feeds: list[str] | None = None,
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> dict[str, FeedRun]:
     """Run one triggered stream per feed concurrently and wait until all have stopped.
 
     ``landing_root`` holds ``landing/<feed>/`` folders; bronze tables go to
