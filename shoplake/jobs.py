@@ -380,8 +380,10 @@ def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the eight silver tables (in a new folder of the shared work folder)."""
-    return R.silver_refresh(ShopLake.shared(spark, tables_dir), new_run_dir(spark, "silver"))
+    """Rebuild the eight silver tables (in a new folder of the shared work folder), bucketed
+    by join key into as many buckets as the session has shuffle partitions."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return R.silver_refresh(ShopLake.shared(spark, tables_dir), new_run_dir(spark, "silver"), buckets)
 
 
 def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
