@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.llm import near_duplicates, packing, quality, queries
+from shoplake.llm import decontamination, near_duplicates, packing, quality, queries
 from shoplake.session import new_run_dir
 
 
@@ -22,6 +22,11 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return near_duplicates.drop_near_duplicates(docs)
 
 
+def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that hold no item of the benchmark."""
+    return decontamination.drop_leaks(docs, queries.read_table(spark, tables_dir, "benchmark"))
+
+
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The remaining documents' tokens, packed into training sequences."""
     return packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json"))
@@ -30,6 +35,7 @@ def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 STAGES = [
     ("quality", good_quality),
     ("near_duplicates", distinct_texts),
+    ("decontamination", without_benchmark_items),
     ("packing", packed),
 ]
 

@@ -11,11 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import near_duplicates, packing, quality, token_counts
+from shoplake.llm import (decontamination, html_text, near_duplicates, packing, quality, sharding, token_counts,
+                          vector_search, warc)
+from shoplake.session import new_run_dir
 
 # A text with more tokens does not fit the longest training context.
 CONTEXT_TOKENS = 4096
 
+SHARDS = 16
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -43,6 +47,23 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.grade(read_table(spark, tables_dir, "documents"), quality_model(spark, tables_dir))
 
 
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document; shards have nearly equal bytes."""
+    docs = sharding.kd_shards(read_table(spark, tables_dir, "documents"), ["source", "lang", "n_chars"], shards=SHARDS)
+    return docs.select("doc_id", sharding.text_bytes("text").alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+                       F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.rendered("html").alias("text"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return vector_search.nearest(read_table(spark, tables_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
 def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and SentencePiece tokens of every document, and whether it exceeds the context."""
     text = F.coalesce("text", F.lit(""))
@@ -52,6 +73,20 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a new archive of all pages says about each of them when it is read back."""
+    path = new_run_dir(spark, "archive")
+    warc.write_archive(read_table(spark, tables_dir, "pages"), path)
+    return warc.read_archive(spark, path).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest",
+                                                 "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place where a document holds a benchmark item, give or take a few edits."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"),
+                                      read_table(spark, tables_dir, "benchmark"))
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The similarity class of every document and its number of links."""
     return near_duplicates.similarity_classes(read_table(spark, tables_dir, "documents")).select(
