@@ -65,11 +65,11 @@ class Templates:
             for word, n in words.items():
                 self.by_word.setdefault(word, []).append((i, n * self.weights[word] / length))
         # Words without which no text can reach the threshold: the other words of each notice
-        # together weigh too little. Long words are taken first, as they are rare in other texts.
+        # together weigh too little. Heavy and long words are taken first, as they are rare elsewhere.
         self.anchors: set[str] = set()
         for i, (_, words) in enumerate(notices):
             rest = 1.0
-            for word in sorted(words, key=lambda w: (-len(w), w)):
+            for word in sorted(words, key=lambda w: (-self.weights[w], -len(w), w)):
                 if rest < min_cosine ** 2:
                     break
                 self.anchors.add(word)
