@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.session import new_run_dir
+
 # The usual notices of common licences, by SPDX identifier.
 TEMPLATES = {
     "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
@@ -130,6 +132,10 @@ def file_licenses(files: DataFrame, repository_column: str = "repository", path_
     path = F.regexp_replace(F.col(path_column), "^/+", "")
     own = files.select(*[c for c in files.columns if c != text_column],
                        notice(F.col(text_column), templates, min_cosine).alias("_own"), F.split(path, slash).alias("_parts"))
+    # The texts are scanned once; three steps below read the small table that this leaves.
+    stored = new_run_dir(files.sparkSession, "license-notices")
+    own.write.parquet(stored)
+    own = files.sparkSession.read.schema(own.schema).parquet(stored)
     depth = F.size("_parts") - 1
     folder = F.array_join(F.slice("_parts", F.lit(1), depth), "/")
     order = F.struct((-F.col("_own.cosine")).alias("far"), path.alias("path"), F.col("_own.license").alias("license"))
