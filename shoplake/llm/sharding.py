@@ -21,7 +21,7 @@ from shoplake.session import new_run_dir
 POSITION_BITS, TIE_BITS, DIGIT_BITS = 16, 23, 13
 KEY_BITS = POSITION_BITS + TIE_BITS
 # Rows numbered by one task, on average.
-SLOT_GROUP_ROWS = 5_000
+SLOT_GROUP_ROWS = 2_000
 
 
 @dataclass
@@ -118,7 +118,7 @@ def kd_shards(docs: DataFrame, dimensions: list[str], target_bytes: int | None =
     shard = F.lit(numbers)[F.col("_part")]
 
     # Slots: tasks number groups of bounded size, which start where the groups before them end.
-    groups = max(1, total["rows"] // (count * SLOT_GROUP_ROWS))
+    groups = total["rows"] // (count * SLOT_GROUP_ROWS) + 1
     group = F.pmod("_tie", F.lit(groups)).cast("int")
     by_group = Window.partitionBy("shard").orderBy("_group")
     starts = (rows.groupBy(shard.alias("shard"), group.alias("_group")).agg(F.count("*").alias("_rows"))
