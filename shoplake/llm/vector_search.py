@@ -3,7 +3,7 @@
 Every vector is rotated at random and reduced to the signs of its components, packed to one
 bit each, with two scalars that correct the estimate: its length and how well the signs
 follow it. The estimated inner product has a known error bound, so each query reranks exactly
-those vectors whose upper bound reaches the lower bound of its k-th best. Queries and
+those vectors whose upper bound reaches the k-th best score known so far. Queries and
 candidates meet in cells of bounded size.
 """
 
@@ -15,34 +15,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NEIGHBOURS = 20
+# Code bits per dimension: more bits narrow the error bound, so fewer vectors are reranked.
+CODE_BITS = 8
 # Half width of the error bound in standard deviations of the estimate.
-BOUND_WIDTH = 3.0
+BOUND_WIDTH = 2.5
 CELL_CANDIDATES, CELL_QUERIES = 16_384, 8_192
 # Queries estimated at once within a task.
 SLICE = 128
 
 
-def rotation(size: int) -> np.ndarray:
-    """A random orthogonal matrix, the same in every task."""
-    return np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))[0].astype("float32")
+def rotation(size: int, bits: int) -> np.ndarray:
+    """A random rotation into ``bits`` dimensions, which keeps inner products; the same in
+    every task."""
+    return np.linalg.qr(np.random.default_rng(size).normal(size=(bits, size)))[0].T.astype("float32")
 
 
 def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed sign bits, lengths, and the inner product of each unit vector with its code."""
     lengths = np.linalg.norm(vectors, axis=1)
     turned = (vectors / lengths[:, None]).astype("float32") @ turn
-    agreement = np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
-    return np.packbits(turned > 0, axis=1), lengths, agreement
+    return np.packbits(turned > 0, axis=1), lengths, np.abs(turned).sum(axis=1) / np.sqrt(turn.shape[1])
 
 
-def estimate(queries: np.ndarray, codes: np.ndarray, lengths: np.ndarray, agreement: np.ndarray,
-             turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner products (queries by rows) and the half width of their error bounds."""
-    size = queries.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=size).astype("float32") * 2 - 1
-    found = (queries.astype("float32") @ turn) @ (signs * (lengths / agreement / np.sqrt(size))[:, None].astype("float32")).T
-    spread = lengths * np.sqrt(np.maximum(1 - agreement ** 2, 0)) / agreement / np.sqrt(max(size - 1, 1))
-    return found, BOUND_WIDTH * np.linalg.norm(queries, axis=1)[:, None] * spread[None, :]
+class Codes:
+    """Estimates inner products with a block of vectors from their codes."""
+
+    def __init__(self, vectors: np.ndarray):
+        size = vectors.shape[1]
+        bits = CODE_BITS * size
+        self.turn = rotation(size, bits)
+        codes, lengths, agreement = encode(vectors, self.turn)
+        signs = np.unpackbits(codes, axis=1, count=bits).astype("float32") * 2 - 1
+        self.signs = (signs * (lengths / agreement / np.sqrt(bits)).astype("float32")[:, None]).T
+        spread = lengths * np.sqrt(np.maximum(1 - agreement ** 2, 0)) / agreement / np.sqrt(max(bits - 1, 1))
+        self.bound = (BOUND_WIDTH * spread).astype("float32")
+
+    def estimate(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated inner products (queries by rows) and the upper bounds of the true ones."""
+        found = (queries.astype("float32") @ self.turn) @ self.signs
+        return found, found + np.linalg.norm(queries, axis=1).astype("float32")[:, None] * self.bound
 
 
 def best_of_cell(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
@@ -55,18 +66,20 @@ def best_of_cell(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     rank = np.arange(len(order)) - np.searchsorted(kinds, kinds)
     order = order[rank <= k]
     ids, vectors = ids[order], vectors[order]
-    turn = rotation(vectors.shape[1])
-    codes = encode(vectors, turn)
-    best = []
+    codes, best = Codes(vectors), []
+    # One more than k, because the query itself may be among the candidates.
+    most = min(k + 1, len(ids))
     for at in range(0, len(queries), SLICE):
-        found, error = estimate(queries[at:at + SLICE], *codes, turn)
-        # One place more than k, because the query itself may be among the candidates.
-        place = len(ids) - min(k + 1, len(ids))
-        least = np.partition(found - error, place, axis=1)[:, place]
-        chosen = found + error >= least[:, None]
+        found, upper = codes.estimate(queries[at:at + SLICE])
+        likely = np.argpartition(found, len(ids) - most, axis=1)[:, len(ids) - most:]
         for i, own in enumerate(query_ids[at:at + SLICE]):
-            near = np.flatnonzero(chosen[i] & (ids != own))
-            scores = (vectors[near] * queries[at + i]).sum(axis=1)
+            query = queries[at + i]
+            # The exact scores of the best estimates set the mark that an upper bound must reach.
+            mark = (vectors[likely[i]] * query).sum(axis=1).min()
+            near = np.flatnonzero(upper[i] >= mark - 1e-5 * abs(mark))
+            near = np.union1d(near, likely[i])
+            near = near[ids[near] != own]
+            scores = (vectors[near] * query).sum(axis=1)
             first = np.lexsort((ids[near], -scores))[:k]
             best.append((int(own), ids[near][first].tolist(), scores[first].tolist()))
     return best
