@@ -126,11 +126,12 @@ def file_licenses(files: DataFrame, repository_column: str = "repository", path_
     above its own, whose path ``inherited_from`` names. Among several licence files of one
     directory the nearest to its template wins, then the first by name. Files without either,
     and files without a path or repository and a notice, have a null licence. Repeated rows are
-    treated alike.
+    treated alike. Columns with the names of the three new ones are replaced.
     """
     slash = F.lit("/")
     path = F.regexp_replace(F.col(path_column), "^/+", "")
-    own = files.select(*[c for c in files.columns if c != text_column],
+    kept = [c for c in files.columns if c not in (text_column, "license", "cosine", "inherited_from")]
+    own = files.select(*kept,
                        notice(F.col(text_column), templates, min_cosine).alias("_own"), F.split(path, slash).alias("_parts"))
     # The texts are scanned once; three steps below read the small table that this leaves.
     stored = new_run_dir(files.sparkSession, "license-notices")
@@ -151,6 +152,6 @@ def file_licenses(files: DataFrame, repository_column: str = "repository", path_
     lacking = F.col("_own.license").isNull()
     inherits = lacking & (F.col(repository_column) == F.col("_repository")) & (F.col("_within") == F.col("_below"))
     return (own.withColumn("_within", folder).join(handed, inherits, "left")
-            .select(*[own[c] for c in files.columns if c != text_column],
+            .select(*[own[c] for c in kept],
                     F.coalesce("_own.license", "_grant.license").alias("license"), F.col("_own.cosine").alias("cosine"),
                     F.col("_grant.path").alias("inherited_from")))

@@ -95,7 +95,8 @@ def kd_shards(docs: DataFrame, dimensions: list[str], target_bytes: int | None =
 
     Give either the number of shards or the bytes a shard should have. Sizes differ by about a
     document per level of the tree. Null metadata sorts first, null texts weigh one byte, and
-    rows equal in id and text share a shard. An empty table stays empty.
+    rows equal in id and text share a shard. An empty table stays empty. Columns named
+    ``shard`` or ``slot`` are replaced.
     """
     tie = F.shiftright(F.xxhash64(id_column, text_column), 64 - TIE_BITS) + (1 << (TIE_BITS - 1))
     keys = F.array(*[F.shiftleft(p, TIE_BITS) + tie for p in _positions(docs, dimensions)])
@@ -126,4 +127,4 @@ def kd_shards(docs: DataFrame, dimensions: list[str], target_bytes: int | None =
     numbered = placed.withColumns({"shard": shard, "_group": group}).withColumn(
         "_slot", F.row_number().over(Window.partitionBy("shard", "_group").orderBy("_tie")))
     return (numbered.join(starts, ["shard", "_group"]).withColumn("slot", F.col("_start") + F.col("_slot") - 1)
-            .select(*docs.columns, "shard", "slot"))
+            .select(*[c for c in docs.columns if c.lower() not in ("shard", "slot")], "shard", "slot"))
