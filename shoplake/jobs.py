@@ -2,8 +2,8 @@
 
 ``tables_dir`` is a folder of feed tables (``shop_customers.parquet`` ...). Each job
 builds a :class:`~shoplake.plans.lake.ShopLake` over it and returns a lazy
-DataFrame; nothing is collected. The run date defaults to the day after the newest
-landed file (see ``landing_close``).
+DataFrame; nothing is collected. Each call lists the folder anew, so newly landed files
+count at once. ``as_of`` is the date that ages, windows and periods are reckoned from.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from shoplake.plans import operations as O
 from shoplake.plans import policy as P
 from shoplake.plans import refresh as R
 from shoplake.plans import support as C
-from shoplake.plans.lake import ShopLake
-from shoplake.session import new_run_dir
+from shoplake.plans.lake import REPORT_DATE, ShopLake
+from shoplake.session import new_run_dir, shared_work_dir
 from shoplake.sources.feeds import FEEDS
 from shoplake.sources.landing import export_landing
 from shoplake.sources.tables import read_feed_table
@@ -56,16 +56,16 @@ SILVER_COLUMNS = {
 
 
 def _silver(name: str):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return conform(ShopLake.shared(spark, tables_dir).silver(name), SILVER_COLUMNS[name])
+    def job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+        return conform(ShopLake(spark, tables_dir, as_of).silver(name), SILVER_COLUMNS[name])
     job.__name__ = f"silver_{name}_job"
     job.__doc__ = f"Silver {name}: {getattr(S, f'silver_{name}').__doc__.strip().splitlines()[0]}"
     return job
 
 
 def _gold(name: str):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return ShopLake.shared(spark, tables_dir).gold(name)
+    def job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+        return ShopLake(spark, tables_dir, as_of).gold(name)
     job.__name__ = f"{name}_job"
     job.__doc__ = f"Gold {name}: {' '.join(getattr(G, name).__doc__.strip().split())}"
     return job
@@ -91,85 +91,96 @@ abuse_signals_job = _gold("abuse_signals")
 
 # --- metric views --------------------------------------------------------------------
 
-def order_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_metrics_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Order metric view by order month, channel and status."""
-    return M.order_metrics(ShopLake.shared(spark, tables_dir).gold("customer_orders"))
+    return M.order_metrics(ShopLake(spark, tables_dir, as_of).gold("customer_orders"))
 
 
-def return_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def return_metrics_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Return metric view by request month, category and reason."""
-    return M.return_metrics(ShopLake.shared(spark, tables_dir).gold("customer_returns"))
+    return M.return_metrics(ShopLake(spark, tables_dir, as_of).gold("customer_returns"))
 
 
-def invoice_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def invoice_metrics_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Invoice metric view by invoice month, category and overdue flag."""
-    return M.invoice_metrics(ShopLake.shared(spark, tables_dir).gold("invoice_details"))
+    return M.invoice_metrics(ShopLake(spark, tables_dir, as_of).gold("invoice_details"))
 
 
-def policy_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def policy_metrics_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Policy metric view by category and request month."""
-    return M.policy_metrics(ShopLake.shared(spark, tables_dir).gold("return_analysis"))
+    return M.policy_metrics(ShopLake(spark, tables_dir, as_of).gold("return_analysis"))
 
 
-def order_metrics_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_metrics_approx_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Monthly approximate distinct orders and customers with exact revenue."""
-    return M.order_metrics_approx(ShopLake.shared(spark, tables_dir).gold("customer_orders"))
+    return M.order_metrics_approx(ShopLake(spark, tables_dir, as_of).gold("customer_orders"))
+
+
+METRIC_VIEWS = {"order_metrics": (M.ORDER_METRICS, "customer_orders"), "return_metrics": (M.RETURN_METRICS, "customer_returns"),
+                "invoice_metrics": (M.INVOICE_METRICS, "invoice_details"), "policy_metrics": (M.POLICY_METRICS, "return_analysis")}
+
+
+def metric_job(spark: SparkSession, tables_dir: str, view: str, dimensions: list[str],
+               measures: list[str] | None = None, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Any measures of a metric view (all by default) by any of its dimensions."""
+    metrics, source = METRIC_VIEWS[view]
+    return metrics.query(ShopLake(spark, tables_dir, as_of).gold(source), dimensions, measures)
 
 
 # --- customer support ------------------------------------------------------------------
 
-def recent_orders_job(spark: SparkSession, tables_dir: str, months: int = 6) -> DataFrame:
+def recent_orders_job(spark: SparkSession, tables_dir: str, months: int = 6, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Every customer's orders of the last ``months`` months before the run date."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return C.recent_orders(lake.gold("customer_orders"), lake.as_of, months)
 
 
-def last_order_return_check_job(spark: SparkSession, tables_dir: str, term: str = "kettle") -> DataFrame:
+def last_order_return_check_job(spark: SparkSession, tables_dir: str, term: str = "kettle", as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """"Can I return the <term> from my last order?" answered for every customer."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return C.last_order_return_check(lake.silver("orders"), lake.gold("return_eligibility"), term)
 
 
-def return_status_lookup_job(spark: SparkSession, tables_dir: str, status: str | None = "rejected") -> DataFrame:
+def return_status_lookup_job(spark: SparkSession, tables_dir: str, status: str | None = "rejected", as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Status text, reason and return-parcel tracking of every return in ``status``."""
-    return C.return_status_lookup(ShopLake.shared(spark, tables_dir).gold("customer_returns"), status=status)
+    return C.return_status_lookup(ShopLake(spark, tables_dir, as_of).gold("customer_returns"), status=status)
 
 
-def refund_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refund_lookup_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Refund amount, method, status and timeline message of every return."""
-    return C.refund_lookup(ShopLake.shared(spark, tables_dir).gold("refund_status"))
+    return C.refund_lookup(ShopLake(spark, tables_dir, as_of).gold("refund_status"))
 
 
-def invoice_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def invoice_lookup_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Invoice lines by normalised invoice number, for every invoice."""
-    return C.invoice_lookup(ShopLake.shared(spark, tables_dir).gold("invoice_details"))
+    return C.invoice_lookup(ShopLake(spark, tables_dir, as_of).gold("invoice_details"))
 
 
-def payment_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_lookup_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Payment state of every order."""
-    return C.payment_lookup(ShopLake.shared(spark, tables_dir).gold("customer_orders"))
+    return C.payment_lookup(ShopLake(spark, tables_dir, as_of).gold("customer_orders"))
 
 
-def eligible_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def eligible_items_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """"Which of my items are still eligible for return?" for every customer."""
-    return C.eligible_items(ShopLake.shared(spark, tables_dir).gold("return_eligibility"))
+    return C.eligible_items(ShopLake(spark, tables_dir, as_of).gold("return_eligibility"))
 
 
-def monthly_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_spend_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Spend per customer in the last complete month before the run date."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return C.monthly_spend(lake.gold("customer_orders"), add_months(month_start(lake.as_of), -1))
 
 
 def invoices_in_range_job(spark: SparkSession, tables_dir: str, start: dt.datetime = dt.datetime(2026, 1, 1),
-                          end: dt.datetime = dt.datetime(2026, 2, 1)) -> DataFrame:
+                          end: dt.datetime = dt.datetime(2026, 2, 1), as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Every customer's invoices dated in ``[start, end)`` (by default January 2026)."""
-    return C.invoices_in_range(ShopLake.shared(spark, tables_dir).gold("customer_orders"), start, end)
+    return C.invoices_in_range(ShopLake(spark, tables_dir, as_of).gold("customer_orders"), start, end)
 
 
-def returned_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def returned_products_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Products each customer returned, with return counts."""
-    return C.returned_products(ShopLake.shared(spark, tables_dir).gold("customer_returns"))
+    return C.returned_products(ShopLake(spark, tables_dir, as_of).gold("customer_returns"))
 
 
 # --- return-policy analytics -------------------------------------------------------------
@@ -178,68 +189,68 @@ def _rate_inputs(lake: ShopLake):
     return lake.silver("orders"), lake.silver("order_items"), lake.silver("products"), lake.silver("returns")
 
 
-def return_rate_by_category_job(spark: SparkSession, tables_dir: str, months: int = 6) -> DataFrame:
+def return_rate_by_category_job(spark: SparkSession, tables_dir: str, months: int = 6, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """True return rate per category over the ``months`` complete months before the run month."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     end = month_start(lake.as_of)
     return P.return_rate_by_category(*_rate_inputs(lake), add_months(end, -months), end)
 
 
-def refund_cost_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refund_cost_ranking_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Categories ranked by refund cost."""
-    return P.refund_cost_ranking(ShopLake.shared(spark, tables_dir).gold("return_analysis"))
+    return P.refund_cost_ranking(ShopLake(spark, tables_dir, as_of).gold("return_analysis"))
 
 
-def defect_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def defect_trend_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Defective and all returns per month."""
-    return P.defect_trend(ShopLake.shared(spark, tables_dir).gold("return_analysis"))
+    return P.defect_trend(ShopLake(spark, tables_dir, as_of).gold("return_analysis"))
 
 
-def reason_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reason_share_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Each return reason's share of all returns."""
-    return P.reason_share(ShopLake.shared(spark, tables_dir).gold("customer_returns"))
+    return P.reason_share(ShopLake(spark, tables_dir, as_of).gold("customer_returns"))
 
 
-def brand_return_rate_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def brand_return_rate_job(spark: SparkSession, tables_dir: str, k: int = 10, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Top ``k`` brands by true return rate."""
-    return P.brand_return_rate(*_rate_inputs(ShopLake.shared(spark, tables_dir)), k)
+    return P.brand_return_rate(*_rate_inputs(ShopLake(spark, tables_dir, as_of)), k)
 
 
-def risk_level_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def risk_level_counts_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Flagged customers per risk tier."""
-    return P.risk_level_counts(ShopLake.shared(spark, tables_dir).gold("abuse_signals"))
+    return P.risk_level_counts(ShopLake(spark, tables_dir, as_of).gold("abuse_signals"))
 
 
-def processing_time_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def processing_time_by_category_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Mean processing days per category."""
-    return P.processing_time_by_category(ShopLake.shared(spark, tables_dir).gold("customer_returns"))
+    return P.processing_time_by_category(ShopLake(spark, tables_dir, as_of).gold("customer_returns"))
 
 
-def rejection_trend_job(spark: SparkSession, tables_dir: str, months: int = 6) -> DataFrame:
+def rejection_trend_job(spark: SparkSession, tables_dir: str, months: int = 6, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Monthly rejection rate over the ``months`` complete months before the run month."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return P.rejection_trend(lake.gold("customer_returns"), lake.as_of, months)
 
 
-def window_tightening_candidates_job(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+def window_tightening_candidates_job(spark: SparkSession, tables_dir: str, days: int = 14, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """What a ``days``-day return window would have excluded, per category."""
-    return P.window_tightening_candidates(*_rate_inputs(ShopLake.shared(spark, tables_dir)), days)
+    return P.window_tightening_candidates(*_rate_inputs(ShopLake(spark, tables_dir, as_of)), days)
 
 
 def reason_comparison_job(spark: SparkSession, tables_dir: str,
-                          categories: tuple[str, ...] = ("Electronics", "Apparel")) -> DataFrame:
+                          categories: tuple[str, ...] = ("Electronics", "Apparel"), as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Return reasons side by side for the chosen categories."""
-    return P.reason_comparison(ShopLake.shared(spark, tables_dir).gold("customer_returns"), list(categories))
+    return P.reason_comparison(ShopLake(spark, tables_dir, as_of).gold("customer_returns"), list(categories))
 
 
-def top_refund_customers_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_refund_customers_job(spark: SparkSession, tables_dir: str, k: int = 10, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """The ``k`` customers with the highest refunds."""
-    return P.top_refund_customers(ShopLake.shared(spark, tables_dir).gold("customer_returns"), k)
+    return P.top_refund_customers(ShopLake(spark, tables_dir, as_of).gold("customer_returns"), k)
 
 
-def defect_rate_by_brand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def defect_rate_by_brand_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Defective share per brand with an overall row."""
-    return P.defect_rate_by_brand(ShopLake.shared(spark, tables_dir).gold("return_analysis"))
+    return P.defect_rate_by_brand(ShopLake(spark, tables_dir, as_of).gold("return_analysis"))
 
 
 # --- analyst lookups and report ----------------------------------------------------------
@@ -248,152 +259,165 @@ def _policy(lake: ShopLake) -> DataFrame:
     return conform(lake.bronze("return_policy"), A.POLICY_COLUMNS)
 
 
-def get_return_analysis_job(spark: SparkSession, tables_dir: str, category: str = "Apparel") -> DataFrame:
+def get_return_analysis_job(spark: SparkSession, tables_dir: str, category: str = "Apparel", as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """One category's return analysis, newest month first."""
-    return A.get_return_analysis(ShopLake.shared(spark, tables_dir).gold("return_analysis"), category)
+    return A.get_return_analysis(ShopLake(spark, tables_dir, as_of).gold("return_analysis"), category)
 
 
-def get_abuse_signals_job(spark: SparkSession, tables_dir: str, category: str = "Apparel") -> DataFrame:
+def get_abuse_signals_job(spark: SparkSession, tables_dir: str, category: str = "Apparel", as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Top 20 customers by return rate whose most returned category is ``category``."""
-    return A.get_abuse_signals(abuse_profile_job(spark, tables_dir), category)
+    return A.get_abuse_signals(abuse_profile_job(spark, tables_dir, as_of), category)
 
 
-def get_current_policy_job(spark: SparkSession, tables_dir: str, category: str = "Garden") -> DataFrame:
+def get_current_policy_job(spark: SparkSession, tables_dir: str, category: str = "Garden", as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """The policy rows of one category."""
-    return A.get_current_policy(_policy(ShopLake.shared(spark, tables_dir)), category)
+    return A.get_current_policy(_policy(ShopLake(spark, tables_dir, as_of)), category)
 
 
-def log_policy_proposals_job(spark: SparkSession, tables_dir: str, proposed_window: int = 14) -> DataFrame:
+def log_policy_proposals_job(spark: SparkSession, tables_dir: str, proposed_window: int = 14,
+                             history: str | None = None, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Propose a ``proposed_window``-day window for every category returned more than
-    overall, append the proposals to a new history table in the shared work folder and
-    return the history."""
-    lake = ShopLake.shared(spark, tables_dir)
+    overall, append the proposals to the table at ``history`` (by default ``policy-history``
+    in the shared work folder) and return the whole history."""
+    lake = ShopLake(spark, tables_dir, as_of)
     candidates = P.window_tightening_candidates(*_rate_inputs(lake), proposed_window)
     drafts = A.window_proposals(candidates, proposed_window, "return-policy analytics")
-    return A.log_policy_proposals(drafts, _policy(lake), new_run_dir(spark, "policy-history"), lake.as_of)
+    return A.log_policy_proposals(drafts, _policy(lake), history or f"{shared_work_dir(spark)}/policy-history", lake.as_of)
 
 
-def category_return_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_return_trend_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Monthly true return rate per category for the six months before the run month."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return I.category_return_trend(*_rate_inputs(lake), lake.as_of)
 
 
-def top_reasons_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def top_reasons_job(spark: SparkSession, tables_dir: str, k: int = 3, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Top ``k`` reasons per category."""
-    return I.top_reasons(ShopLake.shared(spark, tables_dir).gold("customer_returns"), k)
+    return I.top_reasons(ShopLake(spark, tables_dir, as_of).gold("customer_returns"), k)
 
 
-def refund_cost_qoq_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refund_cost_qoq_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Refund cost per category, last complete quarter against the one before."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return I.refund_cost_qoq(lake.gold("customer_returns"), lake.as_of)
 
 
-def abuse_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def abuse_exposure_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """High-risk customers' share of refund cost per category."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return I.abuse_exposure(lake.gold("customer_returns"), lake.gold("abuse_signals"))
 
 
-def deadline_clustering_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deadline_clustering_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Days to request and requests in the window's last three days, per category."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return I.deadline_clustering(lake.silver("returns"), lake.silver("orders"), lake.silver("products"))
 
 
-def category_vs_overall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_vs_overall_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Category true return rate against the overall rate."""
-    return P.category_vs_overall(*_rate_inputs(ShopLake.shared(spark, tables_dir)))
+    return P.category_vs_overall(*_rate_inputs(ShopLake(spark, tables_dir, as_of)))
 
 
-def category_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_report_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """The numeric part of the analyst's report, one row per category."""
-    lake = ShopLake.shared(spark, tables_dir)
-    return I.category_report(*_rate_inputs(lake), lake.gold("customer_returns"), lake.gold("abuse_signals"),
-                             _policy(lake), lake.as_of)
+    lake = ShopLake(spark, tables_dir, as_of)
+    # Many sections share these tables; each is built once and read back.
+    root = new_run_dir(spark, "category-report")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    silver = {n: stored(n, lake.silver(n)) for n in ("customers", "products", "orders", "order_items", "returns", "shipping")}
+    shared = ShopLake.from_silver(spark, silver, as_of)
+    return I.category_report(*_rate_inputs(shared), stored("customer_returns", shared.gold("customer_returns")),
+                             shared.gold("abuse_signals"), _policy(lake), as_of)
 
 
 # --- extended views ------------------------------------------------------------------------
 
-def order_line_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_line_items_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Orders with their lines as a nested list."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return X.order_line_items(lake.silver("orders"), lake.silver("order_items"), lake.bronze("products"))
 
 
-def policy_eligibility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def policy_eligibility_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Return eligibility under the return policy."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return X.policy_eligibility(lake.silver("customers"), lake.silver("orders"), lake.silver("order_items"),
                                 lake.products(), lake.silver("returns"), _policy(lake))
 
 
-def policy_return_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def policy_return_analysis_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Return analysis keyed by the category policy."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return X.policy_return_analysis(lake.silver("returns"), lake.silver("orders"), lake.silver("order_items"),
                                     lake.products(), _policy(lake))
 
 
-def abuse_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def abuse_profile_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Abuse signals with fast-request counters and returned categories."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return X.abuse_profile(lake.silver("customers"), lake.silver("orders"), lake.silver("returns"),
                            lake.bronze("products"))
 
 
-def label_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_lookup_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Reason labels from the policy feed's default rows."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return X.label_lookup(lake.silver("returns"), _policy(lake))
 
 
-def format_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def format_checks_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Email and invoice-number format violations."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return X.format_checks(lake.silver("customers"), lake.silver("invoices"))
 
 
-def payment_timing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_timing_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Days from invoice to payment and since payment."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return X.payment_timing(lake.silver("payments"), lake.silver("invoices"), lake.as_of)
 
 
-def transit_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transit_days_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Days each parcel has been under way."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return X.transit_days(lake.silver("shipping"), lake.silver("orders"), lake.silver("returns"))
 
 
-def invoice_total_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def invoice_total_check_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Invoices whose total disagrees with subtotal + tax + shipping."""
-    return X.invoice_total_check(ShopLake.shared(spark, tables_dir).silver("invoices"))
+    return X.invoice_total_check(ShopLake(spark, tables_dir, as_of).silver("invoices"))
 
 
-def format_for_display_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def format_for_display_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Order history formatted for people."""
-    return X.format_for_display(ShopLake.shared(spark, tables_dir).gold("customer_orders"))
+    return X.format_for_display(ShopLake(spark, tables_dir, as_of).gold("customer_orders"))
 
 
 # --- refresh and quality ----------------------------------------------------------------
 
-def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_report_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Rows per layer and violations per named silver rule."""
-    return R.quality_report(ShopLake.shared(spark, tables_dir))
+    return R.quality_report(ShopLake(spark, tables_dir, as_of))
 
 
-def silver_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_refresh_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Rebuild the eight silver tables (in a new folder of the shared work folder), bucketed
     by join key into as many buckets as the session has shuffle partitions."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return R.silver_refresh(ShopLake.shared(spark, tables_dir), new_run_dir(spark, "silver"), buckets)
+    return R.silver_refresh(ShopLake(spark, tables_dir, as_of), new_run_dir(spark, "silver"), buckets)
 
 
-def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the seven gold tables (in a new folder of the shared work folder)."""
-    return R.gold_refresh(ShopLake.shared(spark, tables_dir), new_run_dir(spark, "gold"))
+def gold_refresh_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Rebuild the seven gold tables (in a new folder of the shared work folder) from silver
+    tables that are refreshed and stored first."""
+    silver_refresh_job(spark, tables_dir, as_of)
+    stored = {name: spark.table(f"shop_silver.{name}") for name in S.SILVER_TABLES}
+    return R.gold_refresh(ShopLake.from_silver(spark, stored, as_of), new_run_dir(spark, "gold"))
 
 
 def export_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,12 +428,12 @@ def export_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- operations --------------------------------------------------------------------------
 
-def carrier_delay_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def carrier_delay_rates_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Delayed share of parcels per carrier and parcel kind (by each parcel's newest event)."""
-    return O.carrier_delay_rates(ShopLake.shared(spark, tables_dir).silver("shipping"))
+    return O.carrier_delay_rates(ShopLake(spark, tables_dir, as_of).silver("shipping"))
 
 
-def late_landing_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_landing_report_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """Rows landing more than a day after their event, per timed feed and landing month."""
-    lake = ShopLake.shared(spark, tables_dir)
+    lake = ShopLake(spark, tables_dir, as_of)
     return O.late_landing_report({f: lake.bronze(f) for f in O.EVENT_TIME})

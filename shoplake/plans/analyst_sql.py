@@ -1,12 +1,8 @@
 """Analyst lookups restated in DuckDB SQL (category Apparel, or Garden for the policy)."""
 
 from shoplake.plans.extended_sql import ABUSE_PROFILE_SQL
-from shoplake.plans.gold_sql import GOLD_CTES
+from shoplake.plans.silver_sql import SILVER_CTES
 
-GET_RETURN_ANALYSIS_SQL = GOLD_CTES + """
-SELECT product_category, brand, current_return_window, total_returns, total_orders_in_category, return_rate_pct,
-       total_refund_cost, rejection_rate_pct, return_month
-FROM g_return_analysis WHERE product_category = 'Apparel' ORDER BY return_month DESC"""
 
 GET_ABUSE_SIGNALS_SQL = f"""
 SELECT customer_id, customer_name, total_returns, total_orders, personal_return_rate_pct, abuse_risk_level,
@@ -15,7 +11,7 @@ SELECT customer_id, customer_name, total_returns, total_orders, personal_return_
 FROM ({ABUSE_PROFILE_SQL}) ap WHERE most_returned_category = 'Apparel'
 ORDER BY rank_no LIMIT 20"""
 
-GET_CURRENT_POLICY_SQL = GOLD_CTES + """
+GET_CURRENT_POLICY_SQL = SILVER_CTES + """
 SELECT product_category, return_window_days, restocking_fee_pct, conditions_text, is_final_sale, reason_code,
        reason_label
 FROM b_return_policy WHERE product_category = 'Garden'"""

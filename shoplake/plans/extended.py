@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from shoplake.functions.numeric import mean_of_ints, percent
 from shoplake.functions.text import REASON_COUNTERS
 from shoplake.operators.conform import conform
-from shoplake.operators.joins import dimension
 from shoplake.operators.latest import latest_per_key
 from shoplake.operators.quality import Rule, violation_counts
 from shoplake.plans.gold import days_left, reason_counters, risk_tier, sold_lines
@@ -40,7 +39,7 @@ def order_line_items(orders: DataFrame, items: DataFrame, bronze_products: DataF
     sorted list with product facts from the newest product row.
 
     Lines are collected per order (an order has a bounded number of lines)."""
-    prod = dimension(newest_products(bronze_products), bounded_by=bronze_products)
+    prod = newest_products(bronze_products)
     lines = items.join(prod, "product_id", "left").select(
         "order_id", "line_total",
         F.struct("order_item_id", "product_name", "category", "quantity", "unit_price", "discount_amount",
@@ -68,9 +67,9 @@ def category_policy(policy: DataFrame) -> DataFrame:
                             ["return_window_days", "restocking_fee_pct", "is_final_sale", "conditions_text",
                              "reason_code", "reason_label"],
                             payload=["return_window_days", "restocking_fee_pct", "is_final_sale", "conditions_text"])
-    return dimension(chosen.select(_c("product_category").alias("category"),
+    return (chosen.select(_c("product_category").alias("category"),
                                    _c("return_window_days").alias("policy_window"), "restocking_fee_pct",
-                                   "is_final_sale", "conditions_text"), bounded_by=policy)
+                                   "is_final_sale", "conditions_text"))
 
 
 def policy_eligibility(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame,
@@ -135,8 +134,7 @@ def abuse_profile(customers: DataFrame, orders: DataFrame, returns: DataFrame, b
     the most returned category. Rows are orders with their returns, each joined to
     every landed product row of the returned product; all measures are taken over
     those rows and combined per customer before the customer join."""
-    prod = dimension(bronze_products.filter(_c("product_id").isNotNull()).select("product_id", "category"),
-                     bounded_by=bronze_products)
+    prod = bronze_products.filter(_c("product_id").isNotNull()).select("product_id", "category")
     rows = orders.select("order_id", "customer_id", "days_since_order").join(
         returns.select("order_id", "return_id", "refund_amount", "return_reason", "return_status", "product_id",
                        "days_in_process"), "order_id", "left").join(prod, "product_id", "left")
@@ -165,14 +163,14 @@ def label_lookup(returns: DataFrame, policy: DataFrame) -> DataFrame:
 
     Category rows are ignored because they reuse codes with unrelated labels; one
     label per code keeps every return row single."""
-    labels = dimension(policy.filter((_c("product_category") == "ALL") & _c("reason_code").isNotNull())
-                       .groupBy("reason_code").agg(F.max("reason_label").alias("_label")), bounded_by=policy)
+    labels = (policy.filter((_c("product_category") == "ALL") & _c("reason_code").isNotNull())
+                       .groupBy("reason_code").agg(F.max("reason_label").alias("_label")))
     j = returns.join(labels, returns["return_reason"] == labels["reason_code"], "left")
     return j.select("return_id", "return_reason", F.coalesce(_c("_label"), _c("return_reason")).alias("reason_label"))
 
 
-EMAIL_FORMAT = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
-INVOICE_NUMBER_FORMAT = r"^INV-[0-9]{4}-[0-9]+$"
+EMAIL_FORMAT = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
+INVOICE_NUMBER_FORMAT = r"^INV-[0-9]{4}-[0-9]+\z"
 
 
 def format_checks(customers: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Extended operators restated in DuckDB SQL over the feed tables."""
 
-from shoplake.plans.gold_sql import GOLD_CTES
+from shoplake.plans.silver_sql import SILVER_CTES
 from shoplake.plans.sql_rounding import cents, pct, ratio
 
 _NEWEST_PRODUCT = """
@@ -10,7 +10,7 @@ newest_product AS (
            product_name DESC NULLS LAST, category DESC NULLS LAST, sku DESC NULLS LAST) AS rn
     FROM b_products WHERE product_id IS NOT NULL) t WHERE rn = 1)"""
 
-ORDER_LINE_ITEMS_SQL = GOLD_CTES + "," + _NEWEST_PRODUCT + """,
+ORDER_LINE_ITEMS_SQL = SILVER_CTES + "," + _NEWEST_PRODUCT + """,
 lines AS (SELECT oi.*, p.product_name, p.category, p.sku FROM s_order_items oi
           LEFT JOIN newest_product p ON p.product_id = oi.product_id),
 per_order AS (
@@ -34,7 +34,7 @@ pol AS (
              reason_code DESC NULLS LAST, reason_label DESC NULLS LAST) AS rn
     FROM b_return_policy WHERE product_category IS NOT NULL) t WHERE rn = 1)"""
 
-POLICY_ELIGIBILITY_SQL = GOLD_CTES + "," + _POLICY + f""",
+POLICY_ELIGIBILITY_SQL = SILVER_CTES + "," + _POLICY + f""",
 filed AS (SELECT DISTINCT order_item_id FROM s_returns WHERE return_status <> 'rejected' AND order_item_id IS NOT NULL),
 base AS (
   SELECT c.customer_id, o.order_id, oi.order_item_id, oi.product_id, p.category, o.days_since_order,
@@ -59,7 +59,7 @@ SELECT customer_id, order_id, order_item_id, product_id, category, days_since_or
             AS DECIMAL(12,2)) AS estimated_refund_amount
 FROM verdict"""
 
-POLICY_RETURN_ANALYSIS_SQL = GOLD_CTES + "," + _POLICY + f""",
+POLICY_RETURN_ANALYSIS_SQL = SILVER_CTES + "," + _POLICY + f""",
 j AS (
   SELECT r.*, o.order_date, p.category, pol.policy_window, pol.restocking_fee_pct, pol.is_final_sale
   FROM s_returns r JOIN s_orders o ON r.order_id = o.order_id
@@ -81,7 +81,7 @@ SELECT category AS product_category, policy_window, restocking_fee_pct, is_final
        {pct("count(*) FILTER (WHERE return_status = 'rejected')", "count(*)")} AS rejection_rate_pct
 FROM j GROUP BY ALL"""
 
-ABUSE_PROFILE_SQL = GOLD_CTES + f""",
+ABUSE_PROFILE_SQL = SILVER_CTES + f""",
 rows_ AS (
   SELECT o.customer_id, o.order_id, o.days_since_order, r.return_id, r.refund_amount, r.return_reason,
          r.return_status, r.days_in_process, p.category
@@ -109,13 +109,13 @@ SELECT c.customer_id, c.customer_name, c.loyalty_tier, c.signup_date, a.total_re
        m.category AS most_returned_category
 FROM agg a JOIN s_customers c ON c.customer_id = a.customer_id LEFT JOIN modes m ON m.customer_id = a.customer_id"""
 
-LABEL_LOOKUP_SQL = GOLD_CTES + """,
+LABEL_LOOKUP_SQL = SILVER_CTES + """,
 labels AS (SELECT reason_code, max(reason_label) AS label FROM b_return_policy
            WHERE product_category = 'ALL' AND reason_code IS NOT NULL GROUP BY reason_code)
 SELECT r.return_id, r.return_reason, coalesce(l.label, r.return_reason) AS reason_label
 FROM s_returns r LEFT JOIN labels l ON l.reason_code = r.return_reason"""
 
-FORMAT_CHECKS_SQL = GOLD_CTES + r""",
+FORMAT_CHECKS_SQL = SILVER_CTES + r""",
 checks AS (
   SELECT 'valid_email_format' AS rule, count(*) AS checked,
          count(*) FILTER (WHERE NOT coalesce(regexp_full_match(email, '[^@\s]+@[^@\s]+\.[^@\s]+'), false))
@@ -127,14 +127,14 @@ checks AS (
   FROM s_invoices)
 SELECT rule, checked, violations, checked - violations AS passing FROM checks"""
 
-PAYMENT_TIMING_SQL = GOLD_CTES + """,
+PAYMENT_TIMING_SQL = SILVER_CTES + """,
 fi AS (SELECT invoice_id, min(invoice_date) AS invoice_date FROM s_invoices GROUP BY invoice_id)
 SELECT p.payment_id, p.invoice_id, p.payment_status, p.paid_at, fi.invoice_date,
        CAST(date_diff('day', CAST(fi.invoice_date AS DATE), CAST(p.paid_at AS DATE)) AS INTEGER) AS days_to_pay,
        CAST(date_diff('day', CAST(p.paid_at AS DATE), DATE '2026-07-02') AS INTEGER) AS days_since_payment
 FROM s_payments p LEFT JOIN fi ON fi.invoice_id = p.invoice_id WHERE p.paid_at IS NOT NULL"""
 
-TRANSIT_DAYS_SQL = GOLD_CTES + """,
+TRANSIT_DAYS_SQL = SILVER_CTES + """,
 os_ AS (SELECT order_id, min(order_date) AS d FROM s_orders GROUP BY order_id),
 rs_ AS (SELECT return_id, min(requested_at) AS d FROM s_returns GROUP BY return_id)
 SELECT s.tracking_id, s.order_id, s.return_id, s.status,
@@ -144,14 +144,8 @@ SELECT s.tracking_id, s.order_id, s.return_id, s.status,
                       CAST(s.last_update AS DATE)) AS INTEGER) AS transit_days
 FROM s_shipping s LEFT JOIN os_ ON os_.order_id = s.order_id LEFT JOIN rs_ ON rs_.return_id = s.return_id"""
 
-FORMAT_FOR_DISPLAY_SQL = GOLD_CTES + """
-SELECT order_id, customer_id,
-       CASE WHEN order_total < 0 THEN '-' ELSE '' END || '$' || format('{:,.2f}', abs(order_total))
-         AS order_total_display,
-       strftime(order_date, '%B %-d, %Y') AS order_date_display, strftime(paid_at, '%B %-d, %Y') AS paid_display
-FROM g_customer_orders"""
 
-INVOICE_TOTAL_CHECK_SQL = GOLD_CTES + """
+INVOICE_TOTAL_CHECK_SQL = SILVER_CTES + """
 SELECT invoice_id, invoice_number, order_id, subtotal, tax, shipping, total, subtotal + tax + shipping AS expected_total,
        total - (subtotal + tax + shipping) AS difference
 FROM s_invoices WHERE total IS NOT NULL AND subtotal + tax + shipping IS NOT NULL AND total <> subtotal + tax + shipping"""

@@ -3,7 +3,7 @@
 Join plans are written for large fact tables: facts are reduced (line aggregates,
 newest payment per key) before they are joined, joins on ``order_id`` come first
 so they share one partitioning, and the product catalog (a small dimension whose
-size is checked before it is broadcast) is joined without shuffling the facts.
+size lets Spark broadcast it) is joined without shuffling the facts.
 """
 
 from __future__ import annotations
@@ -124,9 +124,9 @@ def customer_orders(customers: DataFrame, orders: DataFrame, invoices: DataFrame
     o = orders.select("order_id", "customer_id", "order_date", _c("status").alias("order_status"),
                       _c("total_amount").alias("order_total"), "shipping_cost", "tax_amount",
                       _c("channel").alias("order_channel"), "days_since_order")
+    # Payments meet invoices first: orders without an invoice then never shuffle by a NULL invoice id.
     joined = (o.join(order_line_totals(items), "order_id", "left")
-              .join(inv, "order_id", "left")
-              .join(pay, "invoice_id", "left")
+              .join(inv.join(pay, "invoice_id", "left"), "order_id", "left")
               .join(customers.select("customer_id", "customer_name", "email", "loyalty_tier"), "customer_id"))
     return conform(joined, CUSTOMER_ORDERS_COLUMNS)
 
@@ -174,9 +174,9 @@ def sold_lines(customers: DataFrame, orders: DataFrame, items: DataFrame, produc
         "order_id", "customer_id", "order_date", "days_since_order")
     line = items.select("order_item_id", "order_id", "product_id", "quantity", "line_total")
     prod = products.select("product_id", "product_name", "category", "sku", "return_window_days", "is_returnable")
-    return (line.join(o, "order_id")
-            .join(prod, "product_id")
-            .join(customers.select("customer_id", "customer_name"), "customer_id"))
+    # Lines come last, so they are only ever shuffled by order.
+    return (o.join(customers.select("customer_id", "customer_name"), "customer_id")
+            .join(line, "order_id").join(prod, "product_id"))
 
 
 def return_eligibility(customers: DataFrame, orders: DataFrame, items: DataFrame,
@@ -206,12 +206,13 @@ def invoice_details(invoices: DataFrame, customers: DataFrame, orders: DataFrame
     prod = products.select("product_id", "product_name", "sku", _c("category").alias("product_category"), "brand")
     pay = latest_payment(payments, "invoice_id", ["completed", "pending"],
                          ["payment_method", "payment_status", "transaction_ref"])
-    joined = (inv.join(o, "order_id")
-              .join(line, "order_id", "left")
-              .join(prod, "product_id", "left")
-              .join(pay, "invoice_id", "left")
+    # Lines come last, so they are only ever shuffled by order.
+    joined = (inv.join(pay, "invoice_id", "left")
               .join(customers.select("customer_id", "customer_name", "email", "billing_address",
-                                     "shipping_address"), "customer_id"))
+                                     "shipping_address"), "customer_id")
+              .join(o, "order_id")
+              .join(line, "order_id", "left")
+              .join(prod, "product_id", "left"))
     return conform(joined, INVOICE_DETAILS_COLUMNS)
 
 

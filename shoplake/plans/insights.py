@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import add_months, month_start, quarter_start, ts_literal
 from shoplake.functions.numeric import mean_of_ints, percent, ratio_percent
 from shoplake.operators.conform import conform
-from shoplake.plans.policy import first_order_dates, order_group_flags, rates_with_overall
+from shoplake.plans.policy import category_vs_overall, first_order_dates, order_group_flags
 
 _c = F.col
 
@@ -94,17 +94,18 @@ def refund_cost_qoq(customer_returns: DataFrame, as_of: dt.datetime) -> DataFram
 
 def abuse_exposure(customer_returns: DataFrame, abuse_signals: DataFrame) -> DataFrame:
     """Per category: high-risk customers returning it, their refunds and their share of
-    the category's refund cost (each return's refund once). One aggregate over the
-    de-duplicated (category, customer, return, refund) rows gives all three figures."""
-    pairs = customer_returns.filter(_c("product_category").isNotNull()).select(
-        "product_category", "customer_id", "return_id", "refund_amount").distinct()
-    tier = abuse_signals.filter(_c("abuse_risk_level") == "high_risk").select("customer_id", F.lit(True).alias("_high"))
-    j = pairs.join(tier, "customer_id", "left")
-    high = F.coalesce(_c("_high"), F.lit(False))
-    out = j.groupBy("product_category").agg(
-        F.count_distinct(F.when(high, _c("customer_id"))).alias("high_risk_customers"),
-        F.coalesce(F.sum(F.when(high, _c("refund_amount"))), F.lit(0)).alias("high_risk_refund"),
-        F.coalesce(F.sum("refund_amount"), F.lit(0)).alias("category_refund"))
+    the category's refund cost (each return's refund once)."""
+    high = abuse_signals.filter(_c("abuse_risk_level") == "high_risk").select("customer_id", F.lit(True).alias("_high"))
+    rows = (customer_returns.filter(_c("product_category").isNotNull())
+            .select("product_category", "customer_id", "return_id", "refund_amount").distinct()
+            .join(high, "customer_id", "left").withColumn("_high", F.coalesce("_high", F.lit(False))))
+    customers = rows.groupBy("product_category").agg(
+        F.count_distinct(F.when(_c("_high"), _c("customer_id"))).alias("high_risk_customers"))
+    # A return filed under two customers still costs its refund once.
+    refunds = rows.groupBy("product_category", "return_id", "refund_amount").agg(F.max("_high").alias("_high"))
+    out = refunds.groupBy("product_category").agg(
+        F.coalesce(F.sum(F.when(_c("_high"), _c("refund_amount"))), F.lit(0)).alias("high_risk_refund"),
+        F.coalesce(F.sum("refund_amount"), F.lit(0)).alias("category_refund")).join(customers, "product_category")
     out = out.withColumn("share_pct", ratio_percent(_c("high_risk_refund"), _c("category_refund")))
     return conform(out, "product_category STRING, high_risk_customers BIGINT, high_risk_refund DECIMAL(22,2), "
                         "category_refund DECIMAL(22,2), share_pct DOUBLE")
@@ -150,9 +151,7 @@ def category_report(orders: DataFrame, items: DataFrame, products: DataFrame, re
     exposure = abuse_exposure(customer_returns, abuse_signals).withColumnRenamed("product_category", "category") \
         .drop("category_refund")
     deadline = deadline_clustering(returns, orders, products).drop("returns")
-    gap = rates_with_overall(orders, items, products, returns, "category").select(
-        _c("grp").alias("category"), percent(_c("returned_orders"), _c("orders")).alias("true_rate_pct"),
-        percent(_c("all_returned"), _c("all_orders")).alias("overall_rate_pct"))
+    gap = category_vs_overall(orders, items, products, returns)
     pol = policy.filter(_c("product_category").isNotNull()).groupBy(_c("product_category").alias("category")).agg(
         F.max(F.struct("return_window_days", "restocking_fee_pct", "is_final_sale")).alias("_p")).select(
         "category", _c("_p.return_window_days").alias("policy_window"),
@@ -162,7 +161,6 @@ def category_report(orders: DataFrame, items: DataFrame, products: DataFrame, re
     out = (cats.join(gap, "category", "left").join(trend_now, "category", "left").join(spikes, "category", "left")
            .join(reasons, "category", "left").join(qoq, "category", "left").join(exposure, "category", "left")
            .join(deadline, "category", "left").join(pol, "category", "left"))
-    out = out.withColumn("diff_pts", F.round(_c("true_rate_pct") - _c("overall_rate_pct"), 2))
     return out.withColumn("report_json", F.to_json(F.struct(
         "monthly_rates", "top_reasons", "this_quarter", "last_quarter", "change_pct", "high_risk_customers",
         "high_risk_refund", "share_pct", "avg_days_to_request", "last3_share_pct")))

@@ -33,44 +33,12 @@ SELECT category, month, orders, returned_orders, {pct("returned_orders", "orders
                 AND 10 * returned_orders * p_orders >= 14 * p_returned * orders, false) AS spike
 FROM lagged"""
 
-TOP_REASONS_SQL = RATE_CTES + f""",
-cat AS (SELECT product_category, count(DISTINCT return_id) AS n FROM g_customer_returns
-        WHERE product_category IS NOT NULL GROUP BY product_category),
-rs AS (SELECT product_category, return_reason, count(DISTINCT return_id) AS returns FROM g_customer_returns
-       WHERE product_category IS NOT NULL AND return_reason IS NOT NULL GROUP BY ALL),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY product_category ORDER BY returns DESC, return_reason)
-             AS rank_no FROM rs)
-SELECT r.product_category, rank_no, return_reason, returns, {pct("returns", "n")} AS pct
-FROM ranked r JOIN cat c ON c.product_category = r.product_category WHERE rank_no <= 3"""
 
-REFUND_COST_QOQ_SQL = RATE_CTES + f""",
-q AS (SELECT DISTINCT product_category, return_id, refund_amount, requested_at FROM g_customer_returns
-      WHERE product_category IS NOT NULL
-        AND requested_at >= TIMESTAMP '2026-01-01 00:00:00' AND requested_at < TIMESTAMP '2026-07-01 00:00:00'),
-s AS (SELECT product_category,
-             coalesce(sum(refund_amount) FILTER (WHERE requested_at >= TIMESTAMP '2026-04-01 00:00:00'), 0) AS this_quarter,
-             coalesce(sum(refund_amount) FILTER (WHERE requested_at < TIMESTAMP '2026-04-01 00:00:00'), 0) AS last_quarter
-      FROM q GROUP BY product_category)
-SELECT product_category, this_quarter, last_quarter,
-       {pct(cents("this_quarter") + " - " + cents("last_quarter"), cents("last_quarter"))} AS change_pct
-FROM s"""
 
-ABUSE_EXPOSURE_SQL = RATE_CTES + f""",
-p AS (SELECT DISTINCT r.product_category, r.customer_id, r.return_id, r.refund_amount,
-             coalesce(a.abuse_risk_level = 'high_risk', false) AS high
-      FROM g_customer_returns r LEFT JOIN g_abuse_signals a ON a.customer_id = r.customer_id
-      WHERE r.product_category IS NOT NULL),
-s AS (SELECT product_category, count(DISTINCT customer_id) FILTER (WHERE high) AS high_risk_customers,
-             coalesce(sum(refund_amount) FILTER (WHERE high), 0) AS high_risk_refund,
-             coalesce(sum(refund_amount), 0) AS category_refund
-      FROM (SELECT DISTINCT product_category, customer_id, return_id, refund_amount, high FROM p) t
-      GROUP BY product_category)
-SELECT product_category, high_risk_customers, high_risk_refund, category_refund,
-       {pct(cents("high_risk_refund"), cents("category_refund"))} AS share_pct
-FROM s"""
 
 DEADLINE_CLUSTERING_SQL = RATE_CTES + f""",
-fo AS (SELECT order_id, min(order_date) AS order_date FROM s_orders GROUP BY order_id),
+fo AS (SELECT order_id, min(order_date) AS order_date FROM s_orders GROUP BY order_id
+       HAVING min(order_date) IS NOT NULL),
 r AS (SELECT DISTINCT return_id, order_id, product_id, requested_at FROM s_returns WHERE requested_at IS NOT NULL),
 w AS (SELECT DISTINCT product_id, category, return_window_days FROM s_products
       WHERE category IS NOT NULL AND product_id IS NOT NULL),

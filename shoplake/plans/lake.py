@@ -10,43 +10,29 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators.joins import dimension
 from shoplake.plans import gold as G
 from shoplake.plans.silver import SILVER_TABLES, silver
 from shoplake.session import ensure_utc
-from shoplake.sources.tables import landing_close, read_bronze
+from shoplake.sources.tables import read_bronze
 
 
-_SHARED: dict[tuple, "ShopLake"] = {}
+# Date of the reports unless a job names another; fixed, so that a rerun gives the same figures.
+REPORT_DATE = dt.datetime(2026, 7, 2)
 
 
 class ShopLake:
     """Lazily built bronze, silver and gold DataFrames over one tables folder.
 
-    ``as_of`` is the run date the clock-dependent columns use; by default it is the
-    start of the UTC day after the newest landed file, so a replay of a landing
-    zone is repeatable.
+    ``as_of`` is the run date that the clock-dependent columns use.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str | None, as_of: dt.datetime | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str | None, as_of: dt.datetime = REPORT_DATE):
         ensure_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
-        self.as_of = as_of or landing_close(spark, tables_dir)
+        self.as_of = as_of
         self._memo: dict[tuple, DataFrame] = {}
 
-    @classmethod
-    def shared(cls, spark: SparkSession, tables_dir: str) -> "ShopLake":
-        """The process-wide lake of ``tables_dir`` for this session.
-
-        Jobs use it so that the plans of shared silver and gold tables are built once
-        per process; no data is cached, every query still reads the tables.
-        """
-        key = (id(spark), spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-        if key not in _SHARED:
-            _SHARED[key] = cls(spark, tables_dir)
-        return _SHARED[key]
-
     @classmethod
     def from_bronze(cls, spark: SparkSession, bronze: dict[str, DataFrame], as_of: dt.datetime) -> "ShopLake":
         """A lake whose bronze layer is given (e.g. tables written by the file streams)."""
@@ -76,8 +62,8 @@ class ShopLake:
                          lambda: silver(name, self.bronze(SILVER_TABLES[name].feed), self.as_of))
 
     def products(self) -> DataFrame:
-        """Silver products, broadcast when the catalog's size check allows it."""
-        return self._get(("dim", "products"), lambda: dimension(self.silver("products")))
+        """Silver products. Spark broadcasts the catalog while it is below its size limit."""
+        return self.silver("products")
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose every silver and gold table as a temporary view (``silver_orders``,

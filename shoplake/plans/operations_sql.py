@@ -1,10 +1,10 @@
 """Operations views restated in DuckDB SQL over the feed tables."""
 
-from shoplake.plans.gold_sql import GOLD_CTES
+from shoplake.plans.silver_sql import SILVER_CTES
 from shoplake.plans.silver_sql import _ts
 from shoplake.plans.sql_rounding import pct
 
-CARRIER_DELAY_RATES_SQL = GOLD_CTES + f""",
+CARRIER_DELAY_RATES_SQL = SILVER_CTES + f""",
 newest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY tracking_id ORDER BY last_update DESC NULLS LAST,

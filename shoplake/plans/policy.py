@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import add_months, month_start, ts_literal
 from shoplake.functions.numeric import percent
 from shoplake.operators.conform import conform
-from shoplake.operators.joins import dimension
 
 _c = F.col
 SOLD_STATUSES = ["shipped", "delivered"]
@@ -34,7 +33,7 @@ def product_groups(products: DataFrame, group: str | None) -> DataFrame:
         rows = products.filter(_c("category").isNotNull()).select("product_id", F.lit("*").alias("grp"))
     else:
         rows = products.filter(_c(group).isNotNull()).select("product_id", _c(group).alias("grp"))
-    return dimension(rows.filter(_c("product_id").isNotNull()).distinct(), bounded_by=products)
+    return rows.filter(_c("product_id").isNotNull()).distinct()
 
 
 # Group name standing for "all groups together"; it cannot clash with feed text.
@@ -49,8 +48,8 @@ def order_group_flags(orders: DataFrame, items: DataFrame, products: DataFrame,
 
     An order counts when some row of it is shipped or delivered (and, with a period,
     dated in ``[start, end)``). It is returned for a group when a return on it names
-    a product of that group. The product lookup is a checked broadcast, so the best
-    seller's lines do not gather in one shuffle partition. The groups an order
+    a product of that group. The product catalog is small enough for Spark to broadcast,
+    so the best seller's lines do not gather in one shuffle partition. The groups an order
     contains and the groups it was returned for are collected per order (bounded by
     the order's lines), so all three inputs meet on ``order_id`` alone and share one
     hash partitioning. With ``with_overall`` every order also counts for the
@@ -186,8 +185,9 @@ def rejection_trend(customer_returns: DataFrame, as_of: dt.datetime, months: int
 
 
 def first_order_dates(orders: DataFrame) -> DataFrame:
-    """Earliest order date per order id."""
-    return orders.filter(_c("order_id").isNotNull()).groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+    """Earliest order date per order id; orders without a readable date are left out."""
+    return orders.filter(_c("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min("order_date").alias("order_date")).filter(_c("order_date").isNotNull())
 
 
 def window_tightening_candidates(orders: DataFrame, items: DataFrame, products: DataFrame, returns: DataFrame,

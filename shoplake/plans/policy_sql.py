@@ -1,11 +1,11 @@
 """Return-policy analytics restated in DuckDB SQL (run date 2026-07-02, so the period of
 the category rate is January to June 2026; k = 10; 14-day window)."""
 
-from shoplake.plans.gold_sql import GOLD_CTES
+from shoplake.plans.silver_sql import SILVER_CTES
 from shoplake.plans.sql_rounding import pct
 
 # Orders containing a group and returned for it: the true-return-rate inputs.
-RATE_CTES = GOLD_CTES + """,
+RATE_CTES = SILVER_CTES + """,
 pc AS (SELECT DISTINCT product_id, category AS grp FROM s_products WHERE category IS NOT NULL),
 pb AS (SELECT DISTINCT product_id, brand AS grp FROM s_products WHERE brand IS NOT NULL),
 pa AS (SELECT DISTINCT product_id, '*' AS grp FROM s_products WHERE category IS NOT NULL),
@@ -52,39 +52,15 @@ SELECT brand, orders, returned_orders, {pct("returned_orders", "orders")} AS ret
        row_number() OVER (ORDER BY CAST(returned_orders AS DOUBLE) / orders DESC, brand) AS rank_no
 FROM rb ORDER BY rank_no LIMIT 10"""
 
-REFUND_COST_RANKING_SQL = GOLD_CTES + """
-SELECT product_category, sum(total_refund_cost) AS total_refund_cost,
-       rank() OVER (ORDER BY sum(total_refund_cost) DESC NULLS LAST) AS cost_rank
-FROM g_return_analysis GROUP BY product_category"""
 
-DEFECT_TREND_SQL = GOLD_CTES + """
-SELECT return_month, sum(defective_returns) AS defective_returns, sum(total_returns) AS total_returns
-FROM g_return_analysis GROUP BY return_month"""
 
-REASON_SHARE_SQL = GOLD_CTES + f""",
-total AS (SELECT count(DISTINCT return_id) AS n FROM g_customer_returns)
-SELECT return_reason, count(DISTINCT return_id) AS returns,
-       {pct("count(DISTINCT return_id)", "max(total.n)")} AS share_pct
-FROM g_customer_returns, total GROUP BY return_reason"""
 
-RISK_LEVEL_COUNTS_SQL = GOLD_CTES + """
-SELECT abuse_risk_level, count(*) AS customers FROM g_abuse_signals GROUP BY abuse_risk_level"""
 
-PROCESSING_TIME_BY_CATEGORY_SQL = GOLD_CTES + """
-SELECT product_category, count(DISTINCT return_id) AS returns, avg(days_in_process) AS avg_days_in_process
-FROM g_customer_returns GROUP BY product_category"""
 
-REJECTION_TREND_SQL = GOLD_CTES + """
-SELECT date_trunc('month', requested_at) AS return_month, count(DISTINCT return_id) AS total_returns,
-       count(DISTINCT return_id) FILTER (WHERE return_status = 'rejected') AS rejected_returns,
-       count(DISTINCT return_id) FILTER (WHERE return_status = 'rejected') * 100.0
-         / count(DISTINCT return_id) AS rejection_rate
-FROM g_customer_returns
-WHERE requested_at >= TIMESTAMP '2026-01-01 00:00:00' AND requested_at < TIMESTAMP '2026-07-01 00:00:00'
-GROUP BY ALL"""
 
 WINDOW_TIGHTENING_CANDIDATES_SQL = RATE_CTES + f""",
-fo AS (SELECT order_id, min(order_date) AS order_date FROM s_orders GROUP BY order_id),
+fo AS (SELECT order_id, min(order_date) AS order_date FROM s_orders GROUP BY order_id
+       HAVING min(order_date) IS NOT NULL),
 rr AS (SELECT p.grp AS category, r.return_id, r.refund_amount,
               coalesce(r.requested_at > fo.order_date + INTERVAL 336 HOUR, false) AS late
        FROM s_returns r JOIN fo ON r.order_id = fo.order_id JOIN pc p ON r.product_id = p.product_id),
@@ -99,27 +75,11 @@ SELECT cnt.category, returns, excluded_returns, ex.excluded_refund,
 FROM cnt LEFT JOIN ex ON ex.category = cnt.category LEFT JOIN rate_cat rc ON rc.category = cnt.category
 CROSS JOIN rate_all ra"""
 
-REASON_COMPARISON_SQL = GOLD_CTES + """
-SELECT return_reason,
-       count(DISTINCT return_id) FILTER (WHERE product_category = 'Electronics') AS electronics,
-       count(DISTINCT return_id) FILTER (WHERE product_category = 'Apparel') AS apparel
-FROM g_customer_returns WHERE product_category IN ('Electronics', 'Apparel') GROUP BY return_reason"""
 
-TOP_REFUND_CUSTOMERS_SQL = GOLD_CTES + """,
-p AS (SELECT DISTINCT customer_id, customer_name, return_id, refund_amount FROM g_customer_returns)
-SELECT customer_id, max(customer_name) AS customer_name, sum(refund_amount) AS total_refund,
-       count(DISTINCT return_id) AS returns,
-       row_number() OVER (ORDER BY sum(refund_amount) DESC NULLS LAST, customer_id) AS rank_no
-FROM p GROUP BY customer_id ORDER BY rank_no LIMIT 10"""
 
-DEFECT_RATE_BY_BRAND_SQL = GOLD_CTES + f"""
-SELECT brand, grouping(brand) = 1 AS is_total, sum(defective_returns) AS defective,
-       sum(total_returns) AS total, {pct("sum(defective_returns)", "sum(total_returns)")} AS defect_rate_pct
-FROM g_return_analysis GROUP BY ROLLUP (brand)"""
 
 CATEGORY_VS_OVERALL_SQL = RATE_CTES + f"""
 SELECT category, {pct("returned_orders", "orders")} AS true_rate_pct,
        {pct("all_returned", "all_orders")} AS overall_rate_pct,
        {pct("returned_orders * all_orders - all_returned * orders", "orders * all_orders")} AS diff_pts
 FROM rate_cat CROSS JOIN rate_all"""
-

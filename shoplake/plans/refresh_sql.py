@@ -1,6 +1,6 @@
 """Refresh, quality and ingestion summaries restated in DuckDB SQL over the feed tables."""
 
-from shoplake.plans.gold_sql import GOLD_CTES
+from shoplake.plans.silver_sql import SILVER_CTES
 from shoplake.sources.feeds import FEEDS
 
 _SILVER_SOURCES = [("customers", "s_customers", None), ("products", "s_products", "shop_products"),
@@ -19,18 +19,12 @@ checked_customers AS (
     FROM b_customers WHERE customer_id IS NOT NULL) t WHERE rn = 1
   UNION ALL SELECT customer_id, lower(trim(email)) FROM b_customers WHERE customer_id IS NULL)"""
 
-SILVER_REFRESH_SQL = GOLD_CTES + "," + _CHECKED_CUSTOMERS + "\n" + "\nUNION ALL\n".join(
+SILVER_REFRESH_SQL = SILVER_CTES + "," + _CHECKED_CUSTOMERS + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {view}) AS rows, "
     + ("(SELECT count(*) FROM checked_customers)" if src is None else f"(SELECT count(*) FROM {src})")
     + f" - (SELECT count(*) FROM {view}) AS dropped"
     for name, view, src in _SILVER_SOURCES)
 
-_GOLD = ["customer_orders", "customer_returns", "return_eligibility", "invoice_details", "refund_status",
-         "return_analysis", "abuse_signals"]
-
-GOLD_REFRESH_SQL = GOLD_CTES + "\n" + "\nUNION ALL\n".join(
-    f"SELECT '{g}' AS table_name, count(*) AS rows FROM g_{g}" for g in _GOLD)
-
 _RULES = [
     ("customers", "valid_customer_id", "checked_customers", "customer_id IS NOT NULL", "shop_customers"),
     ("customers", "valid_email", "checked_customers", "email IS NOT NULL", "shop_customers"),
@@ -53,7 +47,7 @@ _RULES = [
 ]
 _SILVER_VIEW = {name: view for name, view, _ in _SILVER_SOURCES}
 
-QUALITY_REPORT_SQL = GOLD_CTES + "," + _CHECKED_CUSTOMERS + "\n" + "\nUNION ALL\n".join(
+QUALITY_REPORT_SQL = SILVER_CTES + "," + _CHECKED_CUSTOMERS + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{rule}' AS rule, (SELECT count(*) FROM {feed}) AS bronze_rows, "
     f"count(*) AS checked_rows, count(*) FILTER (WHERE NOT coalesce({pred}, false)) AS violations, "
     f"(SELECT count(*) FROM {_SILVER_VIEW[t]}) AS silver_rows FROM {src}"
@@ -67,10 +61,6 @@ EXPORT_LANDING_SQL = "\nUNION ALL\n".join(
     f"SELECT '{f.name}' AS feed, count(DISTINCT source_file) AS files, count(*) AS lines FROM {f.table}"
     for f in FEEDS.values())
 
-FULL_REFRESH_SQL = GOLD_CTES + "\n" + "\nUNION ALL\n".join(
-    [f"SELECT 'bronze' AS layer, '{f.name}' AS table_name, count(*) AS rows FROM {f.table}" for f in FEEDS.values()]
-    + [f"SELECT 'silver', '{name}', count(*) FROM {view}" for name, view, _ in _SILVER_SOURCES]
-    + [f"SELECT 'gold', '{g}', count(*) FROM g_{g}" for g in _GOLD])
 
 _INCREMENTAL = ["orders", "order_items", "invoices", "payments", "returns", "shipping_tracking", "customers"]
 

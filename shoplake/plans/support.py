@@ -23,6 +23,14 @@ def _ts(value: dt.datetime) -> Column:
     return F.lit(ts_literal(value)).cast("timestamp")
 
 
+def customers_named(customers: DataFrame, ids_or_emails: list[str]) -> DataFrame:
+    """``customer_id`` of the customers with one of the given ids or email addresses (in any
+    letter case), to pass as ``who`` to the lookups below."""
+    wanted = [w.strip() for w in ids_or_emails]
+    return customers.filter(_c("customer_id").isin(wanted) | F.lower("email").isin([w.lower() for w in wanted])) \
+        .select("customer_id").distinct()
+
+
 def _asked(df: DataFrame, who: DataFrame | None, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is among the requested ids (a semi join)."""
     return df if who is None else df.join(who.select(key).distinct(), key, "left_semi")

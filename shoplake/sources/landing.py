@@ -10,21 +10,24 @@ supports it).
 from __future__ import annotations
 
 import os
-import shutil
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sources.feeds import FEEDS, Feed
 
+MOVES_AT_ONCE = 16
 CSV_WRITE_OPTIONS = {
     "header": "true",
     # Keep text exactly, padding included; NULL becomes an empty field.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # Standard CSV: a quote inside a quoted field is doubled.
+    "escape": '"',
 }
 
 
@@ -46,29 +49,25 @@ def _strip_scheme(path: str) -> str:
         if path.startswith("file:") else path
 
 
-def _place_local(placements: list[tuple], staging: str) -> None:
-    """Move each written part file to its landing name on a local file system."""
-    for folder, target, mtime in placements:
-        folder, target = _strip_scheme(folder), _strip_scheme(target)
-        part = next(n for n in sorted(os.listdir(folder)) if n.startswith("part-"))
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        os.replace(os.path.join(folder, part), target)
-        if mtime is not None:
-            os.utime(target, (mtime, mtime))
-    shutil.rmtree(_strip_scheme(staging))
+def _place_local(folder: str, target: str, mtime: float | None) -> None:
+    """Move a written part file to its landing name on a local file system."""
+    folder, target = _strip_scheme(folder), _strip_scheme(target)
+    part = next(n for n in sorted(os.listdir(folder)) if n.startswith("part-"))
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    os.replace(os.path.join(folder, part), target)
+    if mtime is not None:
+        os.utime(target, (mtime, mtime))
 
 
-def _place_hadoop(spark: SparkSession, placements: list[tuple], staging: str) -> None:
+def _place_hadoop(spark: SparkSession, folder: str, target: str, mtime: float | None) -> None:
     """The same through the Hadoop FileSystem API (HDFS, object stores, ...)."""
-    fs, Path = _fs(spark, staging)
-    for folder, target, mtime in placements:
-        part = [s.getPath() for s in fs.listStatus(Path(folder)) if s.getPath().getName().startswith("part-")][0]
-        dest = Path(target)
-        fs.mkdirs(dest.getParent())
-        fs.rename(part, dest)
-        if mtime is not None:
-            fs.setTimes(dest, int(mtime * 1000), -1)
-    fs.delete(Path(staging), True)
+    fs, Path = _fs(spark, folder)
+    part = next(s.getPath() for s in fs.listStatus(Path(folder)) if s.getPath().getName().startswith("part-"))
+    dest = Path(target)
+    fs.mkdirs(dest.getParent())
+    fs.rename(part, dest)
+    if mtime is not None:
+        fs.setTimes(dest, int(mtime * 1000), -1)
 
 
 def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = True) -> DataFrame:
@@ -92,13 +91,17 @@ def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = Tru
         writer.options(**CSV_WRITE_OPTIONS).csv(staging)
     else:
         writer.option("ignoreNullFields", "true").json(staging)
-    files = named.groupBy("_name", "source_file").agg(F.max("file_mod_time").alias("mtime")).collect()
-    placements = [(f"{staging}/_name={f['_name']}", f"{root}/{f['source_file']}",
-                   None if f["mtime"] is None or not stamp_times else f["mtime"].timestamp()) for f in files]
-    if _local_path(spark, root):
-        _place_local(placements, staging)
-    else:
-        _place_hadoop(spark, placements, staging)
+    files = named.groupBy("_name", "source_file").agg(F.max("file_mod_time").alias("mtime"))
+    placements = ((f"{staging}/_name={f['_name']}", f"{root}/{f['source_file']}",
+                   None if f["mtime"] is None or not stamp_times else f["mtime"].timestamp())
+                  for f in files.toLocalIterator())
+    place = _place_local if _local_path(spark, root) else lambda *file: _place_hadoop(spark, *file)
+    # The driver holds a batch of file names at a time, and moves its files side by side.
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        for batch in batched(placements, 1000):
+            list(pool.map(lambda file: place(*file), batch))
+    fs, Path = _fs(spark, staging)
+    fs.delete(Path(staging), True)
     return table.agg(F.count_distinct("source_file").alias("files"), F.count(F.lit(1)).alias("lines")) \
         .select(F.lit(feed.name).alias("feed"), "files", "lines")
 

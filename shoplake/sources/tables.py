@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplake.session import ensure_utc
 from shoplake.sources.bronze import bronze_from_table
 from shoplake.sources.feeds import FEEDS
 
-_CLOSE_CACHE: dict[str, dt.datetime] = {}
-
-
 def read_feed_table(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     """The raw feed table ``shop_<feed>`` of ``tables_dir`` (one row per landed line).
 
@@ -26,19 +19,3 @@ def read_bronze(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     """The feed table typed as bronze (declared types, rescued values, lineage)."""
     return bronze_from_table(read_feed_table(spark, tables_dir, feed), FEEDS[feed])
 
-
-def landing_close(spark: SparkSession, tables_dir: str) -> dt.datetime:
-    """Start of the UTC day after the newest landed file: the run date of a replay.
-
-    Scans only ``file_mod_time`` of each feed (one small aggregate job).
-    """
-    ensure_utc(spark)
-    key = tables_dir.rstrip("/")
-    if key not in _CLOSE_CACHE:
-        parts = [read_feed_table(spark, tables_dir, f).select(F.max("file_mod_time").alias("m")) for f in FEEDS]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        day = union.select(F.date_add(F.to_date(F.max("m")), 1).alias("d")).first()["d"]
-        _CLOSE_CACHE[key] = dt.datetime(day.year, day.month, day.day)
-    return _CLOSE_CACHE[key]

@@ -21,14 +21,14 @@ def infer_schema(spark: SparkSession, folder: str, fmt: str, sampling_ratio: flo
     """Column types as Spark infers them from the files of ``folder``."""
     reader = spark.read.option("samplingRatio", str(sampling_ratio))
     if fmt == "csv":
-        return reader.option("header", "true").option("inferSchema", "true").csv(folder).schema
+        return reader.option("header", "true").option("escape", '"').option("inferSchema", "true").csv(folder).schema
     return reader.json(folder).schema
 
 
 def inferred_stream(spark: SparkSession, folder: str, fmt: str, schema: T.StructType) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE) \
         .option("maxFilesPerTrigger", str(MAX_FILES_PER_TRIGGER))
-    raw = reader.option("header", "true").csv(folder) if fmt == "csv" else reader.json(folder)
+    raw = reader.option("header", "true").option("escape", '"').csv(folder) if fmt == "csv" else reader.json(folder)
     return with_file_lineage(raw)
 
 

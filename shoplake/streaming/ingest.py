@@ -35,7 +35,7 @@ def feed_stream(spark: SparkSession, folder: str, feed: Feed,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if feed.fmt == "csv":
         schema = T.StructType(feed.text_schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-        raw = (reader.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+        raw = (reader.schema(schema).option("header", "true").option("escape", '"').option("mode", "PERMISSIVE")
                .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).option("enforceSchema", "false")
                .csv(folder))
         typed = type_csv_columns(with_file_lineage(raw), feed, corrupt=F.col(CORRUPT_COLUMN))

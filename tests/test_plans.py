@@ -28,7 +28,7 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "total_amount" not in orders_scan and "tax_amount" not in orders_scan
 
 
-def test_product_catalog_is_broadcast_after_its_size_check(spark, small_dir):
+def test_small_product_catalog_is_broadcast(spark, small_dir):
     plan = _plan(jobs.return_eligibility_job(spark, small_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
