@@ -51,7 +51,10 @@ class TokenCounter:
     def __init__(self, model_path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         self.whole = whole_tokens(self.model) if splits_at_spaces(self.model) else None
-        self.memo = dict.fromkeys(self.whole or (), 1)
+        # A space that ends a text is a pre-token which cannot be encoded alone.
+        last_space = len(self.model.encode("a ")) - len(self.model.encode("a"))
+        self.known = dict.fromkeys(self.whole or (), 1) | {" ": last_space}
+        self.memo = dict(self.known)
 
     def count(self, texts: Iterable[str | None]) -> list[int]:
         """Tokens of each text; None counts as an empty text, which has none."""
@@ -65,7 +68,7 @@ class TokenCounter:
         rest = list(set(parts).difference(memo))
         if rest:
             if len(memo) + len(rest) > MEMO_ENTRIES:
-                memo = self.memo = dict.fromkeys(self.whole, 1)
+                memo = self.memo = dict(self.known)
                 rest = list(set(parts).difference(memo))
             merged = self.model.encode([p[1:] for p in rest], num_threads=1)
             memo.update(zip(rest, map(len, merged)))
