@@ -182,6 +182,7 @@ def similarity_classes(docs: DataFrame, id_column: str = "doc_id", text_column:
     least ``similarity``; ``class_id`` is the smallest id of those connected by links, and
     ``first`` marks the row that stands for its class. Repeated rows are documents of their
     own with equal ``row_key``. A text without words has no links and is its own class.
+    Shingle sets count as equal when their 64-bit hashes are.
     """
     spark = docs.sparkSession
     keyed = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).withColumn(
@@ -243,4 +244,4 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     stays = (similarity_classes(docs, id_column, text_column, **options).where("first")
              .select(F.col("row_key").alias(key)).distinct())
     return (docs.withColumn(key, F.xxhash64(id_column, text_column)).join(stays, key, "left_semi")
-            .dropDuplicates([key]).drop(key))
+            .dropDuplicates([key, id_column, text_column]).drop(key))
