@@ -23,9 +23,9 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column],
     callers filter NULL keys first when they must not merge.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    order_names = [f"_o{i}" for i in range(len(order_cols))]
+    order_names = [c if isinstance(c, str) else f"_o{i}" for i, c in enumerate(order)]
     if payload is None:
         payload = [c for c in df.columns if c not in keys]
     best = F.max(F.struct(*[c.alias(n) for c, n in zip(order_cols, order_names)],
-                          *[F.col(c) for c in payload])).alias("_best")
+                          *[F.col(c) for c in payload if c not in order_names])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
