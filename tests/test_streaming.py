@@ -58,7 +58,7 @@ def test_landing_round_trip_keeps_names_times_and_rows(spark, scratch):
     assert dt.datetime.fromtimestamp(os.path.getmtime(path), dt.timezone.utc).replace(tzinfo=None) == DAY2
     with open(path, encoding="utf-8") as f:
         assert f.readline().startswith("customer_id,customer_name,email")
-    back = spark.read.schema(FEEDS["customers"].text_schema).option("header", "true").csv(
+    back = spark.read.schema(FEEDS["customers"].text_schema).option("header", "true").option("escape", '"').csv(
         os.path.join(scratch, "landing/customers"))
     want = tables["customers"].select(*FEEDS["customers"].column_names)
     assert spark_rows(back) == spark_rows(want)
