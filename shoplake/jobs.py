@@ -9,17 +9,21 @@ count at once. ``as_of`` is the date that ages, windows and periods are reckoned
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.functions.dates import add_months, month_start
 from shoplake.operators.conform import conform
+from shoplake.operators.quality import set_aside
 from shoplake.plans import analyst as A
 from shoplake.plans import gold as G
 from shoplake.plans import silver as S
 from shoplake.plans import extended as X
 from shoplake.plans import insights as I
 from shoplake.plans import metrics as M
+from shoplake.plans import money_flow as Y
 from shoplake.plans import operations as O
 from shoplake.plans import policy as P
 from shoplake.plans import refresh as R
@@ -127,6 +131,32 @@ def metric_job(spark: SparkSession, tables_dir: str, view: str, dimensions: list
     return metrics.query(ShopLake(spark, tables_dir, as_of).gold(source), dimensions, measures)
 
 
+METRIC_REQUESTS = [
+    {"view": "order_metrics", "dimensions": ["loyalty_tier", "payment_status"],
+     "measures": ["total_orders", "unique_customers", "revenue_per_customer"]},
+    {"view": "return_metrics", "dimensions": ["refund_method", "return_carrier"],
+     "measures": ["total_returns", "avg_refund_amount", "rejection_rate"]},
+    {"view": "invoice_metrics", "dimensions": ["brand"], "measures": ["total_invoices", "total_invoiced_amount"],
+     "where": "payment_status = 'completed'"},
+    {"view": "policy_metrics", "dimensions": [], "measures": ["total_refund_cost", "avg_return_rate", "defective_rate"]},
+]
+
+
+def metric_query_job(spark: SparkSession, tables_dir: str, requests: list[dict] = METRIC_REQUESTS,
+                     as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Answers to several free metric questions in one table, numbered from 1. A request names a
+    ``view``, its ``dimensions`` (up to two) and ``measures``, and optionally a condition
+    ``where`` on the view's source columns."""
+    lake = ShopLake(spark, tables_dir, as_of)
+    answers = []
+    for number, request in enumerate(requests, 1):
+        view, source = METRIC_VIEWS[request["view"]]
+        where = F.expr(request["where"]) if "where" in request else None
+        answer = M.metric_answer(view, lake.gold(source), request["dimensions"], request["measures"], where)
+        answers.append(answer.select(F.lit(number).alias("request"), "*"))
+    return reduce(DataFrame.unionAll, answers)
+
+
 # --- customer support ------------------------------------------------------------------
 
 def recent_orders_job(spark: SparkSession, tables_dir: str, months: int = 6, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
@@ -426,6 +456,31 @@ def export_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_landing(tables, new_run_dir(spark, "landing"))
 
 
+# --- money flow ----------------------------------------------------------------------------
+
+def payment_attempt_funnel_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Invoices by failed payment attempts and outcome, per payment method."""
+    return Y.payment_attempt_funnel(ShopLake(spark, tables_dir, as_of).silver("payments"))
+
+
+def order_settlement_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """What every invoiced order still owes, either way."""
+    lake = ShopLake(spark, tables_dir, as_of)
+    return Y.order_settlement(lake.silver("orders"), lake.silver("invoices"), lake.silver("payments"), lake.silver("returns"))
+
+
+def masked_card_payments_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Write the payments with masked cards to a new folder of the shared work folder and read
+    them back. Unreadable card rows are set aside beside it, without any digits of the card."""
+    lake = ShopLake(spark, tables_dir, as_of)
+    path = new_run_dir(spark, "card-payments")
+    cards = set_aside(lake.bronze("payment_cards"), Y.card_digits(F.col("card_number")).isNotNull(), f"{path}/unreadable",
+                      ["auth_id", "payment_id", "source_file", "file_mod_time"])
+    masked = Y.masked_card_payments(lake.silver("payments"), cards)
+    masked.write.parquet(f"{path}/payments")
+    return spark.read.schema(masked.schema).parquet(f"{path}/payments")
+
+
 # --- operations --------------------------------------------------------------------------
 
 def carrier_delay_rates_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
@@ -437,3 +492,18 @@ def late_landing_report_job(spark: SparkSession, tables_dir: str, as_of: dt.date
     """Rows landing more than a day after their event, per timed feed and landing month."""
     lake = ShopLake(spark, tables_dir, as_of)
     return O.late_landing_report({f: lake.bronze(f) for f in O.EVENT_TIME})
+
+
+def delivery_times_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Days to dispatch, days in transit and punctuality per carrier and dispatch month."""
+    lake = ShopLake(spark, tables_dir, as_of)
+    return O.delivery_times(lake.bronze("dispatches"), lake.silver("shipping"), lake.silver("orders"), lake.silver("returns"))
+
+
+def return_status_flow_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Every return's status history checked against the return process and the returns feed.
+    Unusable changes are set aside in a new folder of the shared work folder."""
+    lake = ShopLake(spark, tables_dir, as_of)
+    usable = O.usable_change(F.col("return_id"), F.col("status"), F.col("changed_at"))
+    changes = set_aside(lake.bronze("return_status_changes"), usable, new_run_dir(spark, "unusable-status-changes"))
+    return O.return_status_flow(changes, lake.silver("returns"))

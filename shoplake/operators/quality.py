@@ -44,3 +44,11 @@ def violation_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return totals.select(per_rule, "_checked", "_passing").select(
         F.col("r.rule").alias("rule"), F.col("_checked").alias("checked_rows"),
         F.col("r.violations").alias("violations"), F.col("_passing").alias("passing_all"))
+
+
+def set_aside(df: DataFrame, usable: Column, path: str, columns: list[str] | None = None) -> DataFrame:
+    """The rows on which ``usable`` is true; the others are written to a quarantine table at
+    ``path`` (only ``columns`` of them, when given)."""
+    holds = F.coalesce(usable, F.lit(False))
+    df.filter(~holds).select(*(columns or df.columns)).write.parquet(path)
+    return df.filter(holds)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.dates import add_months, ts_literal
 from shoplake.operators.conform import conform, schema_of
 from shoplake.operators.latest import latest_per_key
 from shoplake.plans.extended import category_policy
@@ -97,6 +98,40 @@ def window_proposals(candidates: DataFrame, proposed_window: int, proposed_by: s
         F.lit(proposed_by).alias("proposed_by"))
 
 
+def proposal_effects(proposals: DataFrame, returns: DataFrame, orders: DataFrame, products: DataFrame,
+                     proposed_at: dt.datetime, months: int = 6) -> DataFrame:
+    """``proposals`` with ``estimated_return_reduction_pct`` and ``estimated_cost_savings``.
+
+    Evidence is each category's returns requested in the ``months`` before ``proposed_at``. Those
+    requested after the proposed window would not have happened; the proposed restocking fee
+    would have reduced the refunds of the others whose reason was a changed mind. Columns read:
+    product_category, proposed_return_window_days, proposed_restocking_fee_pct."""
+    ordered = orders.groupBy("order_id").agg(F.min("order_date").alias("ordered"))
+    start, end = (F.lit(ts_literal(t)).cast("timestamp") for t in (add_months(proposed_at, -months), proposed_at))
+    evidence = (returns.join(ordered, "order_id", "left").groupBy("return_id").agg(
+        F.min("requested_at").alias("requested"), F.min("ordered").alias("ordered"),
+        F.coalesce(F.max("refund_amount"), F.lit(0)).alias("refund"),
+        F.coalesce(F.bool_or(_c("return_reason") == "CHANGED_MIND"), F.lit(False)).alias("changed_mind"))
+        .filter((_c("requested") >= start) & (_c("requested") < end)))
+    categories = (returns.select("return_id", "product_id")
+                  .join(products.select("product_id", _c("category").alias("product_category")), "product_id")
+                  .select("return_id", "product_category").distinct())
+    # Returns are reduced to a row per category and number of days before they meet the proposals.
+    days = (evidence.join(categories, "return_id")
+            .groupBy("product_category", F.datediff(F.to_date("requested"), F.to_date("ordered")).alias("days"))
+            .agg(F.count("*").alias("returns"), F.sum("refund").alias("refunds"),
+                 F.sum(F.when(_c("changed_mind"), _c("refund")).otherwise(0)).alias("feeable")))
+    late = F.coalesce(_c("days") > _c("proposed_return_window_days"), F.lit(False))
+    fee = _c("feeable") * _c("proposed_restocking_fee_pct").cast("decimal(5,2)") / 100
+    effects = (proposals.select("product_category", "proposed_return_window_days", "proposed_restocking_fee_pct")
+               .join(days, "product_category").groupBy("product_category").agg(
+        F.round(F.sum(F.when(late, _c("returns")).otherwise(0)).cast("decimal(18,0)") * 100
+                / F.sum("returns").cast("decimal(18,0)"), 2).alias("estimated_return_reduction_pct"),
+        F.round(F.sum(F.when(late, _c("refunds")).otherwise(fee)), 2).alias("estimated_cost_savings")))
+    return (proposals.join(effects, "product_category", "left")
+            .withColumn("estimated_cost_savings", F.coalesce("estimated_cost_savings", F.lit(0))))
+
+
 def proposal_rows(proposals: DataFrame, policy: DataFrame, proposed_at: dt.datetime) -> DataFrame:
     """Complete proposal rows: current policy of the category, a repeatable id (hash of
     category, time and proposed terms), status ``proposed``. Proposed fee and final

@@ -7,7 +7,7 @@ averages per-group rates without weights.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.numeric import percent
@@ -193,3 +193,15 @@ def order_metrics_approx(customer_orders: DataFrame, relative_error: float = 0.0
         F.approx_count_distinct("customer_id", relative_error).alias("approx_customers"),
         F.sum("order_total").alias("revenue")),
         "order_month TIMESTAMP, approx_orders BIGINT, approx_customers BIGINT, revenue DECIMAL(22,2)")
+
+
+def metric_answer(view: MetricView, source: DataFrame, dimensions: list[str], measures: list[str],
+                  where: Column | None = None) -> DataFrame:
+    """A metric query in long form: ``dimension_1, dimension_2, measure, value``, a row per group
+    and measure, so that answers of different views can be stacked. Takes up to two dimensions."""
+    if len(dimensions) > 2:
+        raise ValueError(f"{view.name}: at most two dimensions fit the long form, got {dimensions}")
+    names = [_c(d).cast("string") for d in dimensions] + [F.lit(None).cast("string")] * (2 - len(dimensions))
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), _c(m).cast("double").alias("value")) for m in measures])
+    return view.query(source, dimensions, measures, where).select(
+        names[0].alias("dimension_1"), names[1].alias("dimension_2"), F.inline(values))

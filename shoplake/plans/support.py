@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import add_months, ts_literal
+from shoplake.functions.text import normalise_email
 from shoplake.operators.conform import conform
 from shoplake.operators.latest import latest_per_key
 
@@ -138,3 +139,39 @@ def returned_products(customer_returns: DataFrame, who: DataFrame | None = None)
     """Products each customer has returned, with the number of distinct returns."""
     return _asked(customer_returns, who, "customer_id").groupBy("customer_id", "product_id", "product_name") \
         .agg(F.count_distinct("return_id").alias("returns"))
+
+
+def customers_asked_for(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """``request, customer_id, customer_name``: whom each typed ``request`` names, by exact id or
+    by email in any letter case and padding. A request that names nobody keeps a row of NULLs."""
+    known = customers.select("customer_id", "customer_name", "email")
+    by_id = requests.select("request").join(known, _c("request") == _c("customer_id"))
+    by_email = requests.select("request").join(known, normalise_email(_c("request")) == _c("email"))
+    named = by_id.unionAll(by_email).select("request", "customer_id", "customer_name").distinct()
+    return requests.select("request").distinct().join(named, "request", "left")
+
+
+def customer_support_overview(requests: DataFrame, customers: DataFrame, customer_orders: DataFrame,
+                              customer_returns: DataFrame, return_eligibility: DataFrame) -> DataFrame:
+    """What a support agent sees first for each request: who it is, number of orders and the
+    latest one, returns still open, lines that can go back and overdue invoices not paid."""
+    # All rows of an invoice carry the same payment, its latest.
+    unpaid = _c("is_overdue") & ~_c("payment_status").eqNullSafe(F.lit("completed"))
+    orders = customer_orders.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.max("order_date").alias("last_order_date"),
+        F.count_distinct(F.when(unpaid, _c("invoice_id"))).alias("unpaid_overdue_invoices"))
+    closed = F.bool_or(_c("return_status").isin("refund_processed", "rejected"))
+    returns = (customer_returns.groupBy("customer_id", "return_id").agg(closed.alias("closed"))
+               .groupBy("customer_id").agg(F.count_if(~_c("closed")).alias("open_returns")))
+    items = return_eligibility.filter("is_eligible_for_return").groupBy("customer_id").agg(
+        F.count_distinct("order_item_id").alias("returnable_items"))
+    facts = (customers.select("customer_id").join(orders, "customer_id", "left").join(returns, "customer_id", "left")
+             .join(items, "customer_id", "left"))
+    named = customers_asked_for(requests, customers)
+    found = named.filter("customer_id IS NOT NULL").join(facts, "customer_id")
+    nobody = named.filter("customer_id IS NULL")
+    out = found.unionByName(nobody, allowMissingColumns=True).fillna(
+        0, ["orders", "open_returns", "returnable_items", "unpaid_overdue_invoices"])
+    return conform(out, "request STRING, customer_id STRING, customer_name STRING, orders BIGINT, "
+                        "last_order_date TIMESTAMP, open_returns BIGINT, returnable_items BIGINT, "
+                        "unpaid_overdue_invoices BIGINT")

@@ -107,6 +107,19 @@ FEEDS: dict[str, Feed] = {f.name: f for f in (
     CUSTOMERS, PRODUCTS, RETURN_POLICY, ORDERS, ORDER_ITEMS, INVOICES, PAYMENTS, RETURNS,
     SHIPPING_TRACKING)}
 
+# Feeds of neighbouring systems; reports read them as landed, and no refresh loads them.
+RETURN_STATUS_CHANGES = Feed("return_status_changes", "json", (
+    ("change_id", L), ("changed_at", S), ("return_id", S), ("status", S)),
+    "Raw status history of returns, one row per change")
+PAYMENT_CARDS = Feed("payment_cards", "json", (
+    ("auth_id", L), ("card_expiry", S), ("card_number", S), ("payment_id", S)),
+    "Raw card authorisations with full card numbers")
+DISPATCHES = Feed("dispatches", "json", (
+    ("dispatch_id", L), ("dispatched_at", S), ("origin_depot", S), ("tracking_id", S)),
+    "Raw hand-overs of parcels to their carriers")
+
+SIDE_FEEDS: dict[str, Feed] = {f.name: f for f in (RETURN_STATUS_CHANGES, PAYMENT_CARDS, DISPATCHES)}
+
 LINEAGE_COMMENTS = {
     "_rescued_data": "Feed values that did not fit the declared type, as JSON (column -> original text)",
     "source_file": "Landing file the row was read from",

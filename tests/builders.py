@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shoplake.sources.bronze import bronze_from_table
-from shoplake.sources.feeds import FEEDS
+from shoplake.sources.tables import ALL_FEEDS
 
 LANDED = dt.datetime(2026, 1, 1, 1, 0, 0)
 AS_OF = dt.datetime(2026, 7, 2)
@@ -18,7 +18,7 @@ def feed_table(spark: SparkSession, feed: str, rows: list[dict], source_file: st
                mod_time: dt.datetime = LANDED) -> DataFrame:
     """A raw feed table: text columns for CSV feeds, JSON types otherwise, plus lineage.
     Missing keys are NULL; a row may override ``source_file`` / ``file_mod_time``."""
-    f = FEEDS[feed]
+    f = ALL_FEEDS[feed]
     fields = (f.text_schema if f.fmt == "csv" else f.schema).fields
     schema = T.StructType(list(fields) + [T.StructField("source_file", T.StringType()),
                                           T.StructField("file_mod_time", T.TimestampType())])
@@ -29,4 +29,4 @@ def feed_table(spark: SparkSession, feed: str, rows: list[dict], source_file: st
 
 
 def bronze(spark: SparkSession, feed: str, rows: list[dict], **kw) -> DataFrame:
-    return bronze_from_table(feed_table(spark, feed, rows, **kw), FEEDS[feed])
+    return bronze_from_table(feed_table(spark, feed, rows, **kw), ALL_FEEDS[feed])
