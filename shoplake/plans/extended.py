@@ -76,8 +76,9 @@ def policy_eligibility(customers: DataFrame, orders: DataFrame, items: DataFrame
                        returns: DataFrame, policy: DataFrame) -> DataFrame:
     """Return eligibility under the category's policy. Refusals, first match wins: final
     sale, non-returnable product, expired window (product's, else policy's, else 30
-    days), a return already filed (not rejected) for the line. The refund is the line
-    total net of the restocking fee, half up to cents."""
+    days), a return already filed (not rejected) for the line. No days are left when the
+    order has no readable date. The refund is the line total net of the restocking fee,
+    half up to cents."""
     lines = sold_lines(customers, orders, items, products).join(category_policy(policy), "category", "left")
     filed = returns.filter((_c("return_status") != "rejected") & _c("order_item_id").isNotNull()) \
         .select("order_item_id").distinct().withColumn("_filed", F.lit(True))
@@ -87,17 +88,18 @@ def policy_eligibility(customers: DataFrame, orders: DataFrame, items: DataFrame
     final_sale = F.coalesce(_c("is_final_sale"), F.lit(False))
     returnable = F.coalesce(_c("is_returnable"), F.lit(True))
     already = F.coalesce(_c("_filed"), F.lit(False))
-    reason = (F.when(final_sale, F.lit("Final sale items cannot be returned"))
+    reason = (F.when(final_sale, F.lit("Item is a final sale and cannot be returned"))
               .when(~returnable, F.lit("This product category is non-returnable"))
               .when(age > window, F.concat(F.lit("Return window of "), window.cast("string"), F.lit(" days has expired")))
-              .when(already, F.lit("A return has already been filed for this item"))
+              .when(already, F.lit("A return has already been submitted for this item"))
               .otherwise(F.lit("Eligible for return")))
     fee = F.coalesce(_c("restocking_fee_pct"), F.lit(0))
     refund = F.round(_c("line_total") * (F.lit(100) - fee).cast("decimal(5,0)") / 100, 2)
     out = j.select("customer_id", "order_id", "order_item_id", "product_id", "category", "days_since_order",
                    window.alias("effective_return_window"), "restocking_fee_pct", "is_final_sale",
                    (reason == "Eligible for return").alias("is_eligible_for_return"),
-                   reason.alias("eligibility_reason"), days_left(window, age).alias("days_remaining_to_return"),
+                   reason.alias("eligibility_reason"),
+                   F.coalesce(days_left(window, age), F.lit(0)).alias("days_remaining_to_return"),
                    refund.alias("estimated_refund_amount"))
     return conform(out, "customer_id STRING, order_id STRING, order_item_id STRING, product_id STRING, "
                         "category STRING, days_since_order INT, effective_return_window INT, "

@@ -45,16 +45,16 @@ base AS (
   LEFT JOIN pol ON pol.category = p.category LEFT JOIN filed f ON f.order_item_id = oi.order_item_id
   WHERE o.status IN ('delivered', 'shipped')),
 verdict AS (
-  SELECT *, CASE WHEN coalesce(is_final_sale, false) THEN 'Final sale items cannot be returned'
+  SELECT *, CASE WHEN coalesce(is_final_sale, false) THEN 'Item is a final sale and cannot be returned'
                  WHEN NOT returnable THEN 'This product category is non-returnable'
                  WHEN days_since_order > w THEN 'Return window of ' || w || ' days has expired'
-                 WHEN already THEN 'A return has already been filed for this item'
+                 WHEN already THEN 'A return has already been submitted for this item'
                  ELSE 'Eligible for return' END AS eligibility_reason
   FROM base)
 SELECT customer_id, order_id, order_item_id, product_id, category, days_since_order, w AS effective_return_window,
        restocking_fee_pct, is_final_sale, eligibility_reason = 'Eligible for return' AS is_eligible_for_return,
        eligibility_reason,
-       CASE WHEN days_since_order IS NOT NULL THEN greatest(0, w - days_since_order) END AS days_remaining_to_return,
+       CASE WHEN days_since_order IS NOT NULL THEN greatest(0, w - days_since_order) ELSE 0 END AS days_remaining_to_return,
        CAST({ratio(cents("line_total") + " * (100 - coalesce(restocking_fee_pct, 0))", "100", 0)} / 100
             AS DECIMAL(12,2)) AS estimated_refund_amount
 FROM verdict"""

@@ -53,7 +53,7 @@ def test_eligibility_ladder(spark):
          "is_final_sale": "false"}])
     pe = {r.order_item_id: r for r in policy_eligibility(customers, orders, items, products, returns,
                                                            policy).collect()}
-    assert pe["L1"].eligibility_reason == "A return has already been filed for this item"
+    assert pe["L1"].eligibility_reason == "A return has already been submitted for this item"
     assert pe["L4"].effective_return_window == 14 and not pe["L4"].is_eligible_for_return
     assert pe["L4"].estimated_refund_amount == Decimal("8.50")
 
