@@ -8,6 +8,7 @@ blocks on lines of their own, marks list items and aligns the cells of a table i
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -35,6 +36,8 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse
 SPACE = re.compile(r"[ \t\n\r\f]+")
 # Cells wider than this do not widen their column, so that one long cell cannot pad all others.
 COLUMN_WIDTH = 40
+# Deeper lists are not indented further, and the cells of deeper tables run on in one line each row.
+INDENTED_LISTS, ALIGNED_TABLES = 20, 20
 
 
 class Element:
@@ -55,30 +58,36 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.tags = Counter()  # of the open elements, so that most searches among them are spared
+
+    def _close(self, depth: int) -> None:
+        self.tags.subtract(element.tag for element in self.open[depth:])
+        del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
             return
         if tag not in UNSEEN and tag not in VOID and self.open[-1].tag == "head":
-            self.open.pop()  # visible content ends an unclosed head
+            self._close(len(self.open) - 1)  # visible content ends an unclosed head
         closes, within = CLOSED_BY.get(tag, ((), ()))
-        for depth in range(len(self.open) - 1, 0, -1) if closes else ():
+        for depth in range(len(self.open) - 1, 0, -1) if any(self.tags[t] for t in closes) else ():
             if self.open[depth].tag in closes:
-                del self.open[depth:]
+                self._close(depth)
             elif self.open[depth].tag in within:
                 break
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.tags[tag] else ():
             if self.open[depth].tag == tag:
-                del self.open[depth:]
+                self._close(depth)
                 break
             if self.open[depth].tag == "table":
                 break
@@ -118,13 +127,13 @@ class Page:
         self.lines.append(line)
 
 
-def render(root: Element) -> list[str]:
-    """Lines of the visible text below an element. Walks with its own stack, because pages
-    can nest deeper than Python's calls."""
+def render(root: Element, tables: int = 0) -> list[str]:
+    """Lines of the visible text below an element that lies in so many ``tables``. Walks with
+    its own stack, because pages can nest deeper than Python's calls."""
     page = Page()
-    stack: list[tuple] = [(iter(root.children), root, 1)]
+    stack: list[tuple] = [(iter(root.children), root, 1, int(root.tag in ("ul", "ol")))]
     while stack:
-        children, parent, number = stack[-1]
+        children, parent, number, lists = stack[-1]
         child = next(children, None)
         if child is None:
             stack.pop()
@@ -142,24 +151,26 @@ def render(root: Element) -> list[str]:
             continue
         elif child.tag == "br":
             page.end_line()
-        elif child.tag == "table":
+        elif child.tag == "table" and tables < ALIGNED_TABLES:
             page.end_line(True)
-            for line in table_lines(child):
+            for line in table_lines(child, tables + 1):
                 page.whole_line(line)
             page.end_line(True)
         elif child.tag not in VOID or child.tag == "hr":
             if child.tag in BLOCKS:
                 page.end_line(child.tag in SPACED and not (child.tag in ("ul", "ol") and parent.tag == "li"))
             if child.tag == "li":
-                depth = sum(e.tag in ("ul", "ol") for _, e, _ in stack)
-                page.line.append("  " * max(0, depth - 1) + (f"{number}. " if parent.tag == "ol" else "- "))
-                stack[-1] = children, parent, number + 1
-            stack.append((iter(child.children), child, child.start))
+                indent = "  " * min(max(0, lists - 1), INDENTED_LISTS)
+                page.line.append(indent + (f"{number}. " if parent.tag == "ol" else "- "))
+                stack[-1] = children, parent, number + 1, lists
+            elif child.tag in ("td", "th") and tables >= ALIGNED_TABLES:
+                page.text(" ")
+            stack.append((iter(child.children), child, child.start, lists + (child.tag in ("ul", "ol"))))
     page.end_line()
     return page.lines
 
 
-def table_lines(table: Element) -> list[str]:
+def table_lines(table: Element, tables: int) -> list[str]:
     """A table's rows with the cells of a column aligned; rows of one cell stay as they are.
     A cell of several lines is written in one."""
     rows: list[list[str]] = []
@@ -175,10 +186,10 @@ def table_lines(table: Element) -> list[str]:
             pending += reversed(part.children)
         elif part.tag == "tr":
             cells = [c for c in part.children if isinstance(c, Element) and not c.hidden or isinstance(c, str) and c.strip()]
-            rows.append([c.strip() if isinstance(c, str) else " ".join(line.strip() for line in render(c) if line)
+            rows.append([c.strip() if isinstance(c, str) else " ".join(line.strip() for line in render(c, tables) if line)
                          for c in cells])
         else:
-            rows.append([" ".join(line for line in render(part) if line)])
+            rows.append([" ".join(line for line in render(part, tables) if line)])
     widths: list[int] = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))

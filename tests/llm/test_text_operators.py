@@ -58,6 +58,8 @@ def test_page_text_is_laid_out_as_shown():
 def test_odd_pages_render():
     assert html_text.visible_text(None) == html_text.visible_text("") == ""
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
+    assert html_text.visible_text("<table><tr><td>" * 2000 + "deep<td>er") == "deep er"
+    assert html_text.visible_text("<ul><li>" * 2000 + "deep").endswith("- deep")
     assert html_text.visible_text("</p></table>a<td>b<li>c") == "ab\n- c"
     assert html_text.visible_text("<pre>a\n  b</pre>") == "a\n  b"
 
