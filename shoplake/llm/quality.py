@@ -27,17 +27,25 @@ FIT_TEXTS = 12_000
 MIN_TOP_PROBABILITY = 0.5
 HASH_BITS = 18
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+")
+# Tokens among which repeated ones are counted in long texts.
+WINDOW = 400
 # Remembered tokens per process; the table starts over beyond it, which costs time only.
 MEMO_ENTRIES = 400_000
 
 
 def tokens(text: str | None) -> set[str]:
-    """Distinct lower-case words and symbol runs, plus a mark per tenth of repeated ones."""
+    """Distinct lower-case words and symbol runs, plus a mark per tenth of repeated ones.
+
+    Long texts repeat more words by nature, so theirs are counted in windows that cover the
+    whole text, and averaged."""
     found = TOKEN.findall((text or "").lower())
     distinct = set(found)
-    if found:
-        distinct.add(f" repeated {10 - 10 * len(distinct) // len(found)}" if len(found) < 400 else
-                     f" long repeated {10 - 10 * len(set(found[:400])) // 400}")
+    if len(found) >= WINDOW:
+        starts = [*range(0, len(found) - WINDOW, WINDOW), len(found) - WINDOW]
+        different = sum(len(set(found[at:at + WINDOW])) for at in starts)
+        distinct.add(f" long repeated {10 - 10 * different // (WINDOW * len(starts))}")
+    elif found:
+        distinct.add(f" repeated {10 - 10 * len(distinct) // len(found)}")
     return distinct
 
 
