@@ -5,11 +5,10 @@ dimensions and measures by name and gets ``filter -> groupBy -> agg``; measures
 always computed from the source rows at the requested grain, because distinct
 counts and ratios cannot be re-aggregated. No dimensions gives a grand total.
 
-Plan shape: when every requested distinct count is over the same key (say
-``return_id``), the view aggregates in two levels, first by dimensions plus key
-and then by dimensions, instead of letting Spark expand each row once per
-distinct measure. Both levels combine partially before their shuffle, so a hot
-dimension value is reduced map-side.
+Plan shape: distinct counts are taken in two levels, first by dimensions plus key (say
+``return_id``) and then by dimensions. Conditional counts of a key are flags on its group,
+so rows are copied once per distinct key and not once per distinct measure. Both levels
+combine partially before their shuffle, so a hot dimension value is reduced map-side.
 """
 
 from __future__ import annotations
@@ -51,8 +50,8 @@ def count_if(where: Callable[[], Column]) -> Measure:
 
 
 def _mean(total: Column, count: Column) -> Column:
-    """Exact mean as DOUBLE: decimal sums are divided in decimal before the cast."""
-    return (total / F.nullif(count, F.lit(0))).cast("double")
+    """Mean as DOUBLE. Sums are exact until here; a decimal quotient would keep fewer digits."""
+    return total.cast("double") / F.nullif(count, F.lit(0))
 
 
 @dataclass
@@ -78,9 +77,9 @@ class MetricView:
                 base += [d for d in self.derived[m][0] if d not in base]
         df = source if where is None else source.filter(where)
         dims = [self.dimensions[d]().alias(d) for d in dimensions]
-        keys = {self.measures[m].key for m in base if self.measures[m].kind == "distinct"}
-        if len(keys) == 1:
-            grouped = self._two_level(df, dims, dimensions, base, keys.pop())
+        keys = list(dict.fromkeys(self.measures[m].key for m in base if self.measures[m].kind == "distinct"))
+        if keys:
+            grouped = self._two_level(df, dims, dimensions, base, keys)
         else:
             grouped = self._one_level(df, dims, base)
         out = [F.col(d) for d in dimensions]
@@ -108,22 +107,28 @@ class MetricView:
         return df.groupBy(*dims).agg(*aggs) if dims else df.agg(*aggs)
 
     def _two_level(self, df: DataFrame, dims: list[Column], dim_names: list[str], names: list[str],
-                   key: str) -> DataFrame:
+                   keys: list[str]) -> DataFrame:
+        if len(keys) == 1:
+            df = df.withColumns({"_at": F.lit(0), "_key": F.col(keys[0])})
+        else:
+            df = df.select("*", F.inline(F.array(*[
+                F.struct(F.lit(i).alias("_at"), F.col(k).cast("string").alias("_key")) for i, k in enumerate(keys)])))
+        once = F.col("_at") == 0  # the copy of a row that sums and counts of rows use
         first, second = [], []
         for i, n in enumerate(names):
             m = self.measures[n]
             if m.kind == "sum":
-                first.append(F.sum(m.value()).alias(f"_s{i}"))
+                first.append(F.sum(F.when(once, m.value())).alias(f"_s{i}"))
                 second.append(F.sum(f"_s{i}").alias(n))
             elif m.kind == "mean":
-                first += [F.sum(m.value()).alias(f"_s{i}"), F.count(m.value()).alias(f"_n{i}")]
+                first += [F.sum(F.when(once, m.value())).alias(f"_s{i}"), F.count(F.when(once, m.value())).alias(f"_n{i}")]
                 second.append(_mean(F.sum(f"_s{i}"), F.sum(f"_n{i}")).alias(n))
             elif m.kind == "count_if":
-                first.append(F.count_if(m.where()).alias(f"_c{i}"))
+                first.append(F.count_if(once & m.where()).alias(f"_c{i}"))
                 second.append(F.sum(f"_c{i}").alias(n))
             else:
-                flag = F.lit(True) if m.where is None else F.coalesce(m.where(), F.lit(False))
-                first.append(F.max(flag).alias(f"_f{i}"))
+                met = F.lit(True) if m.where is None else F.coalesce(m.where(), F.lit(False))
+                first.append(F.max(met & (F.col("_at") == keys.index(m.key))).alias(f"_f{i}"))
                 second.append(F.count_if(F.col(f"_f{i}") & F.col("_key").isNotNull()).alias(n))
-        per_key = df.groupBy(*dims, F.col(key).alias("_key")).agg(*first)
+        per_key = df.groupBy(*dims, "_at", "_key").agg(*first)
         return per_key.groupBy(*dim_names).agg(*second) if dim_names else per_key.agg(*second)

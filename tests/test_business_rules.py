@@ -130,5 +130,9 @@ def test_metric_view_strategies_agree(spark):
     got = {r.grp: r for r in two_level.collect()}
     assert got["a"].returns == 2 and got["a"].rejected == 1 and got["a"].amount == 4.0
     assert got["a"].mean_amount == 2.0 and got["b"].approved_rows == 2 and got["b"].returns == 1
+    view.measures["numbers"] = distinct("n", lambda: F.col("amount") > 1)  # a second key
+    two_keys = view.query(df, ["grp"])
+    assert same_rows(spark_rows(two_keys), spark_rows(view._one_level(df, [F.col("grp")], list(view.measures))))
+    assert {r.grp: r.numbers for r in two_keys.collect()} == {"a": 1, "b": 1}
     total = view.query(df, [], ["returns", "amount"]).first()
     assert total.returns == 3 and total.amount == 10.0

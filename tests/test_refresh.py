@@ -1,32 +1,45 @@
 """Materialising tables with comments, and repeatable refreshes."""
 
+import pytest
+
 from shoplake.plans.lake import ShopLake
 from shoplake.plans.refresh import materialize, silver_refresh
 from tests.compare import spark_rows
 
 
-def test_materialize_overwrites_and_keeps_comments(spark, small_dir, scratch):
+def test_a_new_version_replaces_the_table_and_keeps_comments(spark, small_dir, scratch):
     lake = ShopLake(spark, small_dir)
     path = f"{scratch}/silver_orders"
     df = lake.silver("orders")
-    materialize(df.limit(3), path)
+    old = materialize(df.limit(3), path, table="t_silver_orders")
     out = materialize(df, path, "Cleaned orders", {"order_id": "Order identifier"}, table="t_silver_orders")
-    assert out.count() == df.count()
+    assert out.count() == spark.table("t_silver_orders").count() == df.count()
+    assert old.count() == 3  # files of the version before are left alone
     assert spark.catalog.getTable("t_silver_orders").description == "Cleaned orders"
-    field = [f for f in spark.read.parquet(path).schema.fields if f.name == "order_id"][0]
+    field = [f for f in out.schema.fields if f.name == "order_id"][0]
     assert field.metadata.get("comment") == "Order identifier"
 
 
+def test_tables_with_files_of_their_own_are_not_replaced(spark, scratch):
+    spark.range(3).write.saveAsTable("t_managed")
+    try:
+        with pytest.raises(ValueError, match="managed"):
+            materialize(spark.range(5), f"{scratch}/numbers", table="t_managed")
+        assert spark.table("t_managed").count() == 3
+    finally:
+        spark.sql("DROP TABLE t_managed")
+
+
 def test_silver_refresh_is_repeatable(spark, small_dir, scratch):
     lake = ShopLake(spark, small_dir)
     first = spark_rows(silver_refresh(lake, f"{scratch}/silver"))
-    tables = {n: spark_rows(spark.read.parquet(f"{scratch}/silver/{n}")) for n in ("customers", "returns")}
+    tables = {n: spark_rows(spark.table(f"shop_silver.{n}")) for n in ("customers", "returns")}
     assert spark.catalog.getTable("shop_silver.orders").description.startswith("Orders")
     email = [f for f in spark.table("shop_silver.customers").schema.fields if f.name == "email"][0]
     assert "lower-cased" in email.metadata.get("comment", "")
     assert spark_rows(silver_refresh(lake, f"{scratch}/silver")) == first
     for n, rows in tables.items():
-        assert spark_rows(spark.read.parquet(f"{scratch}/silver/{n}")) == rows
+        assert spark_rows(spark.table(f"shop_silver.{n}")) == rows
 
 
 def test_views_answer_sql(spark, small_dir):
