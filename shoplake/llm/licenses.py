@@ -45,6 +45,13 @@ TEMPLATES = {
         "documentation files (the Software), to deal in the Software without restriction"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
+# Notices that keep all rights. They often stand beside a licence, so they count only without one.
+RESERVED = "all-rights-reserved"
+RESERVING = [
+    "All rights reserved.",
+    "Proprietary and confidential.",
+    "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+    "No part of this work may be reproduced or distributed without the prior written permission of the copyright owner."]
 MIN_COSINE = 0.75
 WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([.-][a-z0-9.-]*)?$"
@@ -55,11 +62,12 @@ class Templates:
 
     def __init__(self, templates: dict[str, list[str]], min_cosine: float):
         self.min_cosine = min_cosine
-        notices = [(name, Counter(WORD.findall(text.lower()))) for name, texts in templates.items() for text in texts]
+        notices = [(name, Counter(WORD.findall(text.lower())))
+                   for name, texts in [*templates.items(), (RESERVED, RESERVING)] for text in texts]
         spread = Counter(word for _, words in notices for word in words)
         self.weights = {word: 1 + math.log(len(notices) / n) for word, n in spread.items()}
         # A word that no template has counts as if one had it.
-        self.unknown = 1 + math.log(len(notices)) if notices else 1.0
+        self.unknown = 1 + math.log(len(notices))
         self.by_word: dict[str, list[tuple[int, float]]] = {}
         self.names = [name for name, _ in notices]
         for i, (_, words) in enumerate(notices):
@@ -77,8 +85,9 @@ class Templates:
                 self.anchors.add(word)
                 rest -= dict(self.by_word[word])[i] ** 2
 
-    def nearest(self, text: str) -> tuple[float, str | None]:
-        """The largest cosine and its licence; the first in template order wins ties."""
+    def nearest(self, text: str) -> tuple[bool, float, str | None]:
+        """Whether a licence reaches the threshold, the largest cosine and its name; the first in
+        template order wins ties. Notices that reserve all rights come after every licence."""
         words = Counter(WORD.findall(text))
         length, products = 0.0, [0.0] * len(self.names)
         for word, n in words.items():
@@ -86,26 +95,29 @@ class Templates:
             length += weight * weight
             for i, part in self.by_word.get(word, ()):
                 products[i] += weight * part
-        best = max(range(len(products)), key=products.__getitem__, default=None)
-        if best is None or not products[best]:
-            return 0.0, None
-        return products[best] / math.sqrt(length), self.names[best]
+        least = self.min_cosine * math.sqrt(length)
+        near = [i for i, product in enumerate(products) if product and product >= least]
+        if not near:
+            return False, 0.0, None
+        best = max(near, key=lambda i: (self.names[i] != RESERVED, products[i]))
+        return self.names[best] != RESERVED, products[best] / math.sqrt(length), self.names[best]
 
     def of_text(self, text: str | None) -> dict | None:
         """The best notice of a text, looking at each paragraph and at each of its lines."""
-        best, text = (0.0, None), (text or "").lower()
+        best, text = (False, 0.0, None), (text or "").lower()
         if self.anchors.isdisjoint(WORD.findall(text)):
             return None
         for paragraph in text.split("\n\n"):
             lines = paragraph.split("\n")
             for part in lines if len(lines) == 1 else [*lines, paragraph]:
                 if not self.anchors.isdisjoint(WORD.findall(part)):
-                    best = max(best, self.nearest(part), key=lambda b: b[0])
-        return {"license": best[1], "cosine": best[0]} if best[0] >= self.min_cosine else None
+                    best = max(best, self.nearest(part), key=lambda b: b[:2])
+        return {"license": best[2], "cosine": best[1]} if best[2] else None
 
 
 def notice(text: Column | str, templates: dict[str, list[str]] = TEMPLATES, min_cosine: float = MIN_COSINE) -> Column:
-    """Struct column ``license, cosine`` of the nearest template, null below the threshold."""
+    """Struct column ``license, cosine`` of the nearest template, null below the threshold.
+    Texts that only reserve all rights get the licence ``all-rights-reserved``."""
 
     @F.pandas_udf("license string, cosine double")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -107,6 +107,20 @@ def test_files_inherit_from_the_nearest_licence(spark):
     assert licenses.file_licenses(files.limit(0)).count() == 0
 
 
+def license_of(text):
+    found = licenses.Templates(licenses.TEMPLATES, licenses.MIN_COSINE).of_text(text)
+    return found and found["license"]
+
+
+def test_reserved_rights_are_not_replaced_by_an_inherited_licence(spark):
+    files = spark.createDataFrame([
+        ("a", "LICENSE", "Released under the MIT License."), ("a", "kept.txt", "prose\nAll rights reserved.\nprose"),
+        ("a", "given.txt", "All rights reserved.\nLicensed under CC BY 4.0."),
+    ], "repository string, path string, text string")
+    got = {r.path: (r.license, r.inherited_from) for r in licenses.file_licenses(files).collect()}
+    assert got == {"LICENSE": ("MIT", None), "kept.txt": ("all-rights-reserved", None), "given.txt": ("CC-BY-4.0", None)}
+
+
 def test_archived_records_come_back(spark, scratch):
     long, short = "<p>é</p>" * 200, "<p>hi</p>"
     pages = [(1, "http://a/1", long), (2, "http://a/2\r\nX: y", long), (3, None, short), (4, "http://a/4", short), (5, "http://a/5", None),
