@@ -54,7 +54,11 @@ RESERVING = [
     "No part of this work may be reproduced or distributed without the prior written permission of the copyright owner."]
 MIN_COSINE = 0.75
 WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
-LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([.-][a-z0-9.-]*)?$"
+LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([._-][a-z0-9._-]*)?$"
+# Such a file may also be program code, as license.py is. These names are licence texts whatever they say.
+LICENSE_TEXT = (r"^(?i:licen[sc]e|copying)([-_][A-Za-z0-9]+(\.[0-9]+)*)*"
+                r"(\.(?i:txt|text|md|markdown|rst|adoc|html?|rtf)|\.[A-Z][A-Za-z0-9.-]*)?$")
+UNKNOWN = "unknown"
 
 
 class Templates:
@@ -136,9 +140,11 @@ def file_licenses(files: DataFrame, repository_column: str = "repository", path_
 
     A file's own notice counts first; otherwise the licence file of the nearest directory at or
     above its own, whose path ``inherited_from`` names. Among several licence files of one
-    directory the nearest to its template wins, then the first by name. Files without either,
-    and files without a path or repository and a notice, have a null licence. Repeated rows are
-    treated alike. Columns with the names of the three new ones are replaced.
+    directory the nearest to its template wins, then the first by name. A licence file that no
+    template matches has and hands down the licence ``unknown``, because the licence of a
+    directory further up does not hold below it. Files without either, and files without a path
+    or repository and a notice, have a null licence. Repeated rows are treated alike. Columns with
+    the names of the three new ones are replaced.
     """
     slash = F.lit("/")
     path = F.regexp_replace(F.col(path_column), "^/+", "")
@@ -149,9 +155,12 @@ def file_licenses(files: DataFrame, repository_column: str = "repository", path_
     stored = new_run_dir(files.sparkSession, "license-notices")
     own.write.parquet(stored)
     own = files.sparkSession.read.schema(own.schema).parquet(stored)
+    unlisted = F.col("_own.license").isNull() & F.element_at("_parts", -1).rlike(LICENSE_TEXT)
+    own = own.withColumn("_own", F.struct(F.when(unlisted, UNKNOWN).otherwise(F.col("_own.license")).alias("license"),
+                                          F.col("_own.cosine").alias("cosine")))
     depth = F.size("_parts") - 1
     folder = F.array_join(F.slice("_parts", F.lit(1), depth), "/")
-    order = F.struct((-F.col("_own.cosine")).alias("far"), path.alias("path"), F.col("_own.license").alias("license"))
+    order = F.struct((-F.coalesce("_own.cosine", F.lit(0.0))).alias("far"), path.alias("path"), F.col("_own.license").alias("license"))
     granted = (own.where(F.element_at("_parts", -1).rlike(LICENSE_FILE) & F.col("_own.license").isNotNull())
                .groupBy(F.col(repository_column).alias("_repository"), folder.alias("_folder")).agg(F.min(order).alias("_grant")))
     # Licences are handed down to folders, not files: there are far fewer of them.

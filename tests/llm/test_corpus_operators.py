@@ -121,6 +121,19 @@ def test_reserved_rights_are_not_replaced_by_an_inherited_licence(spark):
     assert got == {"LICENSE": ("MIT", None), "kept.txt": ("all-rights-reserved", None), "given.txt": ("CC-BY-4.0", None)}
 
 
+def test_an_unlisted_licence_file_decides_for_its_folder(spark):
+    files = spark.createDataFrame([
+        ("a", "LICENSE", "Released under the MIT License."), ("a", "main.c", ""), ("a", "tools/license.py", "import re"),
+        ("a", "tools/x.py", ""), ("a", "vendor/LICENSE.txt", "You may use this with the consent of its makers."),
+        ("a", "vendor/deep/x.c", ""), ("a", "both/COPYING", None), ("a", "both/LICENSE", "Licensed under CC BY 4.0."), ("a", "both/x.c", ""),
+    ], "repository string, path string, text string")
+    got = {r.path: (r.license, r.inherited_from) for r in licenses.file_licenses(files).collect()}
+    assert got == {
+        "LICENSE": ("MIT", None), "main.c": ("MIT", "LICENSE"), "tools/license.py": ("MIT", "LICENSE"), "tools/x.py": ("MIT", "LICENSE"),
+        "vendor/LICENSE.txt": ("unknown", None), "vendor/deep/x.c": ("unknown", "vendor/LICENSE.txt"),
+        "both/COPYING": ("unknown", None), "both/LICENSE": ("CC-BY-4.0", None), "both/x.c": ("CC-BY-4.0", "both/LICENSE")}
+
+
 def test_archived_records_come_back(spark, scratch):
     long, short = "<p>é</p>" * 200, "<p>hi</p>"
     pages = [(1, "http://a/1", long), (2, "http://a/2\r\nX: y", long), (3, None, short), (4, "http://a/4", short), (5, "http://a/5", None),
