@@ -18,31 +18,59 @@ from pyspark.sql import functions as F
 
 from shoplake.session import new_run_dir
 
+CREATIVE_COMMONS = {
+    "CC-BY": "Attribution", "CC-BY-SA": "Attribution-ShareAlike", "CC-BY-ND": "Attribution-NoDerivatives",
+    "CC-BY-NC": "Attribution-NonCommercial", "CC-BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+CREATIVE_COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
+# Each with its kind, version and date.
+GNU = {
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"), "GPL-1.0": ("General", "1", "February 1989"),
+    "GPL-2.0": ("General", "2", "June 1991"), "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"), "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007")}
+BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+             "the following conditions are met")
+BSD_CONDITIONS = (
+    ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution. ")
+BSD_END = "This software is provided by the copyright holders and contributors as is and any express or implied warranties"
+
+
+def gnu_notices(name: str, kind: str, version: str, date: str) -> list[str]:
+    terms = f"is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
+    return [f"Licensed under the GNU {kind} Public License, version {version}.",
+            f"This work is licensed under the GNU {kind} Public License, version {version}.",
+            f"Licensed under the {name.split('-')[0]} {version}.",
+            f"GNU {kind} Public License, Version {version}, {date}",
+            f"This program {terms} as published by the Free Software Foundation; either version {version} of the License",
+            f"This program {terms} version {version} as published by the Free Software Foundation."]
+
+
 # The usual notices of common licences, by SPDX identifier.
 TEMPLATES = {
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
+    "Apache-1.1": ["Licensed under the Apache License, Version 1.1."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", BSD_START + BSD_CONDITIONS + BSD_END],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under the Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
+        BSD_START + BSD_CONDITIONS + "3. Neither the name of the copyright holder nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written permission. " + BSD_END],
+    **{f"{name}-{version}": [
+        f"Licensed under {name.replace('-', ' ', 1)} {version}.",
+        f"Licensed under the Creative Commons {terms} {version} {scope} License.",
+        f"creativecommons.org/licenses/{name[3:]}/{version}"]
+       for name, terms in CREATIVE_COMMONS.items() for version, scope in CREATIVE_COMMONS_VERSIONS.items()},
+    **{name: gnu_notices(name, *rest) for name, rest in GNU.items()},
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the Software), to deal in the Software without restriction"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 # Notices that keep all rights. They often stand beside a licence, so they count only without one.
@@ -52,13 +80,30 @@ RESERVING = [
     "Proprietary and confidential.",
     "Unauthorized copying of this file, via any medium, is strictly prohibited.",
     "No part of this work may be reproduced or distributed without the prior written permission of the copyright owner."]
+# The start that several licences share tells little, so it counts only where no whole notice is found.
+SHARED = {"BSD-3-Clause": [BSD_START]}
+UNKNOWN = "unknown"
 MIN_COSINE = 0.75
-WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
+# Version 2.0 is the same word as version 2.
+WORD = re.compile(r"[a-z]+|(?<![0-9]\.)[0-9]+(?:\.0*[1-9][0-9]*)*")
+SPELLINGS = [("share-alike", "sharealike"), ("share alike", "sharealike"), ("non-commercial", "noncommercial"),
+             ("no-deriv", "noderiv"), ("no deriv", "noderiv"), ("noderivatives", "noderivs"), ("gplv", "gpl ")]
+# Words that are frequent in any text; they are the last ones to search for.
+FREQUENT = set("""a above all an and any are as at be by can code copy copyright date deal either except file files following form
+forms free general in is it its may met must name names not of or other part person prior program public published software source
+that the this to under use used v version with without work works written""".split())
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([._-][a-z0-9._-]*)?$"
 # Such a file may also be program code, as license.py is. These names are licence texts whatever they say.
 LICENSE_TEXT = (r"^(?i:licen[sc]e|copying)([-_][A-Za-z0-9]+(\.[0-9]+)*)*"
                 r"(\.(?i:txt|text|md|markdown|rst|adoc|html?|rtf)|\.[A-Z][A-Za-z0-9.-]*)?$")
-UNKNOWN = "unknown"
+
+
+def normal(text: str) -> str:
+    """The text in lower case, with one spelling for each of the terms that licences are told apart by."""
+    text = text.lower()
+    for spelling, usual in SPELLINGS:
+        text = text.replace(spelling, usual)
+    return text
 
 
 class Templates:
@@ -66,8 +111,12 @@ class Templates:
 
     def __init__(self, templates: dict[str, list[str]], min_cosine: float):
         self.min_cosine = min_cosine
-        notices = [(name, Counter(WORD.findall(text.lower())))
-                   for name, texts in [*templates.items(), (RESERVED, RESERVING)] for text in texts]
+        ranked = [(3, templates), (2, SHARED if templates else {}), (0, {RESERVED: RESERVING})]
+        notices = [(name, Counter(WORD.findall(normal(text))))
+                   for _, group in ranked for name, texts in group.items() for text in texts]
+        self.ranks = [rank for rank, group in ranked for texts in group.values() for _ in texts]
+        # The version in a licence's name, if the notice states it: close relatives differ in it alone.
+        self.versions = [set(WORD.findall(re.sub("[^0-9.]+", " ", name))) & words.keys() for name, words in notices]
         spread = Counter(word for _, words in notices for word in words)
         self.weights = {word: 1 + math.log(len(notices) / n) for word, n in spread.items()}
         # A word that no template has counts as if one had it.
@@ -79,43 +128,46 @@ class Templates:
             for word, n in words.items():
                 self.by_word.setdefault(word, []).append((i, n * self.weights[word] / length))
         # Words without which no text can reach the threshold: the other words of each notice
-        # together weigh too little. Heavy and long words are taken first, as they are rare elsewhere.
+        # together weigh too little. Words that are rare elsewhere are taken first.
         self.anchors: set[str] = set()
         for i, (_, words) in enumerate(notices):
             rest = 1.0
-            for word in sorted(words, key=lambda w: (-self.weights[w], -len(w), w)):
+            for word in sorted(words, key=lambda w: (w in FREQUENT or w[0].isdigit(), -self.weights[w], -len(w), w)):
                 if rest < min_cosine ** 2:
                     break
                 self.anchors.add(word)
                 rest -= dict(self.by_word[word])[i] ** 2
 
-    def nearest(self, text: str) -> tuple[bool, float, str | None]:
-        """Whether a licence reaches the threshold, the largest cosine and its name; the first in
-        template order wins ties. Notices that reserve all rights come after every licence."""
-        words = Counter(WORD.findall(text))
+    def nearest(self, found: list[str]) -> tuple[int, float, str | None]:
+        """Rank, cosine and licence of the best template for some words; the first in template
+        order wins ties. The licence is ``unknown`` where only another version has a template."""
+        words = Counter(found)
         length, products = 0.0, [0.0] * len(self.names)
         for word, n in words.items():
             weight = n * self.weights.get(word, self.unknown)
             length += weight * weight
             for i, part in self.by_word.get(word, ()):
                 products[i] += weight * part
-        least = self.min_cosine * math.sqrt(length)
-        near = [i for i, product in enumerate(products) if product and product >= least]
-        if not near:
-            return False, 0.0, None
-        best = max(near, key=lambda i: (self.names[i] != RESERVED, products[i]))
-        return self.names[best] != RESERVED, products[best] / math.sqrt(length), self.names[best]
+        length = math.sqrt(length)
+        best = (-1, 0.0, None)
+        for i, product in enumerate(products):
+            if product and product >= self.min_cosine * length:
+                stated = self.versions[i] <= words.keys()
+                match = self.ranks[i] if stated else 1, product / length, self.names[i] if stated else UNKNOWN
+                best = max(best, match, key=lambda b: b[:2])
+        return best
 
     def of_text(self, text: str | None) -> dict | None:
         """The best notice of a text, looking at each paragraph and at each of its lines."""
-        best, text = (False, 0.0, None), (text or "").lower()
+        best, text = (-1, 0.0, None), normal(text or "")
         if self.anchors.isdisjoint(WORD.findall(text)):
             return None
         for paragraph in text.split("\n\n"):
             lines = paragraph.split("\n")
             for part in lines if len(lines) == 1 else [*lines, paragraph]:
-                if not self.anchors.isdisjoint(WORD.findall(part)):
-                    best = max(best, self.nearest(part), key=lambda b: b[:2])
+                words = WORD.findall(part)
+                if not self.anchors.isdisjoint(words):
+                    best = max(best, self.nearest(words), key=lambda b: b[:2])
         return {"license": best[2], "cosine": best[1]} if best[2] else None
 
 

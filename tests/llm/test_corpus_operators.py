@@ -112,6 +112,24 @@ def license_of(text):
     return found and found["license"]
 
 
+def test_close_relatives_get_their_own_labels():
+    header = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+              "published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    for text, name in [
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"), ("CC BY-ND 4.0", "CC-BY-ND-4.0"), ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+        ("Licensed under a Creative Commons Attribution-Share Alike 3.0 Unported License.", "CC-BY-SA-3.0"),
+        (header.format("program", ";", "General", ";", "2"), "GPL-2.0"), (header.format("program", ":", "General", ",", "3"), "GPL-3.0"),
+        (header.format("program", ":", "Affero General", ",", "3"), "AGPL-3.0"),
+        (header.format("library", ";", "Lesser General", ";", "2.1"), "LGPL-2.1"),
+        (header.format("library", ":", "Lesser General", ",", "3"), "LGPL-3.0"), ("Licensed under the GPLv2.", "GPL-2.0"),
+        ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"),
+        ("Licensed under the GNU General Public License, version 4.", "unknown"), (licenses.BSD_START, "BSD-3-Clause"),
+    ]:
+        assert license_of(text) == name, text
+    for names in licenses.TEMPLATES.items():
+        assert {license_of(text) for text in names[1]} == {names[0]}
+
+
 def test_reserved_rights_are_not_replaced_by_an_inherited_licence(spark):
     files = spark.createDataFrame([
         ("a", "LICENSE", "Released under the MIT License."), ("a", "kept.txt", "prose\nAll rights reserved.\nprose"),
