@@ -86,11 +86,14 @@ UNKNOWN = "unknown"
 MIN_COSINE = 0.75
 # Version 2.0 is the same word as version 2.
 WORD = re.compile(r"[a-z]+|(?<![0-9]\.)[0-9]+(?:\.0*[1-9][0-9]*)*")
+SENTENCE_END = re.compile(r"(?<=[.!?;])\s+")
+# The tag that names a file's licence outright, or several joined by operators.
+TAG = re.compile(r"(?i:spdx-license-identifier):[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[\w.+-]+\)*)*)")
 SPELLINGS = [("share-alike", "sharealike"), ("share alike", "sharealike"), ("non-commercial", "noncommercial"),
              ("no-deriv", "noderiv"), ("no deriv", "noderiv"), ("noderivatives", "noderivs"), ("gplv", "gpl ")]
-# Words that are frequent in any text; they are the last ones to search for.
-FREQUENT = set("""a above all an and any are as at be by can code copy copyright date deal either except file files following form
-forms free general in is it its may met must name names not of or other part person prior program public published software source
+# Words that are frequent in any text: they weigh least, and are the last ones to search for.
+FREQUENT = set("""a above an and any are as at be by can code copy copyright date deal either except file files following form
+forms free from general in is it its may met must name names no not of or other part person prior program public published software source
 that the this to under use used v version with without work works written""".split())
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([._-][a-z0-9._-]*)?$"
 # Such a file may also be program code, as license.py is. These names are licence texts whatever they say.
@@ -112,30 +115,34 @@ class Templates:
     def __init__(self, templates: dict[str, list[str]], min_cosine: float):
         self.min_cosine = min_cosine
         ranked = [(3, templates), (2, SHARED if templates else {}), (0, {RESERVED: RESERVING})]
-        notices = [(name, Counter(WORD.findall(normal(text))))
-                   for _, group in ranked for name, texts in group.items() for text in texts]
+        texts = [(name, WORD.findall(normal(text))) for _, group in ranked for name, texts in group.items() for text in texts]
+        notices = [(name, Counter(words)) for name, words in texts]
         self.ranks = [rank for rank, group in ranked for texts in group.values() for _ in texts]
         # The version in a licence's name, if the notice states it: close relatives differ in it alone.
         self.versions = [set(WORD.findall(re.sub("[^0-9.]+", " ", name))) & words.keys() for name, words in notices]
         spread = Counter(word for _, words in notices for word in words)
-        self.weights = {word: 1 + math.log(len(notices) / n) for word, n in spread.items()}
+        self.weights = {word: 1.0 if word in FREQUENT else 1 + math.log(len(notices) / n) for word, n in spread.items()}
         # A word that no template has counts as if one had it.
         self.unknown = 1 + math.log(len(notices))
         self.by_word: dict[str, list[tuple[int, float]]] = {}
         self.names = [name for name, _ in notices]
+        self.identifiers = {name.lower(): name for name in templates}
         for i, (_, words) in enumerate(notices):
             length = math.sqrt(sum((n * self.weights[w]) ** 2 for w, n in words.items()))
             for word, n in words.items():
                 self.by_word.setdefault(word, []).append((i, n * self.weights[word] / length))
         # Words without which no text can reach the threshold: the other words of each notice
         # together weigh too little. Words that are rare elsewhere are taken first.
-        self.anchors: set[str] = set()
+        # Each comes with its places in the notices and their lengths.
+        self.anchors: dict[str, set[tuple[int, int]]] = {}
+        self.longest = max(len(words) for _, words in texts)
         for i, (_, words) in enumerate(notices):
             rest = 1.0
             for word in sorted(words, key=lambda w: (w in FREQUENT or w[0].isdigit(), -self.weights[w], -len(w), w)):
                 if rest < min_cosine ** 2:
                     break
-                self.anchors.add(word)
+                self.anchors.setdefault(word, set()).update(
+                    (at, len(texts[i][1])) for at, w in enumerate(texts[i][1]) if w == word)
                 rest -= dict(self.by_word[word])[i] ** 2
 
     def nearest(self, found: list[str]) -> tuple[int, float, str | None]:
@@ -157,17 +164,46 @@ class Templates:
                 best = max(best, match, key=lambda b: b[:2])
         return best
 
-    def of_text(self, text: str | None) -> dict | None:
-        """The best notice of a text, looking at each paragraph and at each of its lines."""
-        best, text = (-1, 0.0, None), normal(text or "")
-        if self.anchors.isdisjoint(WORD.findall(text)):
+    def tagged(self, text: str) -> str | None:
+        """The licence that a tag in the text names, also one without a template. Whether later
+        versions are allowed too is left out, as in the names of the templates."""
+        tag = TAG.search(text)
+        if not tag:
             return None
-        for paragraph in text.split("\n\n"):
-            lines = paragraph.split("\n")
-            for part in lines if len(lines) == 1 else [*lines, paragraph]:
-                words = WORD.findall(part)
-                if not self.anchors.isdisjoint(words):
-                    best = max(best, self.nearest(words), key=lambda b: b[:2])
+
+        def usual(identifier: re.Match) -> str:
+            plain = re.sub(r"(?i)(-only|-or-later|\+)$", "", identifier[0])
+            return self.identifiers.get(plain.lower(), identifier[0])
+
+        return re.sub(r"[\w.+-]+", usual, tag[1].rstrip("."))
+
+    def parts(self, text: str, words: list[str]) -> Iterator[list[str]]:
+        """Words of the places where a notice may stand: paragraphs, lines and sentences with an
+        anchor, and around each anchor as many words as its notices have, or a few more."""
+        hits = self.anchors.keys() & set(words)
+        for paragraph in text.split("\n\n") if hits else ():
+            if any(hit in paragraph for hit in hits):
+                for part in dict.fromkeys([paragraph, *paragraph.split("\n"), *SENTENCE_END.split(paragraph)]):
+                    if any(hit in part for hit in hits):
+                        found = WORD.findall(part)
+                        if len(found) <= 2 * self.longest:  # in longer ones a notice would not stand out
+                            yield found
+        spans = set()
+        for i, word in enumerate(words) if hits else ():
+            if word in hits:
+                for at, length in self.anchors[word]:
+                    start = max(0, i - at)
+                    spans |= {(start, start + length), (start, start + length + length // 4 + 1)}
+        for start, end in sorted(spans):
+            yield words[start:end]
+
+    def of_text(self, text: str | None) -> dict | None:
+        """The licence that a text names by a tag, otherwise its best notice."""
+        if tagged := self.tagged(text or ""):
+            return {"license": tagged, "cosine": 1.0}
+        text = normal(text or "")
+        best = max(map(self.nearest, self.parts(text, WORD.findall(text))), default=(-1, 0.0, None),
+                   key=lambda b: b[:2])
         return {"license": best[2], "cosine": best[1]} if best[2] else None
 
 

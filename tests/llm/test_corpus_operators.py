@@ -130,6 +130,18 @@ def test_close_relatives_get_their_own_labels():
         assert {license_of(text) for text in names[1]} == {names[0]}
 
 
+def test_notices_are_found_among_other_words():
+    prose = "the river runs north past a quiet table and a green lamp " * 40
+    apache = "Copyright 2020 Google Inc. Licensed under the Apache License, Version 2.0."
+    for text, name in [
+        (apache, "Apache-2.0"), (prose + apache + prose, "Apache-2.0"), (prose + "released under the MIT\nLicense " + prose, "MIT"),
+        (prose + licenses.TEMPLATES["GPL-2.0"][-2] + prose, "GPL-2.0"), (prose, None), ("Some rights reserved.", None),
+        ("# SPDX-License-Identifier: MIT", "MIT"), ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+        ("// SPDX-License-Identifier: (Apache-2.0 OR ISC)\n// All rights reserved.", "(Apache-2.0 OR ISC)"),
+    ]:
+        assert license_of(text) == name, text[:200]
+
+
 def test_reserved_rights_are_not_replaced_by_an_inherited_licence(spark):
     files = spark.createDataFrame([
         ("a", "LICENSE", "Released under the MIT License."), ("a", "kept.txt", "prose\nAll rights reserved.\nprose"),
