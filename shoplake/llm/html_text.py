@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never shown.
-UNSEEN = set("head script style template noscript title datalist object iframe svg math audio video canvas".split())
+UNSEEN = set("""head script style template noscript title datalist object iframe audio video canvas
+desc metadata defs symbol annotation annotation-xml""".split())
+# What stands between the parts of a formula when it is written in one line.
+JOINTS = {"mfrac": "/", "msup": "^", "msub": "_", "msubsup": "_^", "mover": "^", "munder": "_", "munderover": "_^"}
 # Blocks that stand apart from their neighbours by an empty line, and those that only start a line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = SPACED | set("""address article aside body center dd details dialog div dt fieldset figcaption footer form
@@ -41,12 +44,14 @@ INDENTED_LISTS, ALIGNED_TABLES = 20, 20
 
 
 class Element:
-    __slots__ = ("tag", "children", "hidden", "start")
+    __slots__ = ("tag", "children", "hidden", "start", "apart")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag, self.children = tag, []
         self.hidden = (tag in UNSEEN or "hidden" in attributes or tag == "dialog" and "open" not in attributes
                        or bool(HIDDEN_STYLE.search(attributes.get("style") or "")))
+        # Labels of a drawing have places of their own.
+        self.apart = tag == "text" or tag == "tspan" and not attributes.keys().isdisjoint(("x", "y", "dy"))
         start = attributes.get("start") or ""
         self.start = int(start) if tag == "ol" and re.fullmatch(r"-?[0-9]{1,9}", start) else 1
 
@@ -82,7 +87,11 @@ class TreeBuilder(HTMLParser):
             self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
+        self.handle_starttag(tag, attrs)
+        # The slash means nothing in HTML, but closes the elements of drawings and formulas.
+        drawn = (self.tags["svg"] or self.tags["math"]) and not self.tags["foreignobject"]
+        if (drawn or tag in ("svg", "math")) and self.open[-1].tag == tag and tag not in VOID:
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1) if self.tags[tag] else ():
@@ -137,6 +146,8 @@ def render(root: Element, tables: int = 0) -> list[str]:
         child = next(children, None)
         if child is None:
             stack.pop()
+            if parent.apart:
+                page.text(" ")
             if parent.tag in BLOCKS:
                 page.end_line(parent.tag in SPACED)
         elif isinstance(child, str):
@@ -145,7 +156,7 @@ def render(root: Element, tables: int = 0) -> list[str]:
                     if i:
                         page.end_line()
                     page.line.append(line)
-            else:
+            elif parent.tag not in JOINTS or child.strip():
                 page.text(child)
         elif child.hidden:
             continue
@@ -165,7 +176,18 @@ def render(root: Element, tables: int = 0) -> list[str]:
                 stack[-1] = children, parent, number + 1, lists
             elif child.tag in ("td", "th") and tables >= ALIGNED_TABLES:
                 page.text(" ")
-            stack.append((iter(child.children), child, child.start, lists + (child.tag in ("ul", "ol"))))
+            elif child.apart:
+                page.text(" ")
+            inner = child.children
+            if parent.tag in JOINTS:
+                if number > 1:
+                    page.text(JOINTS[parent.tag][number - 2:number - 1])
+                stack[-1] = children, parent, number + 1, lists
+                if child.tag == "mrow" and len(inner) > 1:
+                    inner = ["(", *inner, ")"]
+            elif child.tag == "msqrt":
+                inner = ["√(", *inner, ")"]
+            stack.append((iter(inner), child, child.start, lists + (child.tag in ("ul", "ol"))))
     page.end_line()
     return page.lines
 

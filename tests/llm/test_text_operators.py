@@ -55,6 +55,14 @@ def test_page_text_is_laid_out_as_shown():
         "Big news\n\nOne\n\ntwo bold\nline\n\n- a\n- b\n  3. x\n\nName  Price\nTea   1.50\n\n<end>")
 
 
+def test_formulas_and_drawings_keep_their_text():
+    assert html_text.visible_text("so <math><mfrac><mrow><mi>a</mi><mo>+</mo><mn>1</mn></mrow> <msup><mi>b</mi><mn>2</mn></msup></mfrac>"
+                                  "<annotation>TeX</annotation></math>.") == "so (a+1)/b^2."
+    assert html_text.visible_text("<svg><title>tip</title><g><path d='M0'/><text>North</text><text>South</text></g></svg>end") == "North South end"
+    assert html_text.visible_text("<div><svg class='icon'/>after</div><p>next") == "after\n\nnext"
+    assert html_text.visible_text("<svg><defs/><text>Label</text></svg>") == "Label"
+
+
 def test_odd_pages_render():
     assert html_text.visible_text(None) == html_text.visible_text("") == ""
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
