@@ -70,6 +70,8 @@ class TreeBuilder(HTMLParser):
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" and self.tags["head"]:
+            self._close(next(depth for depth, element in enumerate(self.open) if element.tag == "head"))
         if tag in ("html", "body"):
             return
         if tag not in UNSEEN and tag not in VOID and self.open[-1].tag == "head":
@@ -102,6 +104,8 @@ class TreeBuilder(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._close(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 

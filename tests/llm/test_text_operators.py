@@ -63,6 +63,12 @@ def test_formulas_and_drawings_keep_their_text():
     assert html_text.visible_text("<svg><defs/><text>Label</text></svg>") == "Label"
 
 
+def test_text_ends_an_unclosed_head():
+    assert html_text.visible_text("<head><title>T</title><body>Hello") == "Hello"
+    assert html_text.visible_text("<head><title>T</title>\nHello <b>you</b>") == "Hello you"
+    assert html_text.visible_text("<head><noscript><link><body>Hello") == "Hello"
+
+
 def test_odd_pages_render():
     assert html_text.visible_text(None) == html_text.visible_text("") == ""
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
