@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import Column
@@ -110,12 +111,14 @@ class TreeBuilder(HTMLParser):
 
 
 class Page:
-    """Lines of text with pending space: at most one empty line between blocks."""
+    """Lines of text with pending space: at most one empty line between blocks. Preformatted
+    text keeps all of its own."""
 
     def __init__(self):
         self.lines: list[str] = []
         self.line: list[str] = []
         self.gap = False  # an empty line is due before the next text
+        self.empty = 0  # so many preformatted empty lines are due there
         self.spaced = True  # white space at this place would be doubled
 
     def text(self, text: str) -> None:
@@ -126,6 +129,15 @@ class Page:
             self.line.append(text)
             self.spaced = text.endswith(" ")
 
+    def preformatted(self, text: str) -> None:
+        for i, line in enumerate(text.replace("\r\n", "\n").split("\n")):
+            if i:
+                self.empty += not "".join(self.line).strip(" ")
+                self.end_line()
+            if line:
+                self.line.append(line)
+                self.spaced = line.endswith(" ")
+
     def end_line(self, gap: bool = False) -> None:
         line = "".join(self.line).rstrip(" ")
         if line:
@@ -134,19 +146,20 @@ class Page:
         self.gap |= gap
 
     def whole_line(self, line: str) -> None:
-        if self.gap and self.lines:
-            self.lines.append("")
-        self.gap = False
+        if self.lines:
+            self.lines += [""] * max(self.gap, self.empty)
+        self.gap, self.empty = False, 0
         self.lines.append(line)
 
 
-def render(root: Element, tables: int = 0) -> list[str]:
-    """Lines of the visible text below an element that lies in so many ``tables``. Walks with
-    its own stack, because pages can nest deeper than Python's calls."""
+def render(root: Element, tables: int = 0, kept: bool = False) -> list[str]:
+    """Lines of the visible text below an element that lies in so many ``tables``, and in
+    preformatted text if ``kept``. Walks with its own stack, because pages can nest deeper than
+    Python's calls."""
     page = Page()
-    stack: list[tuple] = [(iter(root.children), root, 1, int(root.tag in ("ul", "ol")))]
+    stack: list[tuple] = [(iter(root.children), root, 1, int(root.tag in ("ul", "ol")), kept or root.tag == "pre")]
     while stack:
-        children, parent, number, lists = stack[-1]
+        children, parent, number, lists, kept = stack[-1]
         child = next(children, None)
         if child is None:
             stack.pop()
@@ -155,11 +168,8 @@ def render(root: Element, tables: int = 0) -> list[str]:
             if parent.tag in BLOCKS:
                 page.end_line(parent.tag in SPACED)
         elif isinstance(child, str):
-            if parent.tag == "pre":
-                for i, line in enumerate(child.split("\n")):
-                    if i:
-                        page.end_line()
-                    page.line.append(line)
+            if kept:
+                page.preformatted(child)
             elif parent.tag not in JOINTS or child.strip():
                 page.text(child)
         elif child.hidden:
@@ -168,7 +178,7 @@ def render(root: Element, tables: int = 0) -> list[str]:
             page.end_line()
         elif child.tag == "table" and tables < ALIGNED_TABLES:
             page.end_line(True)
-            for line in table_lines(child, tables + 1):
+            for line in table_lines(child, tables + 1, kept):
                 page.whole_line(line)
             page.end_line(True)
         elif child.tag not in VOID or child.tag == "hr":
@@ -177,7 +187,7 @@ def render(root: Element, tables: int = 0) -> list[str]:
             if child.tag == "li":
                 indent = "  " * min(max(0, lists - 1), INDENTED_LISTS)
                 page.line.append(indent + (f"{number}. " if parent.tag == "ol" else "- "))
-                stack[-1] = children, parent, number + 1, lists
+                stack[-1] = children, parent, number + 1, lists, kept
             elif child.tag in ("td", "th") and tables >= ALIGNED_TABLES:
                 page.text(" ")
             elif child.apart:
@@ -186,43 +196,53 @@ def render(root: Element, tables: int = 0) -> list[str]:
             if parent.tag in JOINTS:
                 if number > 1:
                     page.text(JOINTS[parent.tag][number - 2:number - 1])
-                stack[-1] = children, parent, number + 1, lists
+                stack[-1] = children, parent, number + 1, lists, kept
                 if child.tag == "mrow" and len(inner) > 1:
                     inner = ["(", *inner, ")"]
             elif child.tag == "msqrt":
                 inner = ["√(", *inner, ")"]
-            stack.append((iter(inner), child, child.start, lists + (child.tag in ("ul", "ol"))))
+            stack.append((iter(inner), child, child.start, lists + (child.tag in ("ul", "ol")), kept or child.tag == "pre"))
     page.end_line()
     return page.lines
 
 
-def table_lines(table: Element, tables: int) -> list[str]:
+def table_lines(table: Element, tables: int, kept: bool = False) -> list[str]:
     """A table's rows with the cells of a column aligned; rows of one cell stay as they are.
-    A cell of several lines is written in one."""
-    rows: list[list[str]] = []
+    Cells of several lines stand side by side, or below each other where a line is too wide."""
+    rows: list[list[list[str]]] = []
     pending = list(reversed(table.children))
     while pending:
         part = pending.pop()
         if isinstance(part, str):
             if part.strip():
-                rows.append([SPACE.sub(" ", part.strip())])
+                rows.append([[SPACE.sub(" ", part.strip())]])
         elif part.hidden:
             continue
         elif part.tag in ("thead", "tbody", "tfoot"):
             pending += reversed(part.children)
         elif part.tag == "tr":
             cells = [c for c in part.children if isinstance(c, Element) and not c.hidden or isinstance(c, str) and c.strip()]
-            rows.append([c.strip() if isinstance(c, str) else " ".join(line.strip() for line in render(c, tables) if line)
-                         for c in cells])
+            rows.append([[SPACE.sub(" ", c.strip())] if isinstance(c, str) else render(c, tables, kept) for c in cells])
         else:
-            rows.append([" ".join(line for line in render(part, tables) if line)])
+            rows.append([render(part, tables, kept)])
+    lines: list[str] = []
     widths: list[int] = []
-    for row in rows:
+    stacked = [max(map(len, row), default=0) > 1 and any(len(line) > COLUMN_WIDTH for cell in row[:-1] for line in cell)
+               for row in rows]
+    for row, below in zip(rows, stacked):
         widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], min(len(cell), COLUMN_WIDTH))
-    lines = ("  ".join([*(c.ljust(w) for c, w in zip(row[:-1], widths)), *row[-1:]]).rstrip() for row in rows)
-    return [line for line in lines if line]
+        for i, cell in enumerate(row[:-1] if not below else ()):
+            widths[i] = max([widths[i], *(min(len(line), COLUMN_WIDTH) for line in cell)])
+    for row, below in zip(rows, stacked):
+        if below:
+            for i, cell in enumerate(cell for cell in row if cell):
+                lines += ["", *cell] if i else cell
+        elif len(row) == 1:
+            lines += row[0]
+        else:
+            lines += ("  ".join([*(c.ljust(w) for c, w in zip(line[:-1], widths)), *line[-1:]]).rstrip()
+                      for line in zip_longest(*row, fillvalue=""))
+    return lines
 
 
 def visible_text(html: str | None) -> str:

@@ -69,6 +69,17 @@ def test_text_ends_an_unclosed_head():
     assert html_text.visible_text("<head><noscript><link><body>Hello") == "Hello"
 
 
+def test_code_and_cells_keep_their_lines():
+    code = "<pre><code>def f():\n    <span>return</span> 1\n\n\nf()\n</code></pre>"
+    shown = "def f():\n    return 1\n\n\nf()"
+    assert html_text.visible_text(f"a{code}b") == f"a\n\n{shown}\n\nb"
+    assert html_text.visible_text(f"<table><tr><td>{code}</table>") == shown
+    assert html_text.visible_text("<table><tr><td><ul><li>Home<li>News</ul><td><p>One<p>Two<tr><td>x<td>y</table>") == (
+        "- Home  One\n- News\n        Two\nx       y")
+    wide = "word " * 20
+    assert html_text.visible_text(f"<table><tr><td><p>{wide}<p>b<td>c</table>") == f"{wide.strip()}\n\nb\n\nc"
+
+
 def test_odd_pages_render():
     assert html_text.visible_text(None) == html_text.visible_text("") == ""
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
