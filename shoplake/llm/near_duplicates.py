@@ -1,10 +1,10 @@
-"""Exact n-gram Jaccard self-join of texts through a MinHash LSH forest.
+"""Exact n-gram Jaccard self-join of texts through banded MinHash values.
 
 1. Every text becomes its set of hashed five-word shingles. Texts with equal sets form one
    node, so copies cost no comparisons.
-2. Each tree of the forest sorts the nodes by an own sequence of MinHash values. Nodes that
-   share a prefix are candidates; prefixes are shortened until a pair at the threshold is
-   found with the target recall (``prefix_length``).
+2. Each tree gives every node an own sequence of MinHash values. Nodes whose sequences start
+   alike are candidates. The compared prefix has one length for all nodes, the longest at which
+   a pair at the threshold is found with the target recall (``prefix_length``).
 3. Candidates that hang together are compared exactly, all with all, in cells of bounded
    size. Tasks return link counts and a spanning tree, never the pairs themselves.
 """
