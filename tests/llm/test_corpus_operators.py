@@ -132,6 +132,7 @@ def test_close_relatives_get_their_own_labels():
 
 def test_notices_are_found_among_other_words():
     prose = "the river runs north past a quiet table and a green lamp " * 40
+    # A copyright line made up for the test.
     apache = "Copyright 2020 Google Inc. Licensed under the Apache License, Version 2.0."
     for text, name in [
         (apache, "Apache-2.0"), (prose + apache + prose, "Apache-2.0"), (prose + "released under the MIT\nLicense " + prose, "MIT"),
