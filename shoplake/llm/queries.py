@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (decontamination, html_text, near_duplicates, packing, quality, sharding, token_counts,
-                          vector_search, warc)
+from shoplake.llm import (decontamination, html_text, near_duplicates, packing, quality, repeats, sharding,
+                          token_counts, vector_search, warc, whitening)
 from shoplake.session import new_run_dir
 
 # A text with more tokens does not fit the longest training context.
@@ -98,3 +98,28 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id",
                          "offset")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier in the corpus."""
+    length = F.octet_length("kept").cast("long")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return repeats.without_repeats(read_table(spark, tables_dir, "documents")).select(
+        F.col("id").alias("doc_id"), (length + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates, one row for each component."""
+    vectors = whitening.prepared(read_table(spark, tables_dir, "embeddings"))
+    model = whitening.fit(vectors)
+    error = 0.0
+    if model is None:
+        rows = vectors.select("id", F.lit(None).cast("long").alias("deviation"), F.array().cast("array<double>").alias("whitened"))
+    else:
+        rows, error = whitening.whiten(vectors, model), whitening.identity_error(vectors, model)
+    explained = F.array(*[F.lit(float(share)) for share in (model.explained if model else [])]).cast("array<double>")
+    return (rows.select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"),
+                    F.lit(model.count if model else 0).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
