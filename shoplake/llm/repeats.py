@@ -6,11 +6,11 @@ by their content, sorted as suffixes, and compared with their neighbours in that
 
 1. Every string has an anchor, the least hash among its short substrings. Successive strings
    with one anchor form a context, at most twice the length. Equal contexts repeat as a whole,
-   so only the earliest of them is looked at further.
+   so only the earliest of them is looked at further. Each task first does this for its own rows.
 2. Where one anchor has different contexts, their suffixes are sorted with the difference-cover
    algorithm, a block of anchors at a time, and neighbours with an equal prefix are repeats.
    An anchor with very many contexts is left to a grouping by the strings themselves.
-3. What is left are the strings that are new where they stand. All others cover the bytes to remove.
+3. The strings found to repeat cover the bytes to remove.
 """
 
 from __future__ import annotations
@@ -19,47 +19,48 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.suffix_array import prefix_runs, suffix_array
+from shoplake.session import new_run_dir
 
 LENGTH = 100
-# Bytes hashed or sorted at once within a task.
-BLOCK = 1 << 20
+# Bytes hashed at once, so that they stay in the processor's cache, and bytes sorted at once.
+HASHED, BLOCK = 1 << 16, 1 << 20
 # An anchor with more contexts than this is spread over tasks, string by string.
 MANY_CONTEXTS = 2_000
 NO_ID = -(1 << 63)
 
 SCATTER = np.random.default_rng(7).integers(0, 1 << 63, 256).astype("uint64")
-FIRST_ODD, SECOND_ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+BASE, FIRST_ODD, SECOND_ODD = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 PLACE = "doc long, twin long, first long, count int"
 
 
-def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hashes of strings that consist of two hashed parts."""
-    mixed = left * FIRST_ODD
+def _scattered(hashes: np.ndarray) -> np.ndarray:
+    """Hashes with all bits depending on each other."""
+    mixed = hashes * FIRST_ODD
     mixed ^= mixed >> np.uint64(32)
-    mixed += right
     mixed *= SECOND_ODD
     mixed ^= mixed >> np.uint64(29)
     return mixed
 
 
 def _hashes(data: np.ndarray, *sizes: int) -> list[np.ndarray]:
-    """For each size, the hash of the substring of that size at every start."""
-    power, level, found = 1, SCATTER[data], [None] * len(sizes)
-    done = [0] * len(sizes)
-    while power <= max(sizes):
+    """For each size, the polynomial hash of the substring of that size at every start, made of
+    those of substrings whose sizes are powers of two."""
+    power, level, factor = 1, SCATTER[data], BASE
+    found, done = [np.zeros(len(data) + 1, "uint64") for _ in sizes], [0] * len(sizes)
+    while True:
         for i, size in enumerate(sizes):
             if size & power:
-                count = len(data) - done[i] - power + 1
-                part = level[done[i]:done[i] + count]
-                found[i] = part if found[i] is None else _joined(found[i][:count], part)
+                part = level[done[i]:]
+                found[i] = found[i][:len(part)] * factor + part
                 done[i] += power
-        level = _joined(level[:-power], level[power:])
-        power *= 2
-    return found
+        if power * 2 > max(sizes):
+            return found
+        level = level[:-power] * factor + level[power:]
+        factor, power = np.uint64(int(factor) ** 2 % (1 << 64)), power * 2
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -78,7 +79,7 @@ def contexts(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
         return (np.zeros(0, "uint64"),) * 2 + (np.zeros(0, "int64"),) * 2
     key_size = max(1, length // 4)
     keys, whole = _hashes(data, key_size, length)
-    anchor = _least(keys, length - key_size + 1)
+    anchor = _least(_scattered(keys), length - key_size + 1)
     starts = np.arange(len(anchor))
     document = np.searchsorted(ends, starts, side="right")
     inside = starts + length <= ends[document]
@@ -90,7 +91,8 @@ def contexts(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(starts)))
     first = starts[first]
-    return anchor[first], _joined(whole[first], whole[first + count - 1] + count.astype("uint64")), first, count
+    content = _scattered(_scattered(whole[first]) + whole[first + count - 1]) + count.astype("uint64")
+    return anchor[first], content, first, count
 
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,14 +107,27 @@ def _find_contexts(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = _bytes_of(batch.column("text"))
+            parts = []
+            for at in range(0, len(data), HASHED):
+                anchor, content, first, count = contexts(data[at:at + HASHED + length - 1], np.maximum(ends - at, 0), length)
+                parts.append((anchor, content, first + at, count))
+            if not parts:
+                continue
+            anchor, content, first, count = map(np.concatenate, zip(*parts))
+            row = np.searchsorted(ends, first, side="right")
             starts = np.concatenate(([0], ends[:-1])).astype("int64")
-            for at in range(0, len(data), BLOCK):
-                anchor, content, first, count = contexts(data[at:at + BLOCK + length - 1], np.clip(ends - at, 0, None), length)
-                row = np.searchsorted(ends, first + at, side="right")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view("int64")), pa.array(content.view("int64")), batch.column("doc").take(pa.array(row)),
-                     batch.column("twin").take(pa.array(row)), pa.array(first + at - starts[row]), pa.array(count.astype("int32"))],
-                    ["anchor", "content", "doc", "twin", "first", "count"])
+            doc, twin = batch.column("doc").to_numpy(), batch.column("twin").to_numpy()
+            rank = np.empty(len(batch), "int64")
+            rank[np.lexsort((twin, doc))] = np.arange(len(batch))
+            order = np.lexsort((first, rank[row], content))
+            repeats = np.zeros(len(order), bool)
+            repeats[order[1:]] = (content[order[1:]] == content[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
+            # Known repeats need no comparison; they travel under keys of their own.
+            anchor = np.where(repeats, _scattered(content + first.astype("uint64")), anchor)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor.view("int64")), pa.array(content.view("int64")), pa.array(doc[row]), pa.array(twin[row]),
+                 pa.array(first - starts[row]), pa.array(count.astype("int32")), pa.array(repeats)],
+                ["anchor", "content", "doc", "twin", "first", "count", "repeats"])
     return find
 
 
@@ -161,16 +176,15 @@ def _compare(length: int):
     return compare
 
 
-def _removed(size: int, new: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """Start and length of the maximal runs of bytes to remove from a text of that size, given
-    start and number of its new strings."""
-    strings = size - length + 1
-    if strings <= 0:
-        return []
-    new = new[np.argsort(new[:, 0])]
-    begin = np.concatenate(([0], new[:, 0] + new[:, 1]))
-    end = np.concatenate((new[:, 0], [strings]))
-    begin, end = begin[end > begin], end[end > begin] + length - 1
+def _removed(found: np.ndarray, length: int) -> list[tuple[int, int]]:
+    """Start and length of the maximal runs of bytes to remove, given start and number of successive
+    strings that repeat; a negative number takes back so many of them."""
+    at = np.concatenate((found[:, 0], found[:, 0] + np.abs(found[:, 1])))
+    order = np.argsort(at, kind="stable")
+    change = np.concatenate((np.sign(found[:, 1]), -np.sign(found[:, 1])))[order]
+    at, open_ = at[order], np.cumsum(change) > 0
+    begin = np.flatnonzero(open_[:-1] & (at[1:] > at[:-1])) if len(at) else at
+    begin, end = at[begin], at[begin + 1] + length - 1 if len(at) else at
     apart = begin[1:] > end[:-1]
     begin, end = begin[np.concatenate(([True], apart))[:len(begin)]], end[np.concatenate((apart, [True]))[:len(end)]]
     return list(zip(begin.tolist(), (end - begin).tolist()))
@@ -180,11 +194,8 @@ def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, spans = [], []
-            firsts, counts = batch.column("firsts"), batch.column("counts")
-            for text, at, many in zip(batch.column("text"), firsts, counts):
-                text = text.as_py()
-                new = np.stack([np.array(v.as_py() or [], "int64") for v in (at, many)], axis=1)
-                spans.append(_removed(len(text), new, length))
+            for text, at, many in zip(*(batch.column(c).to_pylist() for c in ("text", "firsts", "counts"))):
+                spans.append(_removed(np.array([at, many], "int64").T, length) if at else [])
                 start, pieces = 0, []
                 for begin, size in spans[-1]:
                     pieces.append(text[start:begin])
@@ -213,11 +224,16 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(doc.alias("doc"), twin.alias("twin"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
 
     place = ["doc", "twin", "first", "count"]
-    distinct = (texts.mapInArrow(_find_contexts(length), f"anchor long, content long, {PLACE}")
-                .groupBy("anchor", "content").agg(F.min(F.struct(*place)).alias("place")).select("anchor", "place.*"))
-    mixed = distinct.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    counted = distinct.join(mixed, "anchor", "left")
-    differing = counted.where("contexts > 1").join(texts, ["doc", "twin"]).select(
+    by_anchor = Window.partitionBy("anchor")
+    copies = Window.partitionBy("anchor", "content").orderBy("doc", "twin", "first")
+    found = (texts.mapInArrow(_find_contexts(length), f"anchor long, content long, {PLACE}, repeats boolean").repartition("anchor")
+             .withColumn("repeats", F.col("repeats") | (F.row_number().over(copies) > 1))
+             .withColumn("contexts", F.count_if(~F.col("repeats")).over(by_anchor)).where("repeats or contexts > 1"))
+    path = new_run_dir(docs.sparkSession, "repeats")
+    found.select("anchor", "contexts", "repeats", *place).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+
+    differing = found.where("not repeats").join(texts, ["doc", "twin"]).select(
         "anchor", "contexts", *place, F.substring("text", F.col("first") + 1, F.col("count") + (length - 1)).alias("text"))
     sorted_out = (differing.where(F.col("contexts") <= many_contexts).drop("contexts").repartition("anchor")
                   .sortWithinPartitions("anchor").mapInArrow(_compare(length), PLACE))
@@ -227,8 +243,10 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                .groupBy(string.alias("string"))
                .agg(F.min(F.struct("doc", "twin", (F.col("first") + F.col("at")).alias("first"), F.lit(1).alias("count"))).alias("place"))
                .select("place.*"))
-    new = (counted.where("contexts is null").select(place).union(sorted_out).union(grouped)
-           .groupBy("doc", "twin").agg(F.collect_list("first").alias("firsts"), F.collect_list("count").alias("counts")))
-    return (texts.join(new, ["doc", "twin"], "left").select("doc", "text", "firsts", "counts")
+    # Contexts under comparison count as repeats but for the strings that turned out to be new.
+    new = sorted_out.union(grouped).withColumn("count", -F.col("count"))
+    found = (found.select(place).union(new).groupBy("doc", "twin")
+             .agg(F.collect_list("first").alias("firsts"), F.collect_list("count").alias("counts")))
+    return (texts.join(found, ["doc", "twin"], "left").select("doc", "text", "firsts", "counts")
             .mapInArrow(_cut(length), "doc long, kept binary, removed array<struct<start: long, length: long>>")
             .select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("id"), "kept", "removed"))
