@@ -21,12 +21,16 @@ from shoplake.plans import analyst as A
 from shoplake.plans import gold as G
 from shoplake.plans import silver as S
 from shoplake.plans import extended as X
+from shoplake.plans import guests as H
 from shoplake.plans import insights as I
 from shoplake.plans import metrics as M
 from shoplake.plans import money_flow as Y
 from shoplake.plans import operations as O
 from shoplake.plans import policy as P
+from shoplake.plans import processing_times as T
+from shoplake.plans import purchases as B
 from shoplake.plans import refresh as R
+from shoplake.plans import return_risk as K
 from shoplake.plans import support as C
 from shoplake.plans.lake import REPORT_DATE, ShopLake
 from shoplake.session import new_run_dir, shared_work_dir
@@ -349,20 +353,29 @@ def category_vs_overall_job(spark: SparkSession, tables_dir: str, as_of: dt.date
     return P.category_vs_overall(*_rate_inputs(ShopLake(spark, tables_dir, as_of)))
 
 
+REPORT_COLUMNS = {
+    "orders": ["order_id", "status", "order_date"], "order_items": ["order_id", "product_id"],
+    "products": ["product_id", "category", "return_window_days"],
+    "returns": ["return_id", "order_id", "product_id", "requested_at"],
+}
+
+
 def category_report_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
     """The numeric part of the analyst's report, one row per category."""
     lake = ShopLake(spark, tables_dir, as_of)
-    # Many sections share these tables; each is built once and read back.
+    # Many sections share these tables; the columns they use are built once and read back.
     root = new_run_dir(spark, "category-report")
 
     def stored(name: str, df: DataFrame) -> DataFrame:
         df.write.parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
-    silver = {n: stored(n, lake.silver(n)) for n in ("customers", "products", "orders", "order_items", "returns", "shipping")}
-    shared = ShopLake.from_silver(spark, silver, as_of)
-    return I.category_report(*_rate_inputs(shared), stored("customer_returns", shared.gold("customer_returns")),
-                             shared.gold("abuse_signals"), _policy(lake), as_of)
+    inputs = [stored(name, lake.silver(name).select(columns)) for name, columns in REPORT_COLUMNS.items()]
+    # The sections count each return once, so its rows per parcel and order line are not needed.
+    customer_returns = lake.gold("customer_returns").select(
+        "product_category", "customer_id", "return_id", "return_reason", "refund_amount", "requested_at").distinct()
+    return I.category_report(*inputs, stored("customer_returns", customer_returns),
+                             lake.gold("abuse_signals").select("customer_id", "abuse_risk_level"), _policy(lake), as_of)
 
 
 # --- extended views ------------------------------------------------------------------------
@@ -507,3 +520,42 @@ def return_status_flow_job(spark: SparkSession, tables_dir: str, as_of: dt.datet
     usable = O.usable_change(F.col("return_id"), F.col("status"), F.col("changed_at"))
     changes = set_aside(lake.bronze("return_status_changes"), usable, new_run_dir(spark, "unusable-status-changes"))
     return O.return_status_flow(changes, lake.silver("returns"))
+
+
+def processing_time_percentiles_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Percentiles of return processing times per month, quarter and overall. The monthly
+    summaries they are made from stay in a new folder of the shared work folder."""
+    path = new_run_dir(spark, "processing-times")
+    summaries = T.monthly_summaries(ShopLake(spark, tables_dir, as_of).silver("returns"))
+    summaries.repartition("month").write.partitionBy("month").parquet(path)
+    return T.percentiles(spark.read.schema(summaries.schema).parquet(path))
+
+
+# --- purchases and customers -----------------------------------------------------------------
+
+def order_metrics_cube_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Order metrics for every subset of six dimensions."""
+    return M.order_metrics_cube(ShopLake(spark, tables_dir, as_of).gold("customer_orders"))
+
+
+def price_at_order_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Price charged on every order line against the catalog price of that time."""
+    lake = ShopLake(spark, tables_dir, as_of)
+    return B.price_at_order(lake.silver("order_items"), lake.silver("orders"), lake.bronze("products"))
+
+
+def time_to_return_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Share of purchases kept by days after ordering, per category."""
+    return B.time_to_return(*_rate_inputs(ShopLake(spark, tables_dir, as_of)), as_of)
+
+
+def return_risk_job(spark: SparkSession, tables_dir: str, start: dt.datetime = dt.datetime(2026, 5, 1),
+                    end: dt.datetime = dt.datetime(2026, 7, 1), as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """Probability of a return for every line ordered from ``start`` until before ``end``."""
+    return K.return_risk(*_rate_inputs(ShopLake(spark, tables_dir, as_of)), start, end)
+
+
+def guest_customer_matches_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_DATE) -> DataFrame:
+    """The registered customer behind every guest contact, in spite of typing errors."""
+    lake = ShopLake(spark, tables_dir, as_of)
+    return H.guest_customer_matches(lake.bronze("guest_contacts"), lake.silver("customers"))

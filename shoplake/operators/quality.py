@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,16 @@ def violation_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
         F.col("r.violations").alias("violations"), F.col("_passing").alias("passing_all"))
 
 
+def observe_violations(df: DataFrame, rules: list[Rule], observed: Observation) -> DataFrame:
+    """``df``, counted on its way into the next action: ``observed`` then has ``checked_rows``,
+    ``passing_all`` and the violations of every rule under the rule's name."""
+    passing = F.lit(True)
+    for r in rules:
+        passing = passing & r.holds()
+    return df.observe(observed, F.count(F.lit(1)).alias("checked_rows"), F.count_if(passing).alias("passing_all"),
+                      *[F.count_if(~r.holds()).alias(r.name) for r in rules])
+
+
 def set_aside(df: DataFrame, usable: Column, path: str, columns: list[str] | None = None) -> DataFrame:
     """The rows on which ``usable`` is true; the others are written to a quarantine table at
     ``path`` (only ``columns`` of them, when given)."""

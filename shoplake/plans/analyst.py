@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -157,25 +158,59 @@ def proposal_rows(proposals: DataFrame, policy: DataFrame, proposed_at: dt.datet
     return conform(out, PROPOSAL_HISTORY_COLUMNS)
 
 
+def proposal_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The proposals and reviews recorded so far; empty before the first run."""
+    schema = schema_of(PROPOSAL_HISTORY_COLUMNS)
+    try:
+        return spark.read.schema(schema).parquet(history_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _record(rows: DataFrame, history_path: str) -> None:
+    """Append the rows that the history does not hold yet, so that a run started again after
+    a failure adds only what is missing. A proposal passes each status once."""
+    known = proposal_history(rows.sparkSession, history_path).select("policy_id", "status")
+    rows.join(known, ["policy_id", "status"], "left_anti").select(rows.columns).write.mode("append").parquet(history_path)
+
+
 def log_policy_proposals(proposals: DataFrame, policy: DataFrame, history_path: str,
                          proposed_at: dt.datetime) -> DataFrame:
-    """Append proposals to the history at ``history_path`` and return the history."""
+    """Add proposals to the history at ``history_path`` and return the history. A proposal that
+    the history holds already, with equal category, time and terms, is not added again."""
     rows = proposal_rows(proposals, policy, proposed_at)
-    rows.write.mode("append").parquet(history_path)
-    return rows.sparkSession.read.schema(schema_of(PROPOSAL_HISTORY_COLUMNS)).parquet(history_path)
+    _record(rows, history_path)
+    return proposal_history(rows.sparkSession, history_path)
 
 
 def review_proposals(history: DataFrame, decisions: DataFrame, history_path: str) -> DataFrame:
     """Append review rows: ``decisions`` has ``policy_id, status, reviewed_by, reviewed_at``
     (and optionally ``policy_document_url``); each becomes a copy of the proposal's
-    newest row with those fields replaced."""
+    newest row with those fields replaced. A repeated decision is not recorded again."""
     current = current_proposals(history)
     keep = [c for c in current.columns if c not in decisions.columns or c == "policy_id"]
     rows = conform(current.select(*keep).join(decisions, "policy_id"), PROPOSAL_HISTORY_COLUMNS)
-    rows.write.mode("append").parquet(history_path)
+    _record(rows, history_path)
     return rows
 
 
+def policy_in_force(policy: DataFrame, history: DataFrame, at: dt.datetime) -> DataFrame:
+    """Each category's return terms at a time, in the columns of the policy feed: those of its
+    latest proposal approved before then, or else those of the feed."""
+    terms = ["return_window_days", "restocking_fee_pct", "is_final_sale"]
+    approved = history.filter((_c("status") == "approved") & (_c("reviewed_at") < F.lit(ts_literal(at)).cast("timestamp")))
+    latest = latest_per_key(approved, ["product_category"], ["reviewed_at", "proposed_at", "policy_id"],
+                            payload=[f"proposed_{t}" for t in terms])
+    feed = category_policy(policy).select(_c("category").alias("product_category"), _c("policy_window").alias(terms[0]), *terms[1:],
+                                           "conditions_text")
+    replaced = _c("_approved").isNotNull()
+    merged = feed.join(latest.withColumn("_approved", F.lit(True)), "product_category", "left").withColumns(
+        {t: F.when(replaced, _c(f"proposed_{t}")).otherwise(_c(t)) for t in terms} | {c: F.lit(None) for c in ("reason_code", "reason_label")})
+    return conform(merged, POLICY_COLUMNS)
+
+
 def current_proposals(history: DataFrame) -> DataFrame:
     """The newest row of every proposal (reviews after the proposal itself)."""
     stamp = F.coalesce(_c("reviewed_at"), _c("proposed_at"))

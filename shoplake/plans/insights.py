@@ -113,14 +113,17 @@ def abuse_exposure(customer_returns: DataFrame, abuse_signals: DataFrame) -> Dat
 
 def deadline_clustering(returns: DataFrame, orders: DataFrame, products: DataFrame, last_days: int = 3) -> DataFrame:
     """Per category: mean calendar days from order to return request, and the share of
-    requests filed in the last ``last_days`` days of the product's return window."""
-    r = returns.filter(_c("requested_at").isNotNull()).select("return_id", "order_id", "product_id",
-                                                              "requested_at").distinct()
+    requests filed in the last ``last_days`` days of the product's return window.
+
+    Products or orders that share a return id are requests of their own; a request sent
+    again on the same day is not."""
+    r = returns.filter(_c("requested_at").isNotNull()).select(
+        "return_id", "order_id", "product_id", F.to_date("requested_at").alias("requested")).distinct()
     windows = products.filter(_c("category").isNotNull() & _c("product_id").isNotNull()).select(
         "product_id", "category", "return_window_days").distinct()
     j = r.join(first_order_dates(orders), "order_id").join(windows, "product_id")
     pairs = j.select("category", "return_id", "return_window_days",
-                     F.datediff(F.to_date("requested_at"), F.to_date("order_date")).alias("days")).distinct()
+                     F.datediff("requested", F.to_date("order_date")).alias("days"))
     in_last = (_c("days") >= _c("return_window_days") - (last_days - 1)) & (_c("days") <= _c("return_window_days"))
     g = pairs.groupBy("category").agg(
         F.count_distinct("return_id").alias("returns"),

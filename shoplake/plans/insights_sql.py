@@ -39,11 +39,11 @@ FROM lagged"""
 DEADLINE_CLUSTERING_SQL = RATE_CTES + f""",
 fo AS (SELECT order_id, min(order_date) AS order_date FROM s_orders GROUP BY order_id
        HAVING min(order_date) IS NOT NULL),
-r AS (SELECT DISTINCT return_id, order_id, product_id, requested_at FROM s_returns WHERE requested_at IS NOT NULL),
+r AS (SELECT DISTINCT return_id, order_id, product_id, CAST(requested_at AS DATE) AS requested FROM s_returns WHERE requested_at IS NOT NULL),
 w AS (SELECT DISTINCT product_id, category, return_window_days FROM s_products
       WHERE category IS NOT NULL AND product_id IS NOT NULL),
-pairs AS (SELECT DISTINCT w.category, r.return_id, w.return_window_days,
-                 date_diff('day', CAST(fo.order_date AS DATE), CAST(r.requested_at AS DATE)) AS days
+pairs AS (SELECT w.category, r.return_id, w.return_window_days,
+                 date_diff('day', CAST(fo.order_date AS DATE), r.requested) AS days
           FROM r JOIN fo ON fo.order_id = r.order_id JOIN w ON w.product_id = r.product_id)
 SELECT category, count(DISTINCT return_id) AS returns, {ratio("sum(days)", "count(days)", 1)} AS avg_days_to_request,
        {pct("count(*) FILTER (WHERE days BETWEEN return_window_days - 2 AND return_window_days)",

@@ -205,3 +205,53 @@ def metric_answer(view: MetricView, source: DataFrame, dimensions: list[str], me
     values = F.array(*[F.struct(F.lit(m).alias("measure"), _c(m).cast("double").alias("value")) for m in measures])
     return view.query(source, dimensions, measures, where).select(
         names[0].alias("dimension_1"), names[1].alias("dimension_2"), F.inline(values))
+
+
+CUBE_DIMENSIONS = ["order_month", "order_channel", "order_status", "loyalty_tier", "payment_method", "payment_status"]
+ORDER_METRICS_CUBE_COLUMNS = ORDER_METRICS_COLUMNS.replace(
+    "order_month TIMESTAMP, order_channel STRING, order_status STRING",
+    "grouped_by STRING, order_month TIMESTAMP, order_channel STRING, order_status STRING, loyalty_tier STRING, "
+    "payment_method STRING, payment_status STRING")
+
+
+def _cells(rows: DataFrame, *keys: str) -> DataFrame:
+    """Every row once for each subset of the dimensions (bits of ``subset``, the first dimension
+    lowest), with the others emptied; figures summed per subset, dimensions and ``keys``."""
+    subsets = rows.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))))
+    kept = {d: F.when(_c("subset").bitwiseAND(F.lit(1 << i)) != 0, _c(d)) for i, d in enumerate(CUBE_DIMENSIONS)}
+    return subsets.withColumns(kept).groupBy("subset", *CUBE_DIMENSIONS, *keys).agg(
+        *[F.sum(figure).alias(figure) for figure in ("orders", "total", "totals", "items", "overdue")],
+        F.max("customer_id").alias("a_customer") if "customer_id" not in keys else F.lit(None).alias("a_customer"))
+
+
+def order_metrics_cube(customer_orders: DataFrame) -> DataFrame:
+    """The order metrics for every subset of six dimensions, the grand total included.
+
+    ``grouped_by`` names the subset's dimensions; the others are null. Distinct orders do add up
+    where an order has one row, as nearly all have, so those are summed per customer and cell before
+    they are copied to all subsets. Orders with several rows are first made one in every cell.
+    Cells are then summed per customer, which leaves one row to count for each customer."""
+    rows = customer_orders.select(
+        F.date_trunc("month", "order_date").alias("order_month"), *CUBE_DIMENSIONS[1:], "order_id", "customer_id",
+        _c("order_total").alias("total"), _c("order_total").isNotNull().cast("long").alias("totals"), _c("item_count").alias("items"),
+        F.coalesce("is_overdue", F.lit(False)).cast("long").alias("overdue"), F.lit(1).cast("long").alias("orders"))
+    repeated = rows.groupBy("order_id").count().filter("count > 1").select("order_id", F.lit(True).alias("repeated"))
+    rows = rows.join(repeated, "order_id", "left")
+    single = rows.filter("repeated is null").groupBy(*CUBE_DIMENSIONS, "customer_id").agg(
+        *[F.sum(figure).alias(figure) for figure in ("orders", "total", "totals", "items", "overdue")])
+    several = rows.filter("repeated")
+    once = _cells(several, "order_id").withColumns({
+        "orders": F.lit(1).cast("long"), "overdue": F.least("overdue", F.lit(1).cast("long")), "customer_id": _c("a_customer")})
+    columns = ["subset", *CUBE_DIMENSIONS, "customer_id", "orders", "total", "totals", "items", "overdue"]
+    none = {figure: F.lit(0) for figure in ("orders", "totals", "items", "overdue")} | {"total": F.lit(None).cast("decimal(12,2)")}
+    # An order sent under two customers has its figures once, but counts both.
+    others = _cells(several, "customer_id").withColumns(none | {"items": F.lit(None).cast("long")})
+    cells = _cells(single, "customer_id").select(columns).union(once.select(columns)).union(others.select(columns))
+    figures = [F.sum(figure).alias(figure) for figure in ("orders", "total", "totals", "items", "overdue")]
+    cells = cells.groupBy("subset", *CUBE_DIMENSIONS, "customer_id").agg(*figures).groupBy("subset", *CUBE_DIMENSIONS).agg(
+        *figures, F.count("customer_id").alias("unique_customers"))
+    names = F.concat_ws(",", *[F.when(_c("subset").bitwiseAND(F.lit(1 << i)) != 0, d) for i, d in enumerate(CUBE_DIMENSIONS)])
+    return conform(cells.withColumns({
+        "grouped_by": names, "total_orders": _c("orders"), "total_revenue": _c("total"), "total_items_sold": _c("items"),
+        "overdue_invoices": _c("overdue"), "avg_order_value": _c("total").cast("double") / F.nullif("totals", F.lit(0)),
+        "revenue_per_customer": (_c("total") / F.nullif("unique_customers", F.lit(0))).cast("double")}), ORDER_METRICS_CUBE_COLUMNS)

@@ -118,7 +118,11 @@ DISPATCHES = Feed("dispatches", "json", (
     ("dispatch_id", L), ("dispatched_at", S), ("origin_depot", S), ("tracking_id", S)),
     "Raw hand-overs of parcels to their carriers")
 
-SIDE_FEEDS: dict[str, Feed] = {f.name: f for f in (RETURN_STATUS_CHANGES, PAYMENT_CARDS, DISPATCHES)}
+GUEST_CONTACTS = Feed("guest_contacts", "json", (
+    ("contact_id", L), ("contact_name", S), ("postal_address", S), ("typed_at", S)),
+    "Raw names and addresses that guests typed when they ordered")
+
+SIDE_FEEDS: dict[str, Feed] = {f.name: f for f in (RETURN_STATUS_CHANGES, PAYMENT_CARDS, DISPATCHES, GUEST_CONTACTS)}
 
 LINEAGE_COMMENTS = {
     "_rescued_data": "Feed values that did not fit the declared type, as JSON (column -> original text)",

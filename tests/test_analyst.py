@@ -53,9 +53,13 @@ def test_proposal_history_is_append_only_with_reviews(spark, small_dir, scratch)
     assert again.count() == 2
     current = A.current_proposals(again).collect()
     assert len(current) == 1 and current[0].status == "approved" and current[0].reviewed_by == "reviewer"
-    # Logging the same proposal again gives the same id (repeatable), as a new row.
-    A.log_policy_proposals(drafts, policy, path, dt.datetime(2026, 7, 2))
-    assert spark.read.parquet(path).filter(F.col("policy_id") == first.policy_id).count() == 3
+    # Started again, both steps find their rows in the history.
+    history = A.log_policy_proposals(drafts, policy, path, dt.datetime(2026, 7, 2))
+    A.review_proposals(history, decisions, path)
+    assert history.count() == 2
+    in_force = lambda day: {r.product_category: r.return_window_days for r in A.policy_in_force(policy, history, dt.datetime(2026, 7, day)).collect()}
+    assert (in_force(3)["Apparel"], in_force(4)["Apparel"]) == (30, 14)
+    assert {c: d for c, d in in_force(3).items() if c != "Apparel"} == {c: d for c, d in in_force(4).items() if c != "Apparel"}
 
 
 def test_window_proposals_follow_the_candidates(spark, small_dir):

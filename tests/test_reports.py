@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.quality import set_aside
 from shoplake.plans import analyst as A
+from shoplake.plans import insights as I
 from shoplake.plans import money_flow as Y
 from shoplake.plans import operations as O
 from shoplake.plans import support as C
@@ -127,3 +128,15 @@ def test_effects_of_a_shorter_window(spark):
     # One of three returns came after ten days (21.00); the changed mind would have paid 1.515.
     assert run(5) == {"Toys": (Decimal("33.33"), Decimal("22.52")), "Books": (None, Decimal(0))}
     assert run(4) == {"Toys": (None, Decimal(0)), "Books": (None, Decimal(0))}
+
+
+def test_products_returned_under_one_id_are_requests_of_their_own(spark):
+    back = lambda order, product, time: {"return_id": "R1", "order_id": order, "product_id": product, "return_status": "received",
+                                         "requested_at": f"2026-04-{time}:00:00"}
+    lake = lake_of(
+        spark, products=[{"product_id": p, "category": "Toys", "return_window_days": "10"} for p in ("P", "Q")],
+        orders=[{"order_id": o, "status": "delivered", "order_date": f"2026-04-0{d}T12:00:00"} for o, d in (("O1", 1), ("O2", 2))],
+        returns=[back("O1", "P", "10T01"), back("O1", "P", "10T05"), back("O1", "Q", "10T01"), back("O2", "P", "04T01")])
+    # 9, 9 and 2 days; the request sent twice on one day counts once.
+    got = I.deadline_clustering(lake.silver("returns"), lake.silver("orders"), lake.silver("products"))
+    assert as_set(got) == {("Toys", 1, 6.7, 66.67)}
