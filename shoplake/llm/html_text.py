@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 from itertools import zip_longest
 
@@ -36,7 +37,8 @@ CLOSED_BY = {
     **{block: ({"p"}, {"td", "th", "table", "li", "button"}) for block in BLOCKS - {
         "li", "dt", "dd", "option", "tr", "caption", "html", "body", "legend", "summary"}},
 }
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 # Cells wider than this do not widen their column, so that one long cell cannot pad all others.
 COLUMN_WIDTH = 40
@@ -45,16 +47,22 @@ INDENTED_LISTS, ALIGNED_TABLES = 20, 20
 
 
 class Element:
-    __slots__ = ("tag", "children", "hidden", "start", "apart")
+    __slots__ = ("tag", "children", "hidden", "visible", "folded", "start", "apart", "columns", "rows")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag, self.children = tag, []
+        style = attributes.get("style") or ""
         self.hidden = (tag in UNSEEN or "hidden" in attributes or tag == "dialog" and "open" not in attributes
-                       or bool(HIDDEN_STYLE.search(attributes.get("style") or "")))
+                       or bool(NOT_DISPLAYED.search(style)))
+        # Invisible elements can hold visible ones; None takes after the parent.
+        visibility = VISIBILITY.search(style)
+        self.visible = visibility[1].lower() == "visible" if visibility else None
+        self.folded = tag == "details" and "open" not in attributes
         # Labels of a drawing have places of their own.
         self.apart = tag == "text" or tag == "tspan" and not attributes.keys().isdisjoint(("x", "y", "dy"))
         start = attributes.get("start") or ""
         self.start = int(start) if tag == "ol" and re.fullmatch(r"-?[0-9]{1,9}", start) else 1
+        self.columns, self.rows = (int(n) if re.fullmatch(r"[0-9]{1,5}", n := attributes.get(a) or "1") else 1 for a in ("colspan", "rowspan"))
 
 
 class TreeBuilder(HTMLParser):
@@ -120,6 +128,18 @@ class Page:
         self.gap = False  # an empty line is due before the next text
         self.empty = 0  # so many preformatted empty lines are due there
         self.spaced = True  # white space at this place would be doubled
+        self.marked = False  # the line holds nothing but the mark of a list item
+
+    def mark(self, mark: str) -> None:
+        self.end_line(whole=True)
+        self.line.append(mark)
+        self.marked = True
+
+    def break_line(self) -> None:
+        """A line break in the text; one on an empty line leaves that line empty."""
+        if not self.marked:
+            self.empty += not "".join(self.line).strip(" ")
+            self.end_line()
 
     def text(self, text: str) -> None:
         text = SPACE.sub(" ", text)
@@ -127,7 +147,7 @@ class Page:
             text = text.lstrip(" ")
         if text:
             self.line.append(text)
-            self.spaced = text.endswith(" ")
+            self.spaced, self.marked = text.endswith(" "), False
 
     def preformatted(self, text: str) -> None:
         for i, line in enumerate(text.replace("\r\n", "\n").split("\n")):
@@ -136,9 +156,14 @@ class Page:
                 self.end_line()
             if line:
                 self.line.append(line)
-                self.spaced = line.endswith(" ")
+                self.spaced, self.marked = line.endswith(" "), False
 
-    def end_line(self, gap: bool = False) -> None:
+    def end_line(self, gap: bool = False, whole: bool = False) -> None:
+        """End the line if it has text. The first block of a list item starts beside the item's mark,
+        so a mark alone is a line only if asked for as a ``whole``."""
+        if self.marked and not whole:
+            return
+        self.marked = False
         line = "".join(self.line).rstrip(" ")
         if line:
             self.whole_line(line)
@@ -152,22 +177,29 @@ class Page:
         self.lines.append(line)
 
 
-def render(root: Element, tables: int = 0, kept: bool = False) -> list[str]:
-    """Lines of the visible text below an element that lies in so many ``tables``, and in
-    preformatted text if ``kept``. Walks with its own stack, because pages can nest deeper than
-    Python's calls."""
+def seen(element: Element, around: bool) -> bool:
+    """Whether the element's own text is visible, given whether text around it is."""
+    return around if element.visible is None else element.visible
+
+
+def render(root: Element, tables: int = 0, kept: bool = False, shown: bool = True) -> list[str]:
+    """Lines of the visible text below an element that lies in so many ``tables``, in
+    preformatted text if ``kept``, and among visible text if ``shown``. Walks with its own stack,
+    because pages can nest deeper than Python's calls."""
     page = Page()
-    stack: list[tuple] = [(iter(root.children), root, 1, int(root.tag in ("ul", "ol")), kept or root.tag == "pre")]
+    stack: list[tuple] = [(iter(root.children), root, 1, int(root.tag in ("ul", "ol")), kept or root.tag == "pre", seen(root, shown))]
     while stack:
-        children, parent, number, lists, kept = stack[-1]
+        children, parent, number, lists, kept, shown = stack[-1]
         child = next(children, None)
         if child is None:
             stack.pop()
             if parent.apart:
                 page.text(" ")
             if parent.tag in BLOCKS:
-                page.end_line(parent.tag in SPACED)
+                page.end_line(parent.tag in SPACED, whole=parent.tag == "li")
         elif isinstance(child, str):
+            if not shown:
+                continue
             if kept:
                 page.preformatted(child)
             elif parent.tag not in JOINTS or child.strip():
@@ -175,10 +207,11 @@ def render(root: Element, tables: int = 0, kept: bool = False) -> list[str]:
         elif child.hidden:
             continue
         elif child.tag == "br":
-            page.end_line()
+            if shown:
+                page.break_line()
         elif child.tag == "table" and tables < ALIGNED_TABLES:
-            page.end_line(True)
-            for line in table_lines(child, tables + 1, kept):
+            page.end_line(True, whole=True)
+            for line in table_lines(child, tables + 1, kept, seen(child, shown)):
                 page.whole_line(line)
             page.end_line(True)
         elif child.tag not in VOID or child.tag == "hr":
@@ -186,70 +219,111 @@ def render(root: Element, tables: int = 0, kept: bool = False) -> list[str]:
                 page.end_line(child.tag in SPACED and not (child.tag in ("ul", "ol") and parent.tag == "li"))
             if child.tag == "li":
                 indent = "  " * min(max(0, lists - 1), INDENTED_LISTS)
-                page.line.append(indent + (f"{number}. " if parent.tag == "ol" else "- "))
-                stack[-1] = children, parent, number + 1, lists, kept
+                if seen(child, shown):
+                    page.mark(indent + (f"{number}. " if parent.tag == "ol" else "- "))
+                stack[-1] = children, parent, number + 1, lists, kept, shown
             elif child.tag in ("td", "th") and tables >= ALIGNED_TABLES:
                 page.text(" ")
             elif child.apart:
                 page.text(" ")
             inner = child.children
+            if child.folded:
+                inner = [c for c in inner if isinstance(c, Element) and c.tag == "summary"][:1]
             if parent.tag in JOINTS:
                 if number > 1:
                     page.text(JOINTS[parent.tag][number - 2:number - 1])
-                stack[-1] = children, parent, number + 1, lists, kept
+                stack[-1] = children, parent, number + 1, lists, kept, shown
                 if child.tag == "mrow" and len(inner) > 1:
                     inner = ["(", *inner, ")"]
             elif child.tag == "msqrt":
                 inner = ["√(", *inner, ")"]
-            stack.append((iter(inner), child, child.start, lists + (child.tag in ("ul", "ol")), kept or child.tag == "pre"))
-    page.end_line()
+            stack.append((iter(inner), child, child.start, lists + (child.tag in ("ul", "ol")), kept or child.tag == "pre",
+                          seen(child, shown)))
+    page.end_line(whole=True)
     return page.lines
 
 
-def table_lines(table: Element, tables: int, kept: bool = False) -> list[str]:
-    """A table's rows with the cells of a column aligned; rows of one cell stay as they are.
-    Cells of several lines stand side by side, or below each other where a line is too wide."""
-    rows: list[list[list[str]]] = []
-    pending = list(reversed(table.children))
+def table_rows(table: Element, tables: int, kept: bool, shown: bool) -> list[list[tuple[list[str], int]]]:
+    """The cells of every row as lines, each with the number of columns that it spans. A cell that
+    spans rows leaves an empty one in each row below."""
+    found: list[list[tuple[list[str], int, int]]] = []
+    pending = [(part, shown) for part in reversed(table.children)]
     while pending:
-        part = pending.pop()
+        part, around = pending.pop()
         if isinstance(part, str):
-            if part.strip():
-                rows.append([[SPACE.sub(" ", part.strip())]])
+            if part.strip() and around:
+                found.append([([SPACE.sub(" ", part.strip())], 1, 1)])
         elif part.hidden:
             continue
         elif part.tag in ("thead", "tbody", "tfoot"):
-            pending += reversed(part.children)
+            pending += ((child, seen(part, around)) for child in reversed(part.children))
         elif part.tag == "tr":
-            cells = [c for c in part.children if isinstance(c, Element) and not c.hidden or isinstance(c, str) and c.strip()]
-            rows.append([[SPACE.sub(" ", c.strip())] if isinstance(c, str) else render(c, tables, kept) for c in cells])
+            around = seen(part, around)
+            found.append([([SPACE.sub(" ", c.strip())], 1, 1) if isinstance(c, str) else (render(c, tables, kept, around), c.columns, c.rows)
+                          for c in part.children if isinstance(c, Element) and not c.hidden or isinstance(c, str) and c.strip() and around])
         else:
-            rows.append([render(part, tables, kept)])
+            found.append([(render(part, tables, kept, around), 1, 1)])
+    widest = max(map(len, found), default=0)
+    rows, below = [], {}
+    for cells in found:
+        row, column, cells = [], 0, iter(cells)
+        while True:
+            if below.get(column, (0, 0))[0]:
+                left, columns = below[column]
+                below[column], cell = (left - 1, columns), ([], columns, 1)
+            elif (cell := next(cells, None)) is None:
+                break
+            lines, columns, rows_spanned = cell
+            columns = max(1, min(columns, widest))
+            if rows_spanned > 1:
+                below[column] = rows_spanned - 1, columns
+            row.append((lines, columns))
+            column += columns
+        rows.append(row)
+    return rows
+
+
+def table_lines(table: Element, tables: int, kept: bool = False, shown: bool = True) -> list[str]:
+    """A table's rows with the cells of a column aligned; rows of one cell stay as they are.
+    Cells of several lines stand side by side, or below each other where a line is too wide."""
+    rows = table_rows(table, tables, kept, shown)
     lines: list[str] = []
     widths: list[int] = []
-    stacked = [max(map(len, row), default=0) > 1 and any(len(line) > COLUMN_WIDTH for cell in row[:-1] for line in cell)
+    stacked = [max((len(cell) for cell, _ in row), default=0) > 1 and any(len(line) > COLUMN_WIDTH for cell, _ in row[:-1] for line in cell)
                for row in rows]
     for row, below in zip(rows, stacked):
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row[:-1] if not below else ()):
-            widths[i] = max([widths[i], *(min(len(line), COLUMN_WIDTH) for line in cell)])
+        widths += [0] * (sum(columns for _, columns in row) - len(widths))
+        column = 0
+        for cell, columns in row[:-1] if not below else ():
+            if columns == 1:
+                widths[column] = max([widths[column], *(min(len(line), COLUMN_WIDTH) for line in cell)])
+            column += columns
     for row, below in zip(rows, stacked):
+        cells = [cell for cell, _ in row]
         if below:
-            for i, cell in enumerate(cell for cell in row if cell):
+            for i, cell in enumerate(cell for cell in cells if cell):
                 lines += ["", *cell] if i else cell
         elif len(row) == 1:
-            lines += row[0]
+            lines += cells[0]
         else:
-            lines += ("  ".join([*(c.ljust(w) for c, w in zip(line[:-1], widths)), *line[-1:]]).rstrip()
-                      for line in zip_longest(*row, fillvalue=""))
+            ends = [0]
+            for _, columns in row:
+                ends.append(ends[-1] + columns)
+            spans = [sum(widths[a:b]) + 2 * (b - a - 1) for a, b in zip(ends, ends[1:])]
+            lines += ("  ".join([*(c.ljust(w) for c, w in zip(line[:-1], spans)), *line[-1:]]).rstrip()
+                      for line in zip_longest(*cells, fillvalue=""))
     return lines
 
 
 def visible_text(html: str | None) -> str:
-    """The text a reader sees on the page; empty for a null or empty page."""
-    builder = TreeBuilder()
-    builder.feed(html or "")
+    """The text a reader sees on the page; empty for a null or empty page. What follows the last
+    complete tag is text, even if it looks like the beginning of one."""
+    html, builder = html or "", TreeBuilder()
+    end = html.rfind(">") + 1
+    builder.feed(html[:end])
     builder.close()
+    if end < len(html):
+        builder.handle_data(unescape(html[end:]))
     return "\n".join(render(builder.root))
 
 

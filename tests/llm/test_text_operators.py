@@ -1,9 +1,11 @@
 """Quality grades, page rendering, token counts, packing and leak search."""
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -80,6 +82,35 @@ def test_code_and_cells_keep_their_lines():
     assert html_text.visible_text(f"<table><tr><td><p>{wide}<p>b<td>c</table>") == f"{wide.strip()}\n\nb\n\nc"
 
 
+def test_list_items_start_beside_their_mark():
+    assert html_text.visible_text("<ul><li><p>One</p><p>more</p></li><li><div>Two</div></li><li></li></ul>end") == "- One\n\nmore\n\n- Two\n-\n\nend"
+    assert html_text.visible_text("<ul><li><ul><li>deep</ul></ul>") == "-\n  - deep"
+
+
+def test_double_breaks_leave_an_empty_line():
+    assert html_text.visible_text("a<br><br>b<br>c<br></p>d") == "a\n\nb\nc\nd"
+
+
+def test_spanning_cells_keep_the_columns():
+    assert html_text.visible_text("<table><tr><th rowspan=2>Day<th colspan=2>Tea<th>Sum<tr><td>hot<td>cold<td>all<tr><td>Mon<td>1<td>2<td>3</table>") == (
+        "Day  Tea        Sum\n     hot  cold  all\nMon  1    2     3")
+    assert html_text.visible_text("<table><tr><td colspan=9999>a<td>b<tr><td>c<td rowspan=x>d</table>") == "a    b\nc  d"
+
+
+def test_only_what_is_visible_is_shown():
+    assert html_text.visible_text("<details><summary>More</summary>folded</details><details open><summary>S</summary>open</details>") == "More\nS\nopen"
+    hidden = "<div style='visibility: hidden'>no <b style='visibility:visible'>yes</b><ul><li>no</ul><table><tr><td>no</table></div>"
+    assert html_text.visible_text(hidden) == "yes"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<", "</a ", "<!-- ", "<a b='", "<?", "<![CDATA[", "&", "<a>"])
+@pytest.mark.parametrize("end", ["", ">"])
+def test_a_megabyte_of_broken_tags_renders_quickly(part, end):
+    start = time.process_time()
+    html_text.visible_text(part * (1_000_000 // len(part)) + end)
+    assert time.process_time() - start < 10
+
+
 def test_odd_pages_render():
     assert html_text.visible_text(None) == html_text.visible_text("") == ""
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
