@@ -52,6 +52,7 @@ def gnu_notices(name: str, kind: str, version: str, date: str) -> list[str]:
 TEMPLATES = {
     "Apache-1.1": ["Licensed under the Apache License, Version 1.1."],
     "Apache-2.0": [
+        "Apache License Version 2.0, January 2004",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
@@ -70,8 +71,22 @@ TEMPLATES = {
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the Software), to deal in the Software without restriction"],
-    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-1.1": ["Mozilla Public License Version 1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "Artistic-1.0": ["The \"Artistic License\" Preamble The intent of this document is to state the conditions under which a Package may be copied"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003", "Distributed under the Boost Software License, Version 1.0."],
+    "CC0-1.0": ["Creative Commons CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License Version 1.2, November 2002"],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
+    "ISC": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."],
+    "PSF-2.0": ["Python Software Foundation License Version 2"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable "
+             "for any damages arising from the use of this software."],
 }
 # Notices that keep all rights. They often stand beside a licence, so they count only without one.
 RESERVED = "all-rights-reserved"
@@ -83,12 +98,14 @@ RESERVING = [
 # The start that several licences share tells little, so it counts only where no whole notice is found.
 SHARED = {"BSD-3-Clause": [BSD_START]}
 UNKNOWN = "unknown"
-MIN_COSINE = 0.75
+MIN_COSINE, CLEAR_COSINE = 0.75, 0.85
 # Version 2.0 is the same word as version 2.
 WORD = re.compile(r"[a-z]+|(?<![0-9]\.)[0-9]+(?:\.0*[1-9][0-9]*)*")
 SENTENCE_END = re.compile(r"(?<=[.!?;])\s+")
 # The tag that names a file's licence outright, or several joined by operators.
 TAG = re.compile(r"(?i:spdx-license-identifier):[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[\w.+-]+\)*)*)")
+# Lines from the top in which a tag is about the whole file.
+HEADER_LINES = 30
 SPELLINGS = [("share-alike", "sharealike"), ("share alike", "sharealike"), ("non-commercial", "noncommercial"),
              ("no-deriv", "noderiv"), ("no deriv", "noderiv"), ("noderivatives", "noderivs"), ("gplv", "gpl ")]
 # Words that are frequent in any text: they weigh least, and are the last ones to search for.
@@ -164,11 +181,11 @@ class Templates:
                 best = max(best, match, key=lambda b: b[:2])
         return best
 
-    def tagged(self, text: str) -> str | None:
-        """The licence that a tag in the text names, also one without a template. Whether later
+    def tagged(self, text: str, top: bool) -> str | None:
+        """The licence that the first tag in the text, or at its top, names, also one without a template. Whether later
         versions are allowed too is left out, as in the names of the templates."""
         tag = TAG.search(text)
-        if not tag:
+        if not tag or top and text.count("\n", 0, tag.start()) >= HEADER_LINES:
             return None
 
         def usual(identifier: re.Match) -> str:
@@ -177,17 +194,20 @@ class Templates:
 
         return re.sub(r"[\w.+-]+", usual, tag[1].rstrip("."))
 
-    def parts(self, text: str, words: list[str]) -> Iterator[list[str]]:
-        """Words of the places where a notice may stand: paragraphs, lines and sentences with an
-        anchor, and around each anchor as many words as its notices have, or a few more."""
+    def parts(self, text: str, words: list[str]) -> Iterator[tuple[int, list[str]]]:
+        """The places where a notice may stand, with their words: paragraphs, lines and sentences with
+        an anchor, and around each anchor as many words as its notices have, or a few more. A
+        place is told in words from the top, roughly so for paragraphs."""
         hits = self.anchors.keys() & set(words)
+        end = 0
         for paragraph in text.split("\n\n") if hits else ():
+            start, end = end, end + len(paragraph) + 2
             if any(hit in paragraph for hit in hits):
                 for part in dict.fromkeys([paragraph, *paragraph.split("\n"), *SENTENCE_END.split(paragraph)]):
                     if any(hit in part for hit in hits):
                         found = WORD.findall(part)
                         if len(found) <= 2 * self.longest:  # in longer ones a notice would not stand out
-                            yield found
+                            yield text.find(part, start) * len(words) // len(text), found
         spans = set()
         for i, word in enumerate(words) if hits else ():
             if word in hits:
@@ -195,15 +215,21 @@ class Templates:
                     start = max(0, i - at)
                     spans |= {(start, start + length), (start, start + length + length // 4 + 1)}
         for start, end in sorted(spans):
-            yield words[start:end]
+            yield start, words[start:end]
 
     def of_text(self, text: str | None) -> dict | None:
-        """The licence that a text names by a tag, otherwise its best notice."""
-        if tagged := self.tagged(text or ""):
+        """The licence that a text names by a tag in its header, otherwise its best notice. A tag
+        further down may be about a part only, so any whole notice comes before it. So does the
+        first of several clear notices, because others follow it for parts that have their own."""
+        if tagged := self.tagged(text or "", top=True):
             return {"license": tagged, "cosine": 1.0}
-        text = normal(text or "")
-        best = max(map(self.nearest, self.parts(text, WORD.findall(text))), default=(-1, 0.0, None),
+        tagged, text = self.tagged(text or "", top=False), normal(text or "")
+        found = [(at, self.nearest(words)) for at, words in self.parts(text, WORD.findall(text))]
+        first = min((at for at, match in found if match[0] == 3 and match[1] >= CLEAR_COSINE), default=None)
+        best = max((match for at, match in found if first is None or at <= first + self.longest), default=(-1, 0.0, None),
                    key=lambda b: b[:2])
+        if tagged and best[0] < 3:
+            return {"license": tagged, "cosine": 1.0}
         return {"license": best[2], "cosine": best[1]} if best[2] else None
 
 
@@ -236,7 +262,7 @@ def file_licenses(files: DataFrame, repository_column: str = "repository", path_
     """
     slash = F.lit("/")
     path = F.regexp_replace(F.col(path_column), "^/+", "")
-    kept = [c for c in files.columns if c not in (text_column, "license", "cosine", "inherited_from")]
+    kept = [c for c in files.columns if c.lower() not in (text_column.lower(), "license", "cosine", "inherited_from")]
     own = files.select(*kept,
                        notice(F.col(text_column), templates, min_cosine).alias("_own"), F.split(path, slash).alias("_parts"))
     # The texts are scanned once; three steps below read the small table that this leaves.

@@ -38,16 +38,17 @@ def text_bytes(text: str) -> Column:
 
 def _positions(docs: DataFrame, dimensions: list[str]) -> list[Column]:
     """Each dimension as an integer of POSITION_BITS: numbers in proportion to their range,
-    anything else by hash. Nulls come first."""
+    anything else by hash. Nulls, infinite numbers and NaN come first."""
     top = (1 << POSITION_BITS) - 1
     numeric = [d for d in dimensions if isinstance(docs.schema[d].dataType, T.NumericType)]
-    ends = docs.select(*[f(F.col(d).cast("double")).alias(f"{n}{i}") for i, d in enumerate(numeric)
+    number = {d: F.when(F.abs(value := F.col(d).cast("double")) < float("inf"), value) for d in numeric}
+    ends = docs.select(*[f(number[d]).alias(f"{n}{i}") for i, d in enumerate(numeric)
                          for n, f in (("low", F.min), ("high", F.max))]).first() if numeric else None
     found = []
     for d in dimensions:
         if d in numeric:
             low, high = ends[f"low{numeric.index(d)}"], ends[f"high{numeric.index(d)}"]
-            share = (F.col(d).cast("double") - F.lit(low)) / F.lit(max((high or 0) - (low or 0), 1e-9))
+            share = (number[d] - F.lit(low)) / F.lit(max((high or 0) - (low or 0), 1e-9))
             found.append(F.coalesce((share * top).cast("long"), F.lit(0)))
         else:
             found.append(F.when(F.col(d).isNull(), 0).otherwise(F.pmod(F.xxhash64(d), F.lit(top)) + 1).cast("long"))
@@ -100,8 +101,10 @@ def kd_shards(docs: DataFrame, dimensions: list[str], target_bytes: int | None =
     """
     tie = F.shiftright(F.xxhash64(id_column, text_column), 64 - TIE_BITS) + (1 << (TIE_BITS - 1))
     keys = F.array(*[F.shiftleft(p, TIE_BITS) + tie for p in _positions(docs, dimensions)])
-    placed = docs.withColumns({"_keys": keys, "_size": text_bytes(text_column), "_part": F.lit(0),
-                               "_tie": F.xxhash64(id_column, text_column)})
+    # The documents' own columns stay together, so that their names cannot clash with new ones.
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    placed = docs.select(F.struct(*kept).alias("_row"), keys.alias("_keys"), text_bytes(text_column).alias("_size"),
+                         F.lit(0).alias("_part"), F.xxhash64(id_column, text_column).alias("_tie"))
     path = new_run_dir(docs.sparkSession, "shard-keys")
     placed.select("_keys", "_size", "_part", "_tie").write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
@@ -127,4 +130,4 @@ def kd_shards(docs: DataFrame, dimensions: list[str], target_bytes: int | None =
     numbered = placed.withColumns({"shard": shard, "_group": group}).withColumn(
         "_slot", F.row_number().over(Window.partitionBy("shard", "_group").orderBy("_tie")))
     return (numbered.join(starts, ["shard", "_group"]).withColumn("slot", F.col("_start") + F.col("_slot") - 1)
-            .select(*[c for c in docs.columns if c.lower() not in ("shard", "slot")], "shard", "slot"))
+            .select("_row.*", "shard", "slot"))

@@ -58,7 +58,7 @@ def write_archive(pages: DataFrame, path: str, id_column: str = "page_id", url_c
                .select("digest", "revisit", _header([
                    ("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
                    ("WARC-Record-ID", named("id")),
-                   ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+                   ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
                    ("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", "")),
                    ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
                    ("WARC-Refers-To", F.when(F.col("revisit"), named("newest"))),

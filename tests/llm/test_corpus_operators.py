@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from datetime import datetime, timezone
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -187,3 +188,44 @@ def test_archived_records_come_back(spark, scratch):
     assert "".join(r.value for r in spark.read.text(f"{scratch}/warc", wholetext=True).collect()).encode() == bytes(got[4].record)
     warc.write_archive(table.limit(0), f"{scratch}/empty")
     assert warc.read_archive(spark, f"{scratch}/empty").count() == 0
+
+
+def test_texts_of_whole_licences_are_known():
+    known = licenses.Templates(licenses.TEMPLATES, licenses.MIN_COSINE)
+    of = lambda text: (known.of_text(text) or {}).get("license")
+    apache = "\n   Apache License\n  Version 2.0, January 2004\n http://www.apache.org/licenses/\n\n1. Definitions.\n"
+    assert of(apache) == "Apache-2.0"
+    assert of("GNU Free Documentation License\nVersion 1.3, 3 November 2008\n\nYou may relicense under CC-BY-SA 3.0.") == "GFDL-1.3"
+    assert of("This is free and unencumbered software released into the public domain.") == "Unlicense"
+    # What is bundled follows the licence of the whole, and so do the tags of parts.
+    filler = "one more line of terms\n" * 300
+    assert of(apache + filler + "This part: SPDX-License-Identifier: MIT\n" + filler + "Released under the ISC License.") == "Apache-2.0"
+    assert of(filler + "SPDX-License-Identifier: MIT") == "MIT"
+
+
+def test_licence_columns_in_capitals_are_replaced(spark):
+    files = spark.createDataFrame([("r", "a.py", "Released under the MIT License.", "x")], "repository string, path string, text string, License string")
+    row = licenses.file_licenses(files).first()
+    assert row.asDict() == {"repository": "r", "path": "a.py", "license": "MIT", "cosine": 1.0, "inherited_from": None} or abs(row.cosine - 1) < 1e-9
+
+
+def test_shards_of_rows_with_odd_numbers_and_names(spark):
+    rows = [(i, f"text {i}", [1.5, float("nan"), float("inf"), None][i % 4], i, -i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, weight double, _start int, _size int")
+    got = sharding.kd_shards(docs, ["weight"], shards=4)
+    assert got.columns == [*docs.columns, "shard", "slot"]
+    assert {(r.doc_id, r._start, r._size) for r in got.collect()} == {(i, i, -i) for i in range(40)}
+    assert {r["count"] for r in got.groupBy("shard").count().collect()} <= {9, 10, 11}
+
+
+def test_archive_dates_are_utc(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    pages = spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        warc.write_archive(pages, f"{scratch}/archive")
+        record = bytes(warc.read_archive(spark, f"{scratch}/archive").first().record).decode()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    written = datetime.strptime(record.split("WARC-Date: ")[1][:20], "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc)
+    assert abs((datetime.now(timezone.utc) - written).total_seconds()) < 600
