@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Edits allowed per character of an item.
 ERROR_RATE = 0.06
+# Items of fewer UTF-8 bytes, such as "yes", occur in texts of any origin.
+TELLING_BYTES = 20
 # Characters of benchmark items that travel to the tasks at once; more items take more passes.
 BLOCK_CHARACTERS = 8_000_000
 FOUND = "array<struct<item:long,start:int,end:int,distance:int>>"
@@ -97,6 +99,8 @@ class Finder:
                 if distance <= budget:
                     back = best_match(pattern[::-1], text[low:low + end][::-1])[1]
                     done = low + end
+                    if len(pattern.encode("utf-8", "replace")) < TELLING_BYTES and (text[:done - back] + text[done:]).strip():
+                        continue
                     found.append({"item": item, "start": done - back, "end": done, "distance": distance})
         return sorted(found, key=lambda m: (m["item"], m["start"]))
 
@@ -138,7 +142,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """A row per match: the document's id, ``item``, ``start`` and ``end`` (characters of the
     document) and ``distance`` (edits).
 
-    Case and kinds of white space do not count as edits. Null and empty texts match nothing;
+    Case and kinds of white space do not count as edits. An item of fewer than ``TELLING_BYTES``
+    bytes counts only where it is a document's whole text. Null and empty texts match nothing;
     repeated documents are reported as often as they occur.
     """
     parts = [docs.select(F.col(id_column), F.inline(matches(F.col(text_column), items, error_rate)))

@@ -241,6 +241,8 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
                          **options) -> DataFrame:
     """One document of every similarity class, all columns kept. Of equal rows one stays."""
     key = "_row_key"
+    while key in map(str.lower, docs.columns):
+        key = f"_{key}"
     stays = (similarity_classes(docs, id_column, text_column, **options).where("first")
              .select(F.col("row_key").alias(key)).distinct())
     return (docs.withColumn(key, F.xxhash64(id_column, text_column)).join(stays, key, "left_semi")

@@ -46,6 +46,10 @@ def test_one_document_of_each_class_stays(documents):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [3, 8, 9, 10]
     assert near_duplicates.drop_near_duplicates(documents([])).count() == 0
+    named = docs.withColumn("_Row_key", F.col("doc_id") * 2)
+    kept = near_duplicates.drop_near_duplicates(named)
+    assert kept.columns == named.columns
+    assert sorted(r["_Row_key"] for r in kept.collect()) == [6, 16, 18, 20]
 
 
 def test_components_of_a_long_path(spark):

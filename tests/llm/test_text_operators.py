@@ -204,3 +204,9 @@ def test_leaks_are_found_despite_edits(spark, documents):
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6]
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
     assert decontamination.drop_leaks(docs, items.limit(0)).count() == docs.count()
+
+
+def test_very_short_items_count_only_as_whole_texts(spark, documents):
+    docs = documents([(1, "My eyes say yes."), (2, " Yes\n"), (3, "Wo liegt 北京是中国的首都城市 denn?"), (4, "yes yes")])
+    items = spark.createDataFrame([(1, "yes"), (2, "北京是中国的首都城市")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item) for r in decontamination.find_leaks(docs, items).collect()) == [(2, 1), (3, 2)]
