@@ -214,12 +214,17 @@ ORDER_METRICS_CUBE_COLUMNS = ORDER_METRICS_COLUMNS.replace(
     "payment_method STRING, payment_status STRING")
 
 
-def _cells(rows: DataFrame, *keys: str) -> DataFrame:
+def _copies(rows: DataFrame) -> DataFrame:
     """Every row once for each subset of the dimensions (bits of ``subset``, the first dimension
-    lowest), with the others emptied; figures summed per subset, dimensions and ``keys``."""
+    lowest), with the others emptied."""
     subsets = rows.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))))
     kept = {d: F.when(_c("subset").bitwiseAND(F.lit(1 << i)) != 0, _c(d)) for i, d in enumerate(CUBE_DIMENSIONS)}
-    return subsets.withColumns(kept).groupBy("subset", *CUBE_DIMENSIONS, *keys).agg(
+    return subsets.withColumns(kept)
+
+
+def _cells(rows: DataFrame, *keys: str) -> DataFrame:
+    """The figures of all subsets of the dimensions, summed per cell and ``keys``."""
+    return _copies(rows).groupBy("subset", *CUBE_DIMENSIONS, *keys).agg(
         *[F.sum(figure).alias(figure) for figure in ("orders", "total", "totals", "items", "overdue")],
         F.max("customer_id").alias("a_customer") if "customer_id" not in keys else F.lit(None).alias("a_customer"))
 
@@ -246,7 +251,7 @@ def order_metrics_cube(customer_orders: DataFrame) -> DataFrame:
     none = {figure: F.lit(0) for figure in ("orders", "totals", "items", "overdue")} | {"total": F.lit(None).cast("decimal(12,2)")}
     # An order sent under two customers has its figures once, but counts both.
     others = _cells(several, "customer_id").withColumns(none | {"items": F.lit(None).cast("long")})
-    cells = _cells(single, "customer_id").select(columns).union(once.select(columns)).union(others.select(columns))
+    cells = _copies(single).select(columns).union(once.select(columns)).union(others.select(columns))
     figures = [F.sum(figure).alias(figure) for figure in ("orders", "total", "totals", "items", "overdue")]
     cells = cells.groupBy("subset", *CUBE_DIMENSIONS, "customer_id").agg(*figures).groupBy("subset", *CUBE_DIMENSIONS).agg(
         *figures, F.count("customer_id").alias("unique_customers"))
