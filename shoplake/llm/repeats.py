@@ -7,8 +7,9 @@ by their content, sorted as suffixes, and compared with their neighbours in that
 1. Every string has an anchor, the least hash among its short substrings. Successive strings
    with one anchor form a context, at most twice the length. Equal contexts repeat as a whole,
    so only the earliest of them is looked at further. Each task first does this for its own rows.
-2. Where one anchor has different contexts, their suffixes are sorted with the difference-cover
-   algorithm, a block of anchors at a time, and neighbours with an equal prefix are repeats.
+2. Where one anchor has different contexts, or a context may hold a string twice, as "-=-=-=" does,
+   their suffixes are sorted with the difference-cover algorithm, a block of anchors at a time,
+   and neighbours with an equal prefix are repeats.
    An anchor with very many contexts is left to a grouping by the strings themselves.
 3. The strings found to repeat cover the bytes to remove.
 """
@@ -74,12 +75,15 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 def contexts(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchor, content hash, start and number of strings of every context in ``data``, which
-    holds documents that end at ``ends``."""
+    holds documents that end at ``ends``, and whether it may hold a string twice."""
     if len(data) < length:
-        return (np.zeros(0, "uint64"),) * 2 + (np.zeros(0, "int64"),) * 2
+        return (np.zeros(0, "uint64"),) * 2 + (np.zeros(0, "int64"),) * 2 + (np.zeros(0, bool),)
     key_size = max(1, length // 4)
     keys, whole = _hashes(data, key_size, length)
-    anchor = _least(_scattered(keys), length - key_size + 1)
+    keys = _scattered(keys)
+    anchor = _least(keys, length - key_size + 1)
+    # Between equal strings the anchor's first place is passed, and a later one takes over.
+    passed = np.cumsum(np.append(False, (anchor[1:] == anchor[:-1]) & (keys[:len(anchor) - 1] == anchor[:-1])))
     starts = np.arange(len(anchor))
     document = np.searchsorted(ends, starts, side="right")
     inside = starts + length <= ends[document]
@@ -92,7 +96,7 @@ def contexts(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     count = np.diff(np.append(first, len(starts)))
     first = starts[first]
     content = _scattered(_scattered(whole[first]) + whole[first + count - 1]) + count.astype("uint64")
-    return anchor[first], content, first, count
+    return anchor[first], content, first, count, passed[first + count - 1] > passed[first]
 
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +113,11 @@ def _find_contexts(length: int):
             data, ends = _bytes_of(batch.column("text"))
             parts = []
             for at in range(0, len(data), HASHED):
-                anchor, content, first, count = contexts(data[at:at + HASHED + length - 1], np.maximum(ends - at, 0), length)
-                parts.append((anchor, content, first + at, count))
+                anchor, content, first, count, within = contexts(data[at:at + HASHED + length - 1], np.maximum(ends - at, 0), length)
+                parts.append((anchor, content, first + at, count, within))
             if not parts:
                 continue
-            anchor, content, first, count = map(np.concatenate, zip(*parts))
+            anchor, content, first, count, within = map(np.concatenate, zip(*parts))
             row = np.searchsorted(ends, first, side="right")
             starts = np.concatenate(([0], ends[:-1])).astype("int64")
             doc, twin = batch.column("doc").to_numpy(), batch.column("twin").to_numpy()
@@ -126,8 +130,8 @@ def _find_contexts(length: int):
             anchor = np.where(repeats, _scattered(content + first.astype("uint64")), anchor)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor.view("int64")), pa.array(content.view("int64")), pa.array(doc[row]), pa.array(twin[row]),
-                 pa.array(first - starts[row]), pa.array(count.astype("int32")), pa.array(repeats)],
-                ["anchor", "content", "doc", "twin", "first", "count", "repeats"])
+                 pa.array(first - starts[row]), pa.array(count.astype("int32")), pa.array(repeats), pa.array(within)],
+                ["anchor", "content", "doc", "twin", "first", "count", "repeats", "within"])
     return find
 
 
@@ -226,9 +230,9 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     place = ["doc", "twin", "first", "count"]
     by_anchor = Window.partitionBy("anchor")
     copies = Window.partitionBy("anchor", "content").orderBy("doc", "twin", "first")
-    found = (texts.mapInArrow(_find_contexts(length), f"anchor long, content long, {PLACE}, repeats boolean").repartition("anchor")
+    found = (texts.mapInArrow(_find_contexts(length), f"anchor long, content long, {PLACE}, repeats boolean, within boolean").repartition("anchor")
              .withColumn("repeats", F.col("repeats") | (F.row_number().over(copies) > 1))
-             .withColumn("contexts", F.count_if(~F.col("repeats")).over(by_anchor)).where("repeats or contexts > 1"))
+             .withColumn("contexts", F.count_if(~F.col("repeats")).over(by_anchor)).where("repeats or contexts > 1 or within"))
     path = new_run_dir(docs.sparkSession, "repeats")
     found.select("anchor", "contexts", "repeats", *place).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)

@@ -54,6 +54,13 @@ def test_repeated_passages_equal_brute_force(documents, length, many_contexts):
         assert b"".join(data[a:b] for a, b in zip([0] + [e for _, e in spans], [s for s, _ in spans] + [len(data)])) == row.kept
 
 
+def test_repeats_within_one_stretch_of_periodic_text(documents):
+    # Made-up separators; no other text shares their strings.
+    texts = ["a" * 150, "b" * 299, "-=" * 80, "abc" * 60 + "end", "c" * 100, "d" * 101, "x" + "<br/> " * 30]
+    rows = sorted(without_repeats(documents(enumerate(texts))).collect())
+    assert [bytes(r.kept) for r in rows] == what_stays(texts, 100)
+
+
 def test_repeats_of_documents_without_or_with_equal_ids(documents):
     text = "".join(random.Random(5).choices("abcdefgh", k=200))
     rows = without_repeats(documents([(None, text), (4, text), (4, text), (4, "short")])).collect()
