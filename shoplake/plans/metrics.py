@@ -7,8 +7,14 @@ averages per-group rates without weights.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions.numeric import percent
 from shoplake.operators.conform import conform
@@ -214,49 +220,80 @@ ORDER_METRICS_CUBE_COLUMNS = ORDER_METRICS_COLUMNS.replace(
     "payment_method STRING, payment_status STRING")
 
 
-def _copies(rows: DataFrame) -> DataFrame:
-    """Every row once for each subset of the dimensions (bits of ``subset``, the first dimension
-    lowest), with the others emptied."""
-    subsets = rows.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))))
-    kept = {d: F.when(_c("subset").bitwiseAND(F.lit(1 << i)) != 0, _c(d)) for i, d in enumerate(CUBE_DIMENSIONS)}
-    return subsets.withColumns(kept)
-
-
-def _cells(rows: DataFrame, *keys: str) -> DataFrame:
-    """The figures of all subsets of the dimensions, summed per cell and ``keys``."""
-    return _copies(rows).groupBy("subset", *CUBE_DIMENSIONS, *keys).agg(
-        *[F.sum(figure).alias(figure) for figure in ("orders", "total", "totals", "items", "overdue")],
-        F.max("customer_id").alias("a_customer") if "customer_id" not in keys else F.lit(None).alias("a_customer"))
+FIGURES = ["total", "totals", "items"]
+
+
+def _first_seen(rows: pa.Table) -> pa.Table:
+    """``rows`` with a column ``first``, whose bit ``s`` is set where the row is the first of its key
+    with its values of the dimensions in subset ``s``. Rows of one key must follow each other."""
+    group = np.zeros(len(rows), "int64")
+    for column in ("counted", "key"):
+        group = group * (len(rows) + 1) + pc.fill_null(pc.dictionary_encode(rows[column].combine_chunks()).indices, -1).to_numpy(False) + 1
+    size = np.unique(group, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(size[2][size[1]] > 1)
+    first = np.full(len(rows), -1, "int64")
+    first[several] = 0
+    codes = [group[several]]
+    values = [pc.fill_null(pc.dictionary_encode(rows[d].combine_chunks()).indices, -1).to_numpy(False).astype("int64")[several] + 1
+              for d in CUBE_DIMENSIONS]
+    for subset in range(2 ** len(CUBE_DIMENSIONS)):
+        if subset:
+            # The cells of a subset divide those of the subset without its last dimension.
+            last = subset.bit_length() - 1
+            codes.append(codes[subset - (1 << last)] * (len(rows) + 1) + values[last])
+        _, at, codes[subset] = np.unique(codes[subset], return_index=True, return_inverse=True)
+        first[several[at]] |= np.uint64(1 << subset).astype("int64")
+    return rows.append_column("first", pa.array(first))
+
+
+def _mark_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows arrive sorted by key; the last key of a batch waits for its other rows."""
+    waiting = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+        if not len(rows):
+            continue
+        end = rows.slice(len(rows) - 1).select(["counted", "key"]).to_pylist()[0]
+        same = pc.equal(rows["counted"], end["counted"])
+        same = pc.and_(same, pc.is_null(rows["key"]) if end["key"] is None else pc.fill_null(pc.equal(rows["key"], end["key"]), False))
+        cut = len(rows) - pc.sum(same).as_py()
+        if cut:
+            yield from _first_seen(rows.slice(0, cut)).combine_chunks().to_batches()
+        waiting = rows.slice(cut)
+    if waiting is not None and len(waiting):
+        yield from _first_seen(waiting).combine_chunks().to_batches()
 
 
 def order_metrics_cube(customer_orders: DataFrame) -> DataFrame:
     """The order metrics for every subset of six dimensions, the grand total included.
 
-    ``grouped_by`` names the subset's dimensions; the others are null. Distinct orders do add up
-    where an order has one row, as nearly all have, so those are summed per customer and cell before
-    they are copied to all subsets. Orders with several rows are first made one in every cell.
-    Cells are then summed per customer, which leaves one row to count for each customer."""
+    ``grouped_by`` names the subset's dimensions; the others are null. Sums add up across cells, but
+    distinct orders and customers don't. So each order and customer marks, among its rows, the first in
+    every cell of each subset. Marks do add up: rows are summed by all six dimensions and their marks,
+    and only these sums are copied to the subsets."""
     rows = customer_orders.select(
-        F.date_trunc("month", "order_date").alias("order_month"), *CUBE_DIMENSIONS[1:], "order_id", "customer_id",
-        _c("order_total").alias("total"), _c("order_total").isNotNull().cast("long").alias("totals"), _c("item_count").alias("items"),
-        F.coalesce("is_overdue", F.lit(False)).cast("long").alias("overdue"), F.lit(1).cast("long").alias("orders"))
-    repeated = rows.groupBy("order_id").count().filter("count > 1").select("order_id", F.lit(True).alias("repeated"))
-    rows = rows.join(repeated, "order_id", "left")
-    single = rows.filter("repeated is null").groupBy(*CUBE_DIMENSIONS, "customer_id").agg(
-        *[F.sum(figure).alias(figure) for figure in ("orders", "total", "totals", "items", "overdue")])
-    several = rows.filter("repeated")
-    once = _cells(several, "order_id").withColumns({
-        "orders": F.lit(1).cast("long"), "overdue": F.least("overdue", F.lit(1).cast("long")), "customer_id": _c("a_customer")})
-    columns = ["subset", *CUBE_DIMENSIONS, "customer_id", "orders", "total", "totals", "items", "overdue"]
-    none = {figure: F.lit(0) for figure in ("orders", "totals", "items", "overdue")} | {"total": F.lit(None).cast("decimal(12,2)")}
-    # An order sent under two customers has its figures once, but counts both.
-    others = _cells(several, "customer_id").withColumns(none | {"items": F.lit(None).cast("long")})
-    cells = _copies(single).select(columns).union(once.select(columns)).union(others.select(columns))
-    figures = [F.sum(figure).alias(figure) for figure in ("orders", "total", "totals", "items", "overdue")]
-    cells = cells.groupBy("subset", *CUBE_DIMENSIONS, "customer_id").agg(*figures).groupBy("subset", *CUBE_DIMENSIONS).agg(
-        *figures, F.count("customer_id").alias("unique_customers"))
-    names = F.concat_ws(",", *[F.when(_c("subset").bitwiseAND(F.lit(1 << i)) != 0, d) for i, d in enumerate(CUBE_DIMENSIONS)])
+        F.date_trunc("month", "order_date").alias("order_month"), *CUBE_DIMENSIONS[1:], F.inline(F.array(
+            F.struct(F.lit("orders").alias("counted"), _c("order_id").alias("key"), _c("order_total").alias("total"),
+                     _c("order_total").isNotNull().cast("long").alias("totals"), _c("item_count").cast("long").alias("items")),
+            *[F.struct(F.lit(counted).alias("counted"), key.alias("key"), F.lit(None).cast("decimal(12,2)").alias("total"),
+                       F.lit(0).cast("long").alias("totals"), F.lit(None).cast("long").alias("items"))
+              for counted, key in (("customers", _c("customer_id")), ("overdue", F.when(_c("is_overdue"), _c("order_id"))))])))
+    # A key has one row per combination of values from here on, however many orders a customer placed.
+    rows = rows.filter("counted = 'orders' or key is not null").groupBy("counted", "key", *CUBE_DIMENSIONS).agg(
+        *[F.sum(figure).alias(figure) for figure in FIGURES])
+    marked = rows.repartition("counted", "key").sortWithinPartitions("counted", "key").mapInArrow(
+        _mark_first, T.StructType([*rows.schema.fields, T.StructField("first", T.LongType())]))
+    sums = marked.groupBy("counted", "first", *CUBE_DIMENSIONS).agg(
+        *[F.sum(figure).alias(figure) for figure in FIGURES], F.count("key").alias("keys"))
+    subset = {d: F.getbit(_c("subset"), F.lit(i)) == 1 for i, d in enumerate(CUBE_DIMENSIONS)}
+    cells = (sums.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))))
+             .withColumns({d: F.when(kept, _c(d)) for d, kept in subset.items()}).groupBy("subset", *CUBE_DIMENSIONS).agg(
+        *[F.sum(figure).alias(figure) for figure in FIGURES],
+        *[F.sum(F.when(_c("counted") == counted, _c("keys") * F.getbit("first", _c("subset"))).otherwise(0)).alias(name)
+          for counted, name in (("orders", "total_orders"), ("customers", "unique_customers"), ("overdue", "overdue_invoices"))]))
+    names = F.concat_ws(",", *[F.when(kept, F.lit(d)) for d, kept in subset.items()])
     return conform(cells.withColumns({
-        "grouped_by": names, "total_orders": _c("orders"), "total_revenue": _c("total"), "total_items_sold": _c("items"),
-        "overdue_invoices": _c("overdue"), "avg_order_value": _c("total").cast("double") / F.nullif("totals", F.lit(0)),
+        "grouped_by": names, "total_revenue": _c("total"), "total_items_sold": _c("items"),
+        "avg_order_value": _c("total").cast("double") / F.nullif("totals", F.lit(0)),
         "revenue_per_customer": (_c("total") / F.nullif("unique_customers", F.lit(0))).cast("double")}), ORDER_METRICS_CUBE_COLUMNS)

@@ -41,3 +41,8 @@ FACT_LEVEL = ["silver_customers", "customer_orders", "customer_returns", "return
 def test_fact_level_queries_use_aggregates_not_windows(spark, small_dir, name):
     plan = _plan(getattr(jobs, f"{name}_job")(spark, small_dir))
     assert "Window" not in plan, f"{name} ranks fact rows with a window"
+
+
+def test_cube_does_not_shuffle_copies_of_orders_or_customers(spark, small_dir):
+    shuffles = [line for line in _plan(jobs.order_metrics_cube_job(spark, small_dir)).splitlines() if "hashpartitioning(subset" in line]
+    assert shuffles and not any(key in line for line in shuffles for key in ("customer_id", "order_id", "key#"))

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shoplake import jobs
@@ -86,6 +87,16 @@ def test_cube_counts_orders_and_customers_once_per_cell(spark):
     assert as_set(cube.drop("avg_order_value", "revenue_per_customer")) == want
 
 
+def test_cube_marks_the_first_row_of_each_cell_across_batches():
+    # Made-up rows: one customer with two months and two channels, split over batches.
+    values = [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", None)]
+    table = pa.table({"counted": ["customers"] * 6, "key": ["C"] * 5 + ["D"], "order_month": [m for _, m in values] + [1],
+                      "order_channel": [c for c, _ in values] + ["a"], **{d: pa.nulls(6, "string") for d in metrics.CUBE_DIMENSIONS[2:]}})
+    first = pa.Table.from_batches(metrics._mark_first(iter(table.to_batches(max_chunksize=2))))["first"].to_pylist()
+    seen = lambda subset: [mark >> subset & 1 for mark in first]
+    assert (seen(0), seen(1), seen(2), seen(3)) == ([1, 0, 0, 0, 0, 1], [1, 1, 0, 0, 1, 1], [1, 0, 1, 0, 0, 1], [1] * 6)
+
+
 def test_risk_of_serial_returners_is_higher(spark):
     # Customers C0 to C4 return everything, the others nothing; lines ordered in August are scored.
     rows = [(c, m, n) for c in range(40) for m in range(1, 9) for n in (1, 2)]
