@@ -151,6 +151,17 @@ def test_guests_are_matched_as_by_comparing_everybody(spark):
     assert sorted(guests.guest_customer_matches(contacts, customers).collect(), key=str) == sorted(want, key=str)
 
 
+def test_neighbours_of_one_surname_are_told_apart_before_their_texts_meet(spark):
+    # Made-up addresses: the second is the first with two edits, the others are neighbours in its street.
+    home, *others = ["4821 birch rd, ostrava falls, il 87189", "4281 birch rd, ostrava falls, il 87189",
+                     "917 birch rd, ostrava falls, il 30265", "3350 birch rd, ostrava falls, il 41127"]
+    table = spark.createDataFrame([(home, other) for other in others] + [("", "ab"), ("a", "bé")], "a string, b string")
+    bits = F.bit_count(guests.letter_pairs(F.col("a")).bitwiseXOR(guests.letter_pairs(F.col("b"))))
+    assert [row[0] <= 4 * guests.MOST_EDITS for row in table.select(bits).collect()] == [True, False, False, True, True]
+    # An address between two edits needs few lookups.
+    assert table.limit(1).select(F.size(guests._lookups(F.col("a"), guests.ADDRESS_CUTS))).first()[0] < 15
+
+
 def test_jobs_run_on_odd_rows(spark, odd_dir):
     for job in (jobs.price_at_order_job, jobs.time_to_return_job, jobs.processing_time_percentiles_job, jobs.guest_customer_matches_job,
                 jobs.return_risk_job):
