@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import add_months, ts_literal
 from shoplake.operators.conform import conform
 from shoplake.plans.policy import SOLD_STATUSES
+from shoplake.session import new_run_dir
 
 _c = F.col
 # Lines at the overall rate that every product, category and customer starts with.
@@ -31,18 +32,22 @@ def _before(column: str, time: dt.datetime) -> Column:
     return _c(column) < F.lit(ts_literal(time)).cast("timestamp")
 
 
-def ordered_lines(orders: DataFrame, items: DataFrame, products: DataFrame, returns: DataFrame, known_at: dt.datetime) -> DataFrame:
-    """One row per order line with what can be known of it: ``order_item_id, product_id, category,
-    customer_id, ordered, sold`` and ``returned``, which counts returns requested before ``known_at``."""
+def ordered_lines(orders: DataFrame, items: DataFrame, products: DataFrame, returns: DataFrame) -> DataFrame:
+    """One row per order line: ``order_item_id, product_id, category, customer_id, ordered, sold`` and
+    ``returned_at``, when its first return was requested."""
     placed = orders.groupBy("order_id").agg(F.min("order_date").alias("ordered"), F.max("customer_id").alias("customer_id"),
                                             F.bool_or(_c("status").isin(*SOLD_STATUSES)).alias("sold"))
     categories = products.groupBy("product_id").agg(F.max("category").alias("category"))
-    back = returns.filter(_before("requested_at", known_at) & _c("order_item_id").isNotNull()).select(
-        "order_item_id", F.lit(1.0).alias("returned")).distinct()
+    back = returns.filter(_c("order_item_id").isNotNull()).groupBy("order_item_id").agg(F.min("requested_at").alias("returned_at"))
     lines = (items.join(placed, "order_id").filter("ordered is not null")
              .groupBy("order_item_id").agg(F.max(F.struct("ordered", "customer_id", "sold", "product_id")).alias("line"))
              .select("order_item_id", "line.*"))
-    return lines.join(categories, "product_id", "left").join(back, "order_item_id", "left").fillna(0.0, ["returned"])
+    return lines.join(categories, "product_id", "left").join(back, "order_item_id", "left")
+
+
+def _known_at(lines: DataFrame, time: dt.datetime) -> DataFrame:
+    """``lines`` with ``returned``: 1 where a return was requested before ``time``, else 0."""
+    return lines.withColumn("returned", F.coalesce(_before("returned_at", time), F.lit(False)).cast("double"))
 
 
 def _with_rates(lines: DataFrame, past: DataFrame) -> DataFrame:
@@ -63,14 +68,18 @@ def return_risk(orders: DataFrame, items: DataFrame, products: DataFrame, return
     """``order_item_id, return_probability`` of the lines ordered from ``start`` until before ``end``.
     Nothing that happened from ``start`` on has a part in them. Without past orders every line gets
     the same small probability."""
-    lines = ordered_lines(orders, items, products, returns, start)
+    # Rates, the fit and the scores all read the lines, so they are joined once and stored.
+    path = new_run_dir(orders.sparkSession, "ordered-lines")
+    ordered_lines(orders, items, products, returns).filter(_before("ordered", end)).write.parquet(path)
+    stored = orders.sparkSession.read.parquet(path)
+    lines = _known_at(stored, start)
     fitted_from, fitted_to = add_months(start, -FITTED_MONTHS), start - dt.timedelta(days=OUTCOME_DAYS)
-    earlier = ordered_lines(orders, items, products, returns, fitted_from).filter(_before("ordered", fitted_from))
-    sample = _with_rates(lines.filter(~_before("ordered", fitted_from) & _before("ordered", fitted_to) & _c("sold")), earlier)
-    outcomes = sample.select("features", _c("returned").alias("label"))
+    earlier = _known_at(stored, fitted_from).filter(_before("ordered", fitted_from))
+    fitted = lines.filter(~_before("ordered", fitted_from) & _before("ordered", fitted_to) & _c("sold"))
     new = _with_rates(lines.filter(~_before("ordered", start) & _before("ordered", end)), lines.filter(_before("ordered", start)))
-    if outcomes.select("label").distinct().count() < 2:
+    if fitted.select("returned").distinct().count() < 2:
         return conform(new.withColumn("return_probability", F.lit(0.001)), "order_item_id STRING, return_probability DOUBLE")
+    outcomes = _with_rates(fitted, earlier).select("features", _c("returned").alias("label"))
     model = LogisticRegression(regParam=1e-4, maxIter=30).fit(outcomes)
     return conform(model.transform(new).withColumn("return_probability", vector_to_array("probability")[1]),
                    "order_item_id STRING, return_probability DOUBLE")

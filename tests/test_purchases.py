@@ -114,6 +114,9 @@ def test_risk_of_serial_returners_is_higher(spark):
     assert min(scores[line] for line in risky) > max(score for line, score in scores.items() if line not in risky)
     earlier = [*tables[:3], tables[3].filter(F.col("requested_at") < F.lit(period[0]))]
     assert {r.order_item_id: r.return_probability for r in return_risk.return_risk(*earlier, *period).collect()} == scores
+    # The feeds are joined once, however often their lines are used.
+    plan = return_risk.return_risk(*tables, *period)._jdf.queryExecution().executedPlan().toString()
+    assert "ordered-lines" in plan and "requested_at" not in plan
     none = return_risk.return_risk(*tables[:3], tables[3].limit(0), *period)
     assert {r.return_probability for r in none.collect()} == {0.001}
 
