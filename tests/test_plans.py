@@ -3,6 +3,8 @@
 import pytest
 
 from shoplake import jobs
+from shoplake.sources.bronze import type_json_lines
+from shoplake.sources.feeds import FEEDS
 
 HEADLINE = ["customer_orders", "return_eligibility", "invoice_details", "return_analysis", "abuse_signals",
             "order_metrics", "return_metrics", "brand_return_rate", "category_return_trend", "eligible_items"]
@@ -46,3 +48,9 @@ def test_fact_level_queries_use_aggregates_not_windows(spark, small_dir, name):
 def test_cube_does_not_shuffle_copies_of_orders_or_customers(spark, small_dir):
     shuffles = [line for line in _plan(jobs.order_metrics_cube_job(spark, small_dir)).splitlines() if "hashpartitioning(subset" in line]
     assert shuffles and not any(key in line for line in shuffles for key in ("customer_id", "order_id", "key#"))
+
+
+def test_landed_line_is_parsed_once_per_schema(spark):
+    lines = spark.createDataFrame([('{"order_id": "O1", "total_amount": "x"}',)], "value string")
+    plan = type_json_lines(lines, FEEDS["orders"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2
