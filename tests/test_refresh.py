@@ -1,5 +1,8 @@
 """Materialising tables with comments, and repeatable refreshes."""
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 
 from shoplake.plans.lake import ShopLake
@@ -65,3 +68,9 @@ def test_gold_over_bucketed_silver_skips_order_level_shuffles(spark, small_dir,
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # Only the payment (by invoice) and customer joins move rows.
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_stored_tables_are_compressed_well(spark, scratch):
+    materialize(spark.range(1000), f"{scratch}/numbers")
+    parts = [pq.ParquetFile(path).metadata for path in glob.glob(f"{scratch}/numbers/version-*/*.parquet")]
+    assert {part.row_group(0).column(0).compression for part in parts if part.num_row_groups} == {"ZSTD"}
