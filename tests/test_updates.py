@@ -4,8 +4,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoplake.plans.updates import UPDATE_FEEDS, gold_changes, row_changes, update_gold, update_log
+from shoplake.plans import updates
+from shoplake.plans.updates import UPDATE_FEEDS, gold_changes, row_changes, update_gold, update_log, write_changes
 from shoplake.sources.landing import export_landing
 from shoplake.sources.tables import read_feed_table
 from shoplake.streaming.ingest import ingest_feeds
@@ -73,6 +75,40 @@ def test_row_changes_count_copies_and_match_nulls(spark):
     assert row_changes(None, before).count() == 3
 
 
+@pytest.mark.parametrize("most_marks", [100, 0])
+def test_written_changes_equal_compared_rows(spark, scratch, monkeypatch, most_marks):
+    monkeypatch.setattr(updates, "MOST_MARKS", most_marks)
+    schema = "k INT, v STRING, w STRING"
+    before = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (2, "b", None), (3, "c", "c"), (5, "e", "e")], schema)
+    # The value of row 2 moves to the next column.
+    after = spark.createDataFrame([(1, None, "a"), (2, None, "b"), (3, "c", "c"), (4, None, None), (4, None, None)], schema)
+    for i, (old, new) in enumerate([(before, after), (None, before), (after, after)]):
+        write_changes(old, new, f"{scratch}/{i}")
+        got = spark.read.parquet(f"{scratch}/{i}")
+        assert got.dtypes == row_changes(old, new).dtypes
+        assert sorted(map(str, got.collect())) == sorted(map(str, row_changes(old, new).collect()))
+
+
+def test_unchanged_rows_are_not_shuffled(spark, scratch):
+    wide = spark.range(2000).select("id", *[F.sha2(F.concat_ws("-", "id", F.lit(i)), 512).alias(f"c{i}") for i in range(8)])
+    wide.write.parquet(f"{scratch}/old")
+    wide.withColumn("c0", F.when(F.col("id") == 7, "new").otherwise(F.col("c0"))).write.parquet(f"{scratch}/new")
+    old, new = spark.read.parquet(f"{scratch}/old"), spark.read.parquet(f"{scratch}/new")
+    compared = []
+
+    def seen(before, after):
+        compared.append((before and before.count(), after.count()))
+        return row_changes(before, after)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(updates, "row_changes", seen)
+        write_changes(None, old, f"{scratch}/first")
+        write_changes(old, new, f"{scratch}/second")
+    assert compared == [(None, 0), (1, 1)]
+    assert spark.read.parquet(f"{scratch}/first").count() == 2000
+    assert {(r.id, r.change) for r in spark.read.parquet(f"{scratch}/second").collect()} == {(7, "added"), (7, "removed")}
+
+
 def test_updates_load_new_files_only_and_report_changed_gold_rows(spark, scratch):
     home = f"{scratch}/warehouse"
 
