@@ -7,7 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from shoplake.plans.refresh import full_refresh
-from shoplake.sources.bronze import bronze_from_table
+from shoplake.sources.bronze import bronze_from_table, type_json_lines
 from shoplake.sources.feeds import FEEDS
 from shoplake.sources.landing import export_landing
 from shoplake.streaming.ingest import ingest_feeds, start_feed
@@ -137,3 +137,23 @@ def test_blank_json_lines_are_not_records(spark, scratch):
     assert set(rows) == {"O1", "O2"}
     assert rows["O1"].total_amount == 5.0 and rows["O2"].total_amount is None
     assert rows["O2"]._rescued_data == '{"total_amount":"five"}'
+
+
+def test_only_lines_with_something_to_rescue_are_read_key_by_key(spark):
+    # Lines made up for this test, some of them broken on purpose.
+    lines = {
+        '{"order_id":"O1","total_amount":5.5}': ("O1", 5.5, None),
+        '{ "total_amount" : 5.5, "order_id" : "O1" }': ("O1", 5.5, None),
+        '{"order_id":"O1","total_amount":null}': ("O1", None, None),
+        '{"order_id":"O1","total_amount":"five"}': ("O1", None, '{"total_amount":"five"}'),
+        '{"order_id":"O1","colour":"red"}': ("O1", None, '{"colour":"red"}'),
+        '{"order_id":"O1","total_amount":"five","colour":null}': ("O1", None, '{"colour":null,"total_amount":"five"}'),
+        '{}': (None, None, None),
+        'no object': (None, None, '{"_line":"no object"}'),
+        '[1]': (None, None, '{"_line":"[1]"}'),
+    }
+    typed = type_json_lines(spark.createDataFrame([(line,) for line in lines], "value STRING"), FEEDS["orders"])
+    got = [(r.order_id, r.total_amount, r._rescued_data) for r in typed.collect()]
+    assert got == list(lines.values())
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    assert "from_json(MapType(StringType,StringType,true), CASE WHEN" in plan
