@@ -70,12 +70,14 @@ def _place_hadoop(spark: SparkSession, folder: str, target: str, mtime: float |
         fs.setTimes(dest, int(mtime * 1000), -1)
 
 
-def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = True) -> DataFrame:
+def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = True,
+                gzipped: bool = False) -> DataFrame:
     """Write one feed table as landing files under ``root``.
 
     Each distinct ``source_file`` (a relative landing name such as
     ``landing/orders/orders_2025-01-23_s00.json``) becomes the file
-    ``<root>/<source_file>`` holding that file's rows, without lineage columns.
+    ``<root>/<source_file>`` holding that file's rows, without lineage columns. With
+    ``gzipped``, files are compressed and their names end in ``.gz``, by which Spark's readers know them.
     Returns ``feed, files, lines`` for the feed.
     """
     spark = table.sparkSession
@@ -86,13 +88,15 @@ def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = Tru
     parts = max(1, spark.sparkContext.defaultParallelism * 2)
     rows = named.select(*feed.column_names, "_name").repartition(parts, "_name")
     writer = rows.write.mode("error").partitionBy("_name").option(
-        "mapreduce.fileoutputcommitter.algorithm.version", "2")
+        "mapreduce.fileoutputcommitter.algorithm.version", "2").option("compression", "gzip" if gzipped else "none")
     if feed.fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(staging)
     else:
         writer.option("ignoreNullFields", "true").json(staging)
-    files = named.groupBy("_name", "source_file").agg(F.max("file_mod_time").alias("mtime"))
-    placements = ((f"{staging}/_name={f['_name']}", f"{root}/{f['source_file']}",
+    files = table.groupBy("source_file").agg(F.max("file_mod_time").alias("mtime")) \
+        .withColumn("_name", F.sha2(F.col("source_file"), 256))
+    ending = ".gz" if gzipped else ""
+    placements = ((f"{staging}/_name={f['_name']}", f"{root}/{f['source_file']}{ending}",
                    None if f["mtime"] is None or not stamp_times else f["mtime"].timestamp())
                   for f in files.toLocalIterator())
     place = _place_local if _local_path(spark, root) else lambda *file: _place_hadoop(spark, *file)
@@ -106,13 +110,13 @@ def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = Tru
         .select(F.lit(feed.name).alias("feed"), "files", "lines")
 
 
-def export_landing(tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write every given feed table (by feed name) as landing files under ``root``.
+def export_landing(tables: dict[str, DataFrame], root: str, gzipped: bool = False) -> DataFrame:
+    """Write every given feed table (by feed name) as landing files under ``root``, compressed if ``gzipped``.
 
     Feeds are written concurrently (one Spark job each). Returns one row per feed:
     ``feed, files, lines``."""
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        futures = [pool.submit(export_feed, table, FEEDS[name], root) for name, table in tables.items()]
+        futures = [pool.submit(export_feed, table, FEEDS[name], root, gzipped=gzipped) for name, table in tables.items()]
         parts = [f.result() for f in futures]
     out = parts[0]
     for part in parts[1:]:

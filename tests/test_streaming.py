@@ -77,6 +77,18 @@ def test_stream_bronze_equals_batch_bronze(spark, scratch):
     assert rescued == '{"signup_date":"03/15/2025"}'
 
 
+def test_gzipped_landing_files_give_the_same_bronze_rows(spark, scratch):
+    tables = {"customers": _customers(spark), "orders": _orders(spark)}
+    export_landing(tables, scratch, gzipped=True)
+    with open(os.path.join(scratch, "landing/customers/customers_2026-01-02_s00.csv.gz"), "rb") as f:
+        assert f.read(2) == b"\x1f\x8b"
+    runs = ingest_feeds(spark, scratch, f"{scratch}/bronze", f"{scratch}/cp", feeds=list(tables))
+    for name, table in tables.items():
+        streamed = _bronze_view(spark.read.parquet(runs[name].output)).withColumn(
+            "source_file", F.regexp_replace("source_file", r"\.gz$", ""))
+        assert same_rows(spark_rows(streamed), spark_rows(_bronze_view(bronze_from_table(table, FEEDS[name])))), name
+
+
 def test_rerun_adds_only_new_files(spark, scratch):
     orders = _orders(spark, days=4)
     first = orders.filter(F.col("file_mod_time") < F.lit("2026-01-03").cast("timestamp"))
