@@ -48,6 +48,10 @@ def type_csv_columns(raw: DataFrame, feed: Feed, corrupt: Column | None = None)
     return raw.select(*typed, _json_or_null(failed).alias("_rescued_data"), *_passthrough(raw))
 
 
+def _colons(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
+
+
 def type_json_lines(lines: DataFrame, feed: Feed, value_col: str = "value") -> DataFrame:
     """Parse JSON lines into the declared schema.
 
@@ -59,9 +63,12 @@ def type_json_lines(lines: DataFrame, feed: Feed, value_col: str = "value") -> D
     # Selects of their own keep Spark from parsing the line again for every use below.
     lines = lines.select("*", F.from_json(value, feed.schema).alias("_parsed"))
     parsed, as_map, whole = F.col("_parsed"), F.col("_fields"), F.col("_whole")
-    # With as many filled columns as keys, nothing is left to rescue. Only other lines are read key by key.
+    # Every key comes with a colon. If the line has no colons but those of the filled columns and their texts, nothing
+    # is left to rescue. Only other lines are read key by key, also those that may hold an escaped colon.
     filled = sum((F.when(parsed[c].isNotNull(), 1).otherwise(0) for c in feed.column_names), F.lit(0))
-    lines = lines.select("*", F.coalesce(F.size(F.json_object_keys(value)) == filled, F.lit(False)).alias("_whole"))
+    texts = F.concat_ws("", *[parsed[c] for c, kind in feed.columns if kind == "string"])
+    lines = lines.select("*", ((filled > 0) & (_colons(value) == filled + _colons(texts))
+                               & ~value.contains("\\u003")).alias("_whole"))
     lines = lines.select("*", F.from_json(F.when(~whole, value), _STRING_MAP).alias("_fields"))
     declared = [F.lit(c) for c in feed.column_names]
     unknown = F.map_filter(as_map, lambda k, v: ~k.isin(*declared))

@@ -12,9 +12,9 @@ from __future__ import annotations
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
+from itertools import batched, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sources.feeds import FEEDS, Feed
@@ -70,6 +70,15 @@ def _place_hadoop(spark: SparkSession, folder: str, target: str, mtime: float |
         fs.setTimes(dest, int(mtime * 1000), -1)
 
 
+def _file_number(files: DataFrame, hashed=F.xxhash64) -> Column:
+    """A number for each ``source_file`` that no other name in ``files`` has. Rows are sorted much faster by
+    numbers than by names. Should two names share a hash, the next seed is tried."""
+    for seed in count():
+        number = F.when(F.col("source_file").isNotNull(), hashed(F.lit(seed), F.col("source_file")))
+        if files.groupBy(number.alias("number")).count().filter("count > 1").isEmpty():
+            return number
+
+
 def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = True,
                 gzipped: bool = False) -> DataFrame:
     """Write one feed table as landing files under ``root``.
@@ -83,22 +92,21 @@ def export_feed(table: DataFrame, feed: Feed, root: str, stamp_times: bool = Tru
     spark = table.sparkSession
     root = root.rstrip("/")
     staging = f"{root}/_staging/{feed.name}-{uuid.uuid4().hex[:8]}"
-    named = table.withColumn("_name", F.sha2(F.col("source_file"), 256))
+    files = table.groupBy("source_file").agg(F.max("file_mod_time").alias("mtime"))
+    number = _file_number(files)
     # An explicit count keeps adaptive execution from merging the write into one task.
     parts = max(1, spark.sparkContext.defaultParallelism * 2)
-    rows = named.select(*feed.column_names, "_name").repartition(parts, "_name")
+    rows = table.select(*feed.column_names, number.alias("_name")).repartition(parts, "_name")
     writer = rows.write.mode("error").partitionBy("_name").option(
         "mapreduce.fileoutputcommitter.algorithm.version", "2").option("compression", "gzip" if gzipped else "none")
     if feed.fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(staging)
     else:
         writer.option("ignoreNullFields", "true").json(staging)
-    files = table.groupBy("source_file").agg(F.max("file_mod_time").alias("mtime")) \
-        .withColumn("_name", F.sha2(F.col("source_file"), 256))
     ending = ".gz" if gzipped else ""
     placements = ((f"{staging}/_name={f['_name']}", f"{root}/{f['source_file']}{ending}",
                    None if f["mtime"] is None or not stamp_times else f["mtime"].timestamp())
-                  for f in files.toLocalIterator())
+                  for f in files.withColumn("_name", number).toLocalIterator())
     place = _place_local if _local_path(spark, root) else lambda *file: _place_hadoop(spark, *file)
     # The driver holds a batch of file names at a time, and moves its files side by side.
     with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplake.plans.refresh import full_refresh
 from shoplake.sources.bronze import bronze_from_table, type_json_lines
 from shoplake.sources.feeds import FEEDS
-from shoplake.sources.landing import export_landing
+from shoplake.sources.landing import _file_number, export_landing
 from shoplake.streaming.ingest import ingest_feeds, start_feed
 from tests.builders import feed_table
 from tests.compare import same_rows, spark_rows
@@ -169,3 +169,24 @@ def test_only_lines_with_something_to_rescue_are_read_key_by_key(spark):
     assert got == list(lines.values())
     plan = typed._jdf.queryExecution().executedPlan().toString()
     assert "from_json(MapType(StringType,StringType,true), CASE WHEN" in plan
+
+
+def test_colons_in_texts_hide_no_unknown_key(spark):
+    # Lines made up for this test.
+    lines = {
+        '{"order_date":"2026-01-01T10:00:00","order_id":"O:1"}': ("O:1", None),
+        '{"order_date":"2026-01-01T10:00:00","order_id":"O1","colour":"red"}': ("O1", '{"colour":"red"}'),
+        '{"order_id":"O\\u003a1"}': ("O:1", None),
+        '{"order_id":"O\\u003A1","colour":"red"}': ("O:1", '{"colour":"red"}'),
+        '{"order_id":{"a":1},"colour":"red"}': ('{"a":1}', '{"colour":"red"}'),
+    }
+    typed = type_json_lines(spark.createDataFrame([(line,) for line in lines], "value STRING"), FEEDS["orders"])
+    assert [(r.order_id, r._rescued_data) for r in typed.collect()] == list(lines.values())
+    # A line is parsed once, not a second time to list its keys.
+    assert "json_object_keys" not in typed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_landing_names_with_equal_hashes_stay_apart(spark):
+    files = spark.createDataFrame([("landing/orders/a.json",), ("landing/orders/b.json",)], "source_file STRING")
+    number = _file_number(files, lambda seed, name: F.when(seed > 1, F.xxhash64(seed, name)).otherwise(F.lit(7)))
+    assert files.select(number).distinct().count() == 2
