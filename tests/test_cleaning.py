@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from shoplake.functions.parse import exact_date, utc_timestamp
 from shoplake.plans import silver as S
 from shoplake.sources.bronze import type_json_lines
 from shoplake.sources.feeds import FEEDS
@@ -157,3 +158,13 @@ def test_silver_is_idempotent_and_partition_independent(spark, small_dir):
     first = spark_rows(S.silver_customers(lake.bronze("customers")))
     assert spark_rows(S.silver_customers(shuffled)) == first
     assert spark_rows(S.silver_customers(lake.bronze("customers"))) == first
+
+
+def test_days_and_times_are_read_without_a_pattern(spark):
+    texts = ["2024-02-29T23:59:59Z", "2025-02-29T10:00:00", "2025-01-01 24:00:00", "2025-01-01T10:00:00+01:00", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t STRING").select(
+        utc_timestamp(F.col("t")).cast("string").alias("time"), exact_date(F.substring("t", 1, 10)).cast("string").alias("day"))
+    assert [tuple(r) for r in rows.collect()] == [
+        ("2024-02-29 23:59:59", "2024-02-29"), (None, None), (None, "2025-01-01"), (None, "2025-01-01"), (None, None)]
+    # Both are casts, which need no formatter for every value.
+    assert "gettimestamp" not in rows._jdf.queryExecution().executedPlan().toString()
